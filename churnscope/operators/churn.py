@@ -101,3 +101,20 @@ def churn_share_by(churn: DataFrame, by: Column | str, *aggs: Column) -> DataFra
         ratio(F.col("churn_events"), total, 2, scale=100).alias("pct_of_churns"),
         *grouped.columns[2:],
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+CHURNED_ACCOUNTS_SQL = """
+SELECT DISTINCT account_id FROM churn_events WHERE account_id IS NOT NULL
+"""
+
+CLASSIFY_PLAN_CHANGE_SQL = """
+SELECT churn_event_id, account_id,
+       CASE WHEN preceding_upgrade_flag = 1 AND preceding_downgrade_flag = 0 THEN 'Upgraded before churn'
+            WHEN preceding_downgrade_flag = 1 AND preceding_upgrade_flag = 0 THEN 'Downgraded before churn'
+            WHEN preceding_upgrade_flag = 1 AND preceding_downgrade_flag = 1 THEN 'Both'
+            ELSE 'No plan change' END AS plan_change_pattern
+FROM churn_events
+"""

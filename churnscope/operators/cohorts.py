@@ -48,3 +48,24 @@ def cohort_activity(subs: DataFrame) -> DataFrame:
         "cohort_month",
         month_offset(F.col("start_date"), F.col("first_paid_date")).alias("months_since_start"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+ACCOUNT_COHORTS_SQL = """
+SELECT account_id, strftime(min(start_date), '%Y-%m') AS cohort_month,
+       min(start_date) AS first_paid_date
+FROM subscriptions
+WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL
+GROUP BY account_id
+"""
+
+COHORT_ACTIVITY_SQL = f"""
+WITH cohorts AS ({ACCOUNT_COHORTS_SQL})
+SELECT s.account_id, c.cohort_month,
+       CAST((year(s.start_date) - year(c.first_paid_date)) * 12
+            + month(s.start_date) - month(c.first_paid_date) AS BIGINT) AS months_since_start
+FROM subscriptions s JOIN cohorts c ON s.account_id = c.account_id
+WHERE s.is_trial = 0 AND s.start_date IS NOT NULL
+"""

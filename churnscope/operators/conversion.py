@@ -77,3 +77,30 @@ def trial_next_paid(subs: DataFrame) -> DataFrame:
             F.datediff("paid_date", "start_date").cast("long").alias("diff_days"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results
+# with joins instead of windows, used by the test suite.
+
+ACCOUNT_CONVERSION_STATUS_SQL = """
+SELECT account_id,
+       count(*) FILTER (WHERE is_trial = 1) > 0 AS had_trial,
+       count(*) FILTER (WHERE is_trial = 0) > 0 AS has_paid
+FROM subscriptions
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+"""
+
+TRIAL_NEXT_PAID_SQL = """
+WITH trials AS (
+    SELECT DISTINCT account_id, start_date AS trial_date
+    FROM subscriptions
+    WHERE is_trial = 1 AND account_id IS NOT NULL AND start_date IS NOT NULL
+)
+SELECT t.account_id, t.trial_date, min(p.start_date) AS paid_date,
+       CAST(min(p.start_date) - t.trial_date AS BIGINT) AS diff_days
+FROM trials t
+JOIN subscriptions p
+  ON p.account_id = t.account_id AND p.is_trial = 0 AND p.start_date > t.trial_date
+GROUP BY t.account_id, t.trial_date
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.churn import with_churned_flag
-from churnscope.operators.usage import account_usage_summary
+from churnscope.operators.usage import ACCOUNT_USAGE_SUMMARY_SQL, account_usage_summary
 
 CHURNED = "Churned"
 RETAINED = "Retained"
@@ -31,3 +31,20 @@ def account_engagement(
         "total_usage_events",
         "avg_duration_mins",
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result,
+# used by the test suite.
+
+ACCOUNT_ENGAGEMENT_SQL = f"""
+WITH churned AS (SELECT DISTINCT account_id FROM churn_events),
+usage AS ({ACCOUNT_USAGE_SUMMARY_SQL})
+SELECT a.account_id,
+       CASE WHEN c.account_id IS NOT NULL THEN 'Churned' ELSE 'Retained' END AS churn_segment,
+       coalesce(u.distinct_features, 0) AS distinct_features,
+       u.total_usage_events,
+       u.avg_duration_mins
+FROM accounts a
+LEFT JOIN churned c ON a.account_id = c.account_id
+LEFT JOIN usage u ON a.account_id = u.account_id
+"""

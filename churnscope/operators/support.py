@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import bucket, range_labels, ratio
+from churnscope.plans.sql_rounding import round_ratio_sql
 
 TICKET_EDGES = (2, 5)
 
@@ -84,3 +85,38 @@ def account_support_summary(tickets: DataFrame) -> DataFrame:
             "escalation_count",
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+ACCOUNT_TICKET_VOLUME_SQL = """
+SELECT account_id, count(*) AS ticket_count,
+       CASE WHEN count(*) <= 2 THEN '1-2 tickets'
+            WHEN count(*) <= 5 THEN '3-5 tickets'
+            ELSE '6+ tickets' END AS ticket_segment
+FROM support_tickets
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+"""
+
+ACCOUNT_SATISFACTION_SQL = """
+SELECT account_id, avg(satisfaction_score) AS avg_score,
+       CASE WHEN avg(satisfaction_score) IS NULL THEN 'No score recorded'
+            WHEN avg(satisfaction_score) < 2.5 THEN 'Low (< 2.5)'
+            WHEN avg(satisfaction_score) < 4.0 THEN 'Medium (2.5-3.9)'
+            ELSE 'High (4.0-5.0)' END AS sat_bucket
+FROM support_tickets
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+"""
+
+ACCOUNT_SUPPORT_SUMMARY_SQL = f"""
+SELECT account_id, count(*) AS ticket_count,
+       {round_ratio_sql("sum(satisfaction_score)", "count(satisfaction_score)", 2, num_unit=10000)}
+           AS avg_satisfaction,
+       count(*) FILTER (WHERE escalation_flag = 1) AS escalation_count
+FROM support_tickets
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+"""

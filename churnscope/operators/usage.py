@@ -133,3 +133,36 @@ def account_feature_sets(usage: DataFrame, subs: DataFrame) -> DataFrame:
         .where(F.col("feature_name").isNotNull())
         .select("account_id", "feature_name")
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results
+# from the row-level join, used by the test suite.
+
+PAID_FEATURE_USAGE_SQL = """
+SELECT s.account_id, u.subscription_id, u.feature_name, u.is_beta_feature,
+       u.usage_count, u.usage_duration_secs, u.error_count
+FROM feature_usage u
+JOIN subscriptions s ON u.subscription_id = s.subscription_id
+WHERE s.is_trial = 0
+"""
+
+ACCOUNT_USAGE_SUMMARY_SQL = f"""
+SELECT account_id,
+       count(DISTINCT feature_name) AS distinct_features,
+       CAST(sum(usage_count) AS BIGINT) AS total_usage_events,
+       CASE WHEN count(usage_duration_secs) > 0
+            THEN CAST(sum(usage_duration_secs) AS DOUBLE)
+                 / CAST(60 * count(usage_duration_secs) AS DOUBLE) END AS avg_duration_mins
+FROM ({PAID_FEATURE_USAGE_SQL})
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+"""
+
+ACCOUNT_FEATURE_BREADTH_SQL = f"""
+SELECT account_id, distinct_features AS feature_count,
+       CASE WHEN distinct_features <= 3 THEN '1-3 features'
+            WHEN distinct_features <= 7 THEN '4-7 features'
+            WHEN distinct_features <= 12 THEN '8-12 features'
+            ELSE '13+ features' END AS feature_breadth_bucket
+FROM ({ACCOUNT_USAGE_SUMMARY_SQL})
+"""

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import ratio
 from churnscope.operators.churn import churn_rate_by_segment
-from churnscope.operators.usage import BREADTH_EDGES, account_feature_breadth
+from churnscope.operators.usage import (
+    ACCOUNT_FEATURE_BREADTH_SQL,
+    BREADTH_EDGES,
+    account_feature_breadth,
+)
+from churnscope.plans.sql_rounding import pct_sql, round_ratio_sql
 
 
 def feature_adoption(usage: DataFrame, subs: DataFrame) -> DataFrame:
@@ -72,3 +77,35 @@ def feature_breadth_churn(
         .orderBy("_order")
         .drop("_order")
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+FEATURE_ADOPTION_SQL = f"""
+WITH paid AS (
+    SELECT count(DISTINCT subscription_id) AS n FROM subscriptions WHERE is_trial = 0
+)
+SELECT feature_name, is_beta_feature,
+       count(DISTINCT subscription_id) AS adopting_subscriptions,
+       {pct_sql("count(DISTINCT subscription_id)", "(SELECT n FROM paid)")} AS adoption_rate_pct,
+       CAST(sum(usage_count) AS BIGINT) AS total_usage_events,
+       {round_ratio_sql("sum(usage_duration_secs)", "60 * count(usage_duration_secs)", 1)}
+           AS avg_duration_mins,
+       {pct_sql("sum(error_count)", "sum(usage_count)")} AS error_rate_pct
+FROM feature_usage
+GROUP BY feature_name, is_beta_feature
+ORDER BY adoption_rate_pct DESC
+"""
+
+FEATURE_BREADTH_CHURN_SQL = f"""
+WITH breadth AS ({ACCOUNT_FEATURE_BREADTH_SQL}),
+churned AS (SELECT DISTINCT account_id FROM churn_events)
+SELECT b.feature_breadth_bucket,
+       count(*) AS total_accounts,
+       count(c.account_id) AS churned_accounts,
+       {pct_sql("count(c.account_id)", "count(*)")} AS churn_rate_pct
+FROM breadth b LEFT JOIN churned c ON b.account_id = c.account_id
+GROUP BY b.feature_breadth_bucket
+ORDER BY min(b.feature_count)
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio
-from churnscope.operators.conversion import account_conversion_status, trial_next_paid
+from churnscope.operators.conversion import TRIAL_NEXT_PAID_SQL, account_conversion_status, trial_next_paid
+from churnscope.plans.sql_rounding import pct_sql, round_ratio_sql
 
 PERCENTILES = (50, 75, 90, 99)
 
@@ -166,3 +167,78 @@ def days_to_convert_quantiles_approx(
         .select("percentile", F.element_at("_days", F.col("_i") + 1).cast("long").alias("days"))
         .orderBy("percentile")
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+TRIAL_CONVERSION_OVERALL_SQL = f"""
+WITH trials AS (
+    SELECT DISTINCT account_id FROM subscriptions
+    WHERE is_trial = 1 AND account_id IS NOT NULL
+),
+paid AS (SELECT DISTINCT account_id FROM subscriptions WHERE is_trial = 0)
+SELECT count(*) AS total_trial_accounts,
+       count(p.account_id) AS converted_accounts,
+       count(*) - count(p.account_id) AS unconverted_accounts,
+       {pct_sql("count(p.account_id)", "count(*)")} AS conversion_rate_pct
+FROM trials t LEFT JOIN paid p ON t.account_id = p.account_id
+"""
+
+_TRIAL_CONVERSION_BY_SQL = f"""
+WITH trials AS (
+    SELECT DISTINCT account_id FROM subscriptions
+    WHERE is_trial = 1 AND account_id IS NOT NULL
+),
+paid AS (SELECT DISTINCT account_id FROM subscriptions WHERE is_trial = 0)
+SELECT a.{{by}}, count(*) AS had_trial, count(p.account_id) AS converted,
+       {pct_sql("count(p.account_id)", "count(*)")} AS trial_conversion_rate_pct
+FROM accounts a
+JOIN trials t ON a.account_id = t.account_id
+LEFT JOIN paid p ON a.account_id = p.account_id
+GROUP BY a.{{by}}
+ORDER BY trial_conversion_rate_pct DESC, a.{{by}}
+"""
+
+TRIAL_CONVERSION_BY_SOURCE_SQL = _TRIAL_CONVERSION_BY_SQL.format(by="referral_source")
+TRIAL_CONVERSION_BY_INDUSTRY_SQL = _TRIAL_CONVERSION_BY_SQL.format(by="industry")
+
+DAYS_TO_CONVERT_SQL = f"""
+WITH matched AS ({TRIAL_NEXT_PAID_SQL})
+SELECT {round_ratio_sql("sum(diff_days)", "count(diff_days)", 1)} AS avg_days_to_convert,
+       CAST(min(diff_days) AS BIGINT) AS min_days,
+       CAST(max(diff_days) AS BIGINT) AS max_days
+FROM matched
+"""
+
+CONVERSION_BY_TRIAL_MONTH_SQL = f"""
+WITH per_account AS (
+    SELECT account_id,
+           min(start_date) FILTER (WHERE is_trial = 1) AS first_trial,
+           count(*) FILTER (WHERE is_trial = 0) > 0 AS converted
+    FROM subscriptions
+    WHERE account_id IS NOT NULL
+    GROUP BY account_id
+)
+SELECT strftime(first_trial, '%Y-%m') AS trial_month,
+       count(*) AS trial_accounts,
+       count(*) FILTER (WHERE converted) AS converted_accounts,
+       {pct_sql("count(*) FILTER (WHERE converted)", "count(*)")} AS conversion_rate_pct
+FROM per_account
+WHERE first_trial IS NOT NULL
+GROUP BY trial_month
+ORDER BY trial_month
+"""
+
+DAYS_TO_CONVERT_PERCENTILES_SQL = f"""
+WITH matched AS ({TRIAL_NEXT_PAID_SQL}),
+ranked AS (
+    SELECT diff_days, row_number() OVER (ORDER BY diff_days) AS rank_no,
+           count(*) OVER () AS n
+    FROM matched
+),
+wanted AS (SELECT unnest([50, 75, 90, 99]) AS p)
+SELECT CAST(w.p AS DOUBLE) AS percentile, CAST(r.diff_days AS BIGINT) AS days
+FROM wanted w JOIN ranked r ON r.rank_no = (w.p * r.n + 99) // 100
+ORDER BY percentile
+"""

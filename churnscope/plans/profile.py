@@ -49,3 +49,20 @@ def dataset_profile(tables: Tables) -> DataFrame:
         value(subs, "first_subscription_month"),
         value(subs, "last_subscription_month"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result,
+# used by the test suite.
+
+DATASET_PROFILE_SQL = """
+SELECT (SELECT count(*) FROM accounts) AS accounts_rows,
+       (SELECT count(*) FROM subscriptions) AS subscriptions_rows,
+       (SELECT count(*) FROM feature_usage) AS feature_usage_rows,
+       (SELECT count(*) FROM support_tickets) AS support_tickets_rows,
+       (SELECT count(*) FROM churn_events) AS churn_events_rows,
+       (SELECT count(DISTINCT industry) FROM accounts) AS distinct_industries,
+       (SELECT count(DISTINCT feature_name) FROM feature_usage) AS distinct_features,
+       (SELECT count(DISTINCT account_id) FROM churn_events) AS churned_accounts,
+       (SELECT strftime(min(start_date), '%Y-%m') FROM subscriptions) AS first_subscription_month,
+       (SELECT strftime(max(start_date), '%Y-%m') FROM subscriptions) AS last_subscription_month
+"""

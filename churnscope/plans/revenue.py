@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio
+from churnscope.plans.sql_rounding import money_mean_sql, round_ratio_sql
 
 
 def _paid(subs: DataFrame) -> DataFrame:
@@ -64,3 +65,36 @@ def mrr_growth(subs: DataFrame) -> DataFrame:
         ratio(change, F.col("_prev"), 2, scale=100).alias("mrr_change_pct"),
         F.coalesce(change < 0, F.lit(False)).alias("is_pullback"),
     ).orderBy("month")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+MRR_TREND_SQL = f"""
+SELECT strftime(start_date, '%Y-%m') AS month,
+       count(DISTINCT account_id) AS active_accounts,
+       CAST(sum(mrr_amount) AS DOUBLE) AS total_mrr,
+       {money_mean_sql("sum(mrr_amount)", "count(mrr_amount)", 0)} AS avg_mrr_per_account
+FROM subscriptions
+WHERE is_trial = 0
+GROUP BY month
+ORDER BY month
+"""
+
+MRR_GROWTH_SQL = f"""
+WITH monthly AS (
+    SELECT strftime(start_date, '%Y-%m') AS month, sum(mrr_amount) AS mrr,
+           row_number() OVER (ORDER BY strftime(start_date, '%Y-%m')) AS n
+    FROM subscriptions
+    WHERE is_trial = 0 AND start_date IS NOT NULL
+    GROUP BY month
+)
+SELECT cur.month,
+       CAST(cur.mrr AS DOUBLE) AS total_mrr,
+       CAST(prev.mrr AS DOUBLE) AS prev_total_mrr,
+       CAST(cur.mrr - prev.mrr AS DOUBLE) AS mrr_change,
+       {round_ratio_sql("cur.mrr - prev.mrr", "prev.mrr", 2, 100, 100, 100)} AS mrr_change_pct,
+       coalesce(cur.mrr - prev.mrr < 0, false) AS is_pullback
+FROM monthly cur LEFT JOIN monthly prev ON prev.n = cur.n - 1
+ORDER BY cur.month
+"""

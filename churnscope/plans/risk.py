@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.churn import with_churned_flag
 from churnscope.operators.support import account_support_summary
-from churnscope.operators.usage import account_usage_summary
+from churnscope.operators.support import ACCOUNT_SUPPORT_SUMMARY_SQL
+from churnscope.operators.usage import ACCOUNT_USAGE_SUMMARY_SQL, account_usage_summary
 
 # Risk labels, checked in this order; the first that applies wins.
 CHURNED = "Churned"
@@ -83,3 +84,33 @@ def account_risk_segments(
         F.coalesce(F.col("total_usage_events"), F.lit(0)).cast("long").alias("total_usage_events"),
         label.alias("risk_segment"),
     ).orderBy("risk_segment", F.col("ticket_count").desc(), "account_id")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same result,
+# used by the test suite.
+
+ACCOUNT_RISK_SEGMENTS_SQL = f"""
+WITH churned AS (SELECT DISTINCT account_id FROM churn_events),
+t AS ({ACCOUNT_SUPPORT_SUMMARY_SQL}),
+u AS ({ACCOUNT_USAGE_SUMMARY_SQL}),
+j AS (
+    SELECT a.account_id, a.account_name, a.industry, a.plan_tier,
+           CAST(c.account_id IS NOT NULL AS INTEGER) AS churned,
+           coalesce(t.ticket_count, 0) AS ticket_count,
+           t.avg_satisfaction,
+           coalesce(t.escalation_count, 0) AS escalation_count,
+           coalesce(u.distinct_features, 0) AS distinct_features,
+           coalesce(u.total_usage_events, 0) AS total_usage_events
+    FROM accounts a
+    LEFT JOIN churned c ON a.account_id = c.account_id
+    LEFT JOIN t ON a.account_id = t.account_id
+    LEFT JOIN u ON a.account_id = u.account_id
+)
+SELECT *,
+       CASE WHEN churned = 1 THEN 'Churned'
+            WHEN ticket_count >= 5 AND distinct_features <= 3 THEN 'High Risk'
+            WHEN ticket_count >= 3 OR distinct_features <= 3 THEN 'Medium Risk'
+            ELSE 'Healthy' END AS risk_segment
+FROM j
+ORDER BY risk_segment, ticket_count DESC, account_id
+"""

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.churn import churn_rate_by_segment
-from churnscope.operators.support import TICKET_EDGES, account_satisfaction, account_ticket_volume
+from churnscope.operators.support import (
+    ACCOUNT_SATISFACTION_SQL,
+    ACCOUNT_TICKET_VOLUME_SQL,
+    TICKET_EDGES,
+    account_satisfaction,
+    account_ticket_volume,
+)
+from churnscope.plans.sql_rounding import pct_sql
 
 
 def ticket_volume_churn(
@@ -33,3 +40,27 @@ def satisfaction_churn(tickets: DataFrame, churn: DataFrame) -> DataFrame:
     return churn_rate_by_segment(account_satisfaction(tickets), churn, "sat_bucket").orderBy(
         F.col("churn_rate_pct").desc(), F.col("sat_bucket").asc()
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating the same results,
+# used by the test suite.
+
+TICKET_VOLUME_CHURN_SQL = f"""
+WITH seg AS ({ACCOUNT_TICKET_VOLUME_SQL}),
+churned AS (SELECT DISTINCT account_id FROM churn_events)
+SELECT s.ticket_segment, count(*) AS accounts, count(c.account_id) AS churned,
+       {pct_sql("count(c.account_id)", "count(*)")} AS churn_rate_pct
+FROM seg s LEFT JOIN churned c ON s.account_id = c.account_id
+GROUP BY s.ticket_segment
+ORDER BY min(s.ticket_count)
+"""
+
+SATISFACTION_CHURN_SQL = f"""
+WITH seg AS ({ACCOUNT_SATISFACTION_SQL}),
+churned AS (SELECT DISTINCT account_id FROM churn_events)
+SELECT s.sat_bucket, count(*) AS accounts, count(c.account_id) AS churned,
+       {pct_sql("count(c.account_id)", "count(*)")} AS churn_rate_pct
+FROM seg s LEFT JOIN churned c ON s.account_id = c.account_id
+GROUP BY s.sat_bucket
+ORDER BY churn_rate_pct DESC, s.sat_bucket
+"""
