@@ -6,7 +6,8 @@ from churnscope.functions.expressions import (
     month_label,
     month_offset,
     ratio,
+    sort_small,
     utc_date,
 )
 
-__all__ = ["bucket", "month_index", "month_label", "month_offset", "ratio", "utc_date"]
+__all__ = ["bucket", "month_index", "month_label", "month_offset", "ratio", "sort_small", "utc_date"]

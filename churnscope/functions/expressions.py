@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numerators are carried as decimal(20, 4): up to 10^16 with four decimals,
@@ -32,11 +32,21 @@ def ratio(numerator: Column, denominator: Column, digits: int, scale: int = 1) -
     num = numerator.cast(_NUM)
     if scale != 1:
         num = num * F.lit(scale).cast(f"decimal({len(str(abs(scale)))},0)")
-    den = denominator.cast(_DEN)
-    quotient = F.when(den != 0, num / den)
+    quotient = F.try_divide(num, denominator.cast(_DEN))
     return F.round(quotient, digits).cast("double")
 
 
+def sort_small(df: DataFrame, *cols) -> DataFrame:
+    """Sort a result whose size is bounded by a small domain, in one task.
+
+    For per-month, per-feature, per-bucket or per-reason results: the rows
+    move to one partition and are sorted there, which skips the sampling pass
+    and range shuffle of a global sort. Results that grow with the data (one
+    row per account) use ``orderBy`` instead.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)
+
+
 def month_label(date: Column) -> Column:
     """Calendar month of a date as ``yyyy-MM``."""
     return F.date_format(date, "yyyy-MM")

@@ -1,16 +1,18 @@
 """Paid feature usage: usage logs attributed to accounts through paid subscription rows.
 
 ``feature_usage`` is the largest table and is skewed: one subscription can own
-a tenth of all logs. Every per-account summary here therefore aggregates the
-logs to (subscription, feature) before the join. That aggregation combines
-map-side, so the hot subscription leaves each map task as at most one row per
-feature, and the join then handles a table the size of the number of
-subscription-feature pairs instead of the raw logs.
+a tenth of all logs. The per-account summaries join the logs to the paid rows
+and aggregate per (account, feature) straight after the join, in the same
+stage, so what leaves each task is one partial row per (account, feature) it
+saw, however hot the subscription or account. How the join itself runs is
+Spark's size-checked choice: when the paid rows' estimated size is under the
+broadcast threshold they are broadcast and the logs are never shuffled; above
+it, a sort-merge join whose hot subscription adaptive execution splits across
+tasks (the paid side of that key is only the few rows sharing its id).
 
 A usage log pairs with *every* paid subscription row carrying its
 ``subscription_id``: a repeated subscription row repeats its usage, as a plain
-join does. Joining the aggregated usage to the (unaggregated) paid rows keeps
-exactly that multiplicity.
+join does.
 """
 
 from __future__ import annotations
@@ -45,37 +47,23 @@ def paid_feature_usage(usage: DataFrame, subs: DataFrame) -> DataFrame:
 
     Columns ``account_id`` (of the subscription row, may be NULL),
     ``subscription_id`` and the usage columns unchanged. Usage of trial,
-    unknown or NULL subscriptions is absent. This is the row-level join; the
-    hot subscription is split across tasks by adaptive skew-join handling,
-    and its paid side is only the few rows that share its id.
+    unknown or NULL subscriptions is absent.
     """
     return usage.join(paid_subscriptions(subs), "subscription_id", "inner").select(
         "account_id", "subscription_id", *USAGE_COLUMNS
     )
 
 
-def _usage_by_subscription_feature(usage: DataFrame) -> DataFrame:
-    return (
-        usage.where(F.col("subscription_id").isNotNull())
-        .groupBy("subscription_id", "feature_name")
-        .agg(
-            F.sum("usage_count").alias("_usage"),
-            F.sum("usage_duration_secs").alias("_secs"),
-            F.count("usage_duration_secs").alias("_timed"),
-        )
-    )
-
-
 def _paid_usage_by_account_feature(usage: DataFrame, subs: DataFrame) -> DataFrame:
     paid = paid_subscriptions(subs).where(F.col("account_id").isNotNull())
     return (
-        _usage_by_subscription_feature(usage)
+        usage.select("subscription_id", "feature_name", "usage_count", "usage_duration_secs")
         .join(paid, "subscription_id", "inner")
         .groupBy("account_id", "feature_name")
         .agg(
-            F.sum("_usage").alias("_usage"),
-            F.sum("_secs").alias("_secs"),
-            F.sum("_timed").alias("_timed"),
+            F.sum("usage_count").alias("_usage"),
+            F.sum("usage_duration_secs").alias("_secs"),
+            F.count("usage_duration_secs").alias("_timed"),
         )
     )
 

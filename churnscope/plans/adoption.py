@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import ratio
+from churnscope.functions.expressions import ratio, sort_small
 from churnscope.operators.churn import churn_rate_by_segment
 from churnscope.operators.usage import (
     ACCOUNT_FEATURE_BREADTH_SQL,
@@ -51,7 +51,7 @@ def feature_adoption(usage: DataFrame, subs: DataFrame) -> DataFrame:
             ratio(F.col("_secs"), F.col("_timed") * 60, 1).alias("avg_duration_mins"),
             ratio(F.col("_errors"), F.col("total_usage_events"), 2, scale=100).alias("error_rate_pct"),
         )
-        .orderBy(F.col("adoption_rate_pct").desc(), "feature_name", "is_beta_feature")
+        .transform(sort_small, F.col("adoption_rate_pct").desc(), "feature_name", "is_beta_feature")
     )
 
 
@@ -74,7 +74,7 @@ def feature_breadth_churn(
             order_by="feature_count",
             names=("total_accounts", "churned_accounts", "churn_rate_pct"),
         )
-        .orderBy("_order")
+        .transform(sort_small, "_order")
         .drop("_order")
     )
 

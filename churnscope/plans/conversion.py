@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_label, ratio
+from churnscope.functions.expressions import month_label, ratio, sort_small
 from churnscope.operators.conversion import TRIAL_NEXT_PAID_SQL, account_conversion_status, trial_next_paid
 from churnscope.plans.sql_rounding import pct_sql, round_ratio_sql
 
@@ -58,7 +58,7 @@ def trial_conversion_by(accounts: DataFrame, subs: DataFrame, by: str) -> DataFr
         .withColumn(
             "trial_conversion_rate_pct", ratio(F.col("converted"), F.col("had_trial"), 2, scale=100)
         )
-        .orderBy(F.col("trial_conversion_rate_pct").desc(), F.col(by).asc())
+        .transform(sort_small, F.col("trial_conversion_rate_pct").desc(), F.col(by).asc())
     )
 
 
@@ -111,7 +111,7 @@ def conversion_by_trial_month(subs: DataFrame) -> DataFrame:
             "conversion_rate_pct",
             ratio(F.col("converted_accounts"), F.col("trial_accounts"), 2, scale=100),
         )
-        .orderBy("trial_month")
+        .transform(sort_small, "trial_month")
     )
 
 
@@ -142,7 +142,7 @@ def days_to_convert_percentiles(
         .groupBy("_p")
         .agg(F.min("diff_days").alias("days"))
     )
-    return hits.select(F.col("_p").cast("double").alias("percentile"), "days").orderBy("percentile")
+    return hits.select(F.col("_p").cast("double").alias("percentile"), "days").transform(sort_small, "percentile")
 
 
 def days_to_convert_quantiles_approx(
@@ -165,7 +165,7 @@ def days_to_convert_quantiles_approx(
         summary.where(F.col("_n") > 0)
         .select(F.posexplode(wanted).alias("_i", "percentile"), "_days")
         .select("percentile", F.element_at("_days", F.col("_i") + 1).cast("long").alias("days"))
-        .orderBy("percentile")
+        .transform(sort_small, "percentile")
     )
 
 

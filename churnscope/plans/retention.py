@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_index, month_label, ratio
+from churnscope.functions.expressions import month_index, month_label, ratio, sort_small
 from churnscope.operators.cohorts import COHORT_ACTIVITY_SQL, dated_paid_rows
 from churnscope.plans.sql_rounding import round_ratio_sql
 
@@ -60,7 +60,7 @@ def cohort_retention(subs: DataFrame, milestones: Sequence[int] = MILESTONES) ->
             )
             for k in milestones
         ],
-    ).orderBy("cohort_month")
+    ).transform(sort_small, "cohort_month")
 
 
 def cohort_retention_observed(
@@ -84,7 +84,7 @@ def cohort_retention_observed(
         "cohort_size",
         *[observed(f"retained_m{k}", k) for k in milestones],
         *[observed(f"m{k}_retention_pct", k) for k in milestones],
-    ).orderBy("cohort_month")
+    ).transform(sort_small, "cohort_month")
 
 
 # Reference SQL (DuckDB, tables as views by name) stating the same results

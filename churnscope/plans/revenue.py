@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_label, ratio
+from churnscope.functions.expressions import month_label, ratio, sort_small
 from churnscope.plans.sql_rounding import money_mean_sql, round_ratio_sql
 
 
@@ -41,7 +41,7 @@ def mrr_trend(subs: DataFrame) -> DataFrame:
             F.col("_mrr").cast("double").alias("total_mrr"),
             ratio(F.col("_mrr"), F.col("_priced"), 0).alias("avg_mrr_per_account"),
         )
-        .orderBy("month")
+        .transform(sort_small, "month")
     )
 
 
@@ -64,7 +64,7 @@ def mrr_growth(subs: DataFrame) -> DataFrame:
         change.cast("double").alias("mrr_change"),
         ratio(change, F.col("_prev"), 2, scale=100).alias("mrr_change_pct"),
         F.coalesce(change < 0, F.lit(False)).alias("is_pullback"),
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 # Reference SQL (DuckDB, tables as views by name) stating the same results,

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.expressions import sort_small
+
 from churnscope.operators.churn import churn_rate_by_segment
 from churnscope.operators.support import (
     ACCOUNT_SATISFACTION_SQL,
@@ -30,14 +32,14 @@ def ticket_volume_churn(
         churn_rate_by_segment(
             account_ticket_volume(tickets, edges), churn, "ticket_segment", order_by="ticket_count"
         )
-        .orderBy("_order")
+        .transform(sort_small, "_order")
         .drop("_order")
     )
 
 
 def satisfaction_churn(tickets: DataFrame, churn: DataFrame) -> DataFrame:
     """Churn rate per satisfaction bucket, ordered by rate descending, then bucket."""
-    return churn_rate_by_segment(account_satisfaction(tickets), churn, "sat_bucket").orderBy(
+    return churn_rate_by_segment(account_satisfaction(tickets), churn, "sat_bucket").transform(sort_small, 
         F.col("churn_rate_pct").desc(), F.col("sat_bucket").asc()
     )
 
