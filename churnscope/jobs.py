@@ -201,3 +201,35 @@ def account_risk_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.dataset_profile(load_tables(spark, root))
+
+
+# Revenue, risk and ticket operations
+
+
+def mrr_by_industry_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.mrr_by_industry_month(_t(spark, root, "subscriptions"), _t(spark, root, "accounts"))
+
+
+def active_mrr_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.active_mrr_by_month(_t(spark, root, "subscriptions"))
+
+
+def mrr_movement(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.mrr_movement(_t(spark, root, "subscriptions"))
+
+
+def top_accounts_by_mrr(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.top_accounts_by_mrr(_t(spark, root, "subscriptions"), _t(spark, root, "accounts"))
+
+
+def risk_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return risk.risk_segment_summary(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events)
+
+
+def ticket_resolution_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return support.ticket_resolution_by_priority(_t(spark, root, "support_tickets"))
+
+
+def ticket_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return support.ticket_backlog_by_month(_t(spark, root, "support_tickets"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio, sort_small
 from churnscope.operators.conversion import TRIAL_NEXT_PAID_SQL, account_conversion_status, trial_next_paid
+from churnscope.operators.quantiles import nearest_rank
 from churnscope.plans.sql_rounding import pct_sql, round_ratio_sql
 
 PERCENTILES = (50, 75, 90, 99)
@@ -124,25 +125,14 @@ def days_to_convert_percentiles(
     ``days``, the diff at rank ``ceil(p * n / 100)`` of the ``n`` sorted diffs.
     No rows when nothing converts.
 
-    Exact without sorting every unit: the diffs are counted per distinct
-    value (a partial aggregate, at most one row per day of gap), a running
-    count over those few rows gives each value's last rank, and each
-    percentile picks the smallest value whose running count reaches its rank.
+    Exact without sorting every unit; see
+    :func:`churnscope.operators.quantiles.nearest_rank`.
     """
-    counts = trial_next_paid(subs).groupBy("diff_days").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy("diff_days").rowsBetween(Window.unboundedPreceding, 0)
-    total = counts.agg(F.sum("_n")).scalar()
-    wanted = F.explode(F.array(*[F.lit(int(p)) for p in percentiles])).alias("_p")
-    ranks = counts.select("diff_days", F.sum("_n").over(ordered).alias("_through")).select(
-        "diff_days", "_through", wanted
+    hits = nearest_rank(trial_next_paid(subs), "diff_days", percentiles)
+    return hits.select(F.col("_p").cast("double").alias("percentile"), F.col("diff_days").alias("days")).transform(
+        sort_small, "percentile"
     )
-    target = F.floor((F.col("_p") * total + 99) / 100)
-    hits = (
-        ranks.where(F.col("_through") >= target)
-        .groupBy("_p")
-        .agg(F.min("diff_days").alias("days"))
-    )
-    return hits.select(F.col("_p").cast("double").alias("percentile"), "days").transform(sort_small, "percentile")
+
 
 
 def days_to_convert_quantiles_approx(

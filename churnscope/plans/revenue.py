@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_label, ratio, sort_small
+from churnscope.functions.expressions import month_index, month_label, ratio, sort_small
 from churnscope.plans.sql_rounding import money_mean_sql, round_ratio_sql
 
 
@@ -98,3 +98,260 @@ SELECT cur.month,
 FROM monthly cur LEFT JOIN monthly prev ON prev.n = cur.n - 1
 ORDER BY cur.month
 """
+
+
+def distinct_paid_rows(subs: DataFrame) -> DataFrame:
+    """Paid rows with repeated export copies kept once.
+
+    Rows that share a ``subscription_id`` are identical copies, so keeping
+    one row per id is the same as dropping identical rows, and shuffles on
+    one column instead of all of them.
+    """
+    return _paid(subs).dropDuplicates(["subscription_id"])
+
+
+def mrr_by_industry_month(subs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """New-period MRR per (start month, account industry as stored).
+
+    Paid rows with a start date joined to ``accounts``; rows of unknown
+    accounts are dropped. Columns ``month, industry, active_accounts,
+    subscription_rows, total_mrr``; repeated rows count each time.
+    """
+    rows = _paid(subs).where(F.col("start_date").isNotNull()).select("account_id", "start_date", "mrr_amount")
+    return (
+        rows.join(accounts.select("account_id", "industry"), "account_id", "inner")
+        .groupBy(month_label(F.col("start_date")).alias("month"), "industry")
+        .agg(
+            F.count_distinct("account_id").alias("active_accounts"),
+            F.count(F.lit(1)).alias("subscription_rows"),
+            F.sum("mrr_amount").cast("double").alias("total_mrr"),
+        )
+        .transform(sort_small, "month", "industry")
+    )
+
+
+def _calendar(span: DataFrame) -> DataFrame:
+    """One row per month index from ``_lo`` to ``_hi`` of the one-row ``span``."""
+    return span.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_m"))
+
+
+def _label_of_index(index: Column) -> Column:
+    return F.format_string("%04d-%02d", (index / 12).cast("int"), (index % 12 + 1).cast("int"))
+
+
+def active_mrr_by_month(subs: DataFrame) -> DataFrame:
+    """MRR in force per month, each paid period counted in every month it covers.
+
+    Distinct paid rows with a start date and an amount cover each month from
+    the start month to the ``end_date`` month (only the start month when the
+    end is missing or before the start). One row per month from the earliest
+    start to the latest covered month, empty months included with 0.
+    Columns ``month, active_accounts, active_mrr``.
+
+    Each row is expanded to the months it covers, so the work grows with rows
+    times their length in months; the calendar itself is one row per month.
+    """
+    rows = distinct_paid_rows(subs).where(
+        F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
+    )
+    start = month_index(F.col("start_date"))
+    end = F.when(F.col("end_date") >= F.col("start_date"), month_index(F.col("end_date"))).otherwise(start)
+    covered = rows.select(
+        "account_id", "mrr_amount", F.explode(F.sequence(start, end)).alias("_m")
+    )
+    monthly = covered.groupBy("_m").agg(
+        F.count_distinct("account_id").alias("active_accounts"),
+        F.sum("mrr_amount").alias("_mrr"),
+    )
+    span = covered.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    return (
+        _calendar(span)
+        .join(monthly, "_m", "left")
+        .select(
+            _label_of_index(F.col("_m")).alias("month"),
+            F.coalesce(F.col("active_accounts"), F.lit(0)).cast("long").alias("active_accounts"),
+            F.coalesce(F.col("_mrr").cast("double"), F.lit(0.0)).alias("active_mrr"),
+        )
+        .transform(sort_small, "month")
+    )
+
+
+def mrr_movement(subs: DataFrame) -> DataFrame:
+    """Monthly MRR split into new, expansion, contraction, churned and reactivated.
+
+    Over distinct paid rows with an account and a start date (a missing
+    amount counts as 0), ``mrr(a, m)`` is the account's amount starting in
+    month ``m``. For each account and month, compared with the month before:
+    the first paid month is ``new``; later, growth between two positive months
+    is ``expansion``, shrinkage ``contraction``; a drop to 0 is ``churned``
+    (the previous amount) and a rise from 0 ``reactivated``. One row per month
+    from the first to the last paid start month, 0 when nothing qualifies.
+
+    Each (account, month) amount is sent to its own month as ``current`` and
+    to the next month as ``previous``, so the comparison is one aggregation
+    keyed by (account, month) with no self join and no per-account sort of
+    raw rows.
+    """
+    rows = distinct_paid_rows(subs).where(
+        F.col("account_id").isNotNull() & F.col("start_date").isNotNull()
+    )
+    per_month = rows.groupBy("account_id", month_index(F.col("start_date")).alias("_m")).agg(
+        F.sum(F.coalesce(F.col("mrr_amount"), F.lit(0))).alias("_amount")
+    )
+    span = per_month.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    first = per_month.groupBy("account_id").agg(F.min("_m").alias("_first"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    shifted = per_month.select(
+        "account_id", "_m", F.col("_amount").alias("_cur"), zero.alias("_prev")
+    ).unionByName(
+        per_month.select(
+            "account_id", (F.col("_m") + 1).alias("_m"), zero.alias("_cur"), F.col("_amount").alias("_prev")
+        )
+    )
+    pairs = (
+        shifted.groupBy("account_id", "_m")
+        .agg(F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev"))
+        .join(first, "account_id", "inner")
+        .where(F.col("_m") <= span.select("_hi").scalar())
+    )
+    cur, prev = F.col("_cur"), F.col("_prev")
+    later = F.col("_m") > F.col("_first")
+    moves = pairs.groupBy("_m").agg(
+        F.sum(F.when(F.col("_m") == F.col("_first"), cur)).alias("new_mrr"),
+        F.sum(F.when(later & (prev > 0) & (cur > prev), cur - prev)).alias("expansion_mrr"),
+        F.sum(F.when(later & (cur > 0) & (cur < prev), prev - cur)).alias("contraction_mrr"),
+        F.sum(F.when(later & (cur == 0) & (prev > 0), prev)).alias("churned_mrr"),
+        F.sum(F.when(later & (prev == 0) & (cur > 0), cur)).alias("reactivated_mrr"),
+    )
+    amounts = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "reactivated_mrr"]
+    return (
+        _calendar(span)
+        .join(moves, "_m", "left")
+        .select(
+            _label_of_index(F.col("_m")).alias("month"),
+            *[F.coalesce(F.col(a).cast("double"), F.lit(0.0)).alias(a) for a in amounts],
+        )
+        .transform(sort_small, "month")
+    )
+
+
+def top_accounts_by_mrr(subs: DataFrame, accounts: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` accounts by total paid MRR over the whole history.
+
+    Over distinct paid rows with an account, ``total_mrr`` sums the amounts
+    (0 if all missing) and ``paid_rows`` counts the rows. Ranked by total
+    descending, then account id; ``account_name`` is NULL for unknown
+    accounts. Spark keeps only the best ``top`` rows of every partition before
+    merging them, so nothing is sorted globally, and the name lookup joins
+    just those rows.
+    """
+    totals = (
+        distinct_paid_rows(subs)
+        .where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(
+            F.coalesce(F.sum("mrr_amount"), F.lit(0).cast("decimal(28,2)")).alias("_total"),
+            F.count(F.lit(1)).alias("paid_rows"),
+        )
+    )
+    best = totals.orderBy(F.col("_total").desc(), F.col("account_id").asc()).limit(top)
+    ranked = best.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("_total").desc(), F.col("account_id").asc()))
+    )
+    return (
+        ranked.join(accounts.select("account_id", "account_name"), "account_id", "left")
+        .select(
+            F.col("rank").cast("int").alias("rank"),
+            "account_id",
+            "account_name",
+            F.col("_total").cast("double").alias("total_mrr"),
+            "paid_rows",
+        )
+        .transform(sort_small, "rank")
+    )
+
+MRR_BY_INDUSTRY_MONTH_SQL = """
+SELECT strftime(s.start_date, '%Y-%m') AS month, a.industry,
+       count(DISTINCT s.account_id) AS active_accounts,
+       count(*) AS subscription_rows,
+       CAST(sum(s.mrr_amount) AS DOUBLE) AS total_mrr
+FROM subscriptions s JOIN accounts a ON s.account_id = a.account_id
+WHERE s.is_trial = 0 AND s.start_date IS NOT NULL
+GROUP BY month, a.industry
+ORDER BY month, a.industry
+"""
+
+ACTIVE_MRR_BY_MONTH_SQL = """
+WITH paid AS (
+    SELECT DISTINCT * FROM subscriptions
+    WHERE is_trial = 0 AND start_date IS NOT NULL AND mrr_amount IS NOT NULL
+),
+covering AS (
+    SELECT account_id, mrr_amount,
+           CAST(date_trunc('month', start_date) AS DATE) AS first_month,
+           CAST(date_trunc('month', CASE WHEN end_date >= start_date THEN end_date ELSE start_date END)
+                AS DATE) AS last_month
+    FROM paid
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(first_month), max(last_month), INTERVAL 1 MONTH)) AS DATE) AS m
+    FROM covering
+)
+SELECT strftime(c.m, '%Y-%m') AS month,
+       count(DISTINCT v.account_id) AS active_accounts,
+       CAST(coalesce(sum(v.mrr_amount), 0) AS DOUBLE) AS active_mrr
+FROM calendar c LEFT JOIN covering v ON v.first_month <= c.m AND c.m <= v.last_month
+GROUP BY c.m
+ORDER BY month
+"""
+
+MRR_MOVEMENT_SQL = """
+WITH paid AS (
+    SELECT DISTINCT * FROM subscriptions
+    WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL
+),
+amounts AS (
+    SELECT account_id, year(start_date) * 12 + month(start_date) - 1 AS m,
+           sum(coalesce(mrr_amount, 0)) AS amount
+    FROM paid GROUP BY account_id, m
+),
+span AS (SELECT min(m) AS lo, max(m) AS hi FROM amounts),
+firsts AS (SELECT account_id, min(m) AS f FROM amounts GROUP BY account_id),
+grid AS (
+    SELECT account_id, f, unnest(range(f, (SELECT hi FROM span) + 1)) AS m FROM firsts
+),
+compared AS (
+    SELECT g.m, g.f, coalesce(cur.amount, 0) AS cur, coalesce(prev.amount, 0) AS prev
+    FROM grid g
+    LEFT JOIN amounts cur ON cur.account_id = g.account_id AND cur.m = g.m
+    LEFT JOIN amounts prev ON prev.account_id = g.account_id AND prev.m = g.m - 1
+),
+calendar AS (SELECT unnest(range(lo, hi + 1)) AS m FROM span)
+SELECT printf('%04d-%02d', c.m // 12, c.m % 12 + 1) AS month,
+       CAST(coalesce(sum(x.cur) FILTER (WHERE x.m = x.f), 0) AS DOUBLE) AS new_mrr,
+       CAST(coalesce(sum(x.cur - x.prev) FILTER (WHERE x.m > x.f AND x.prev > 0 AND x.cur > x.prev), 0) AS DOUBLE)
+           AS expansion_mrr,
+       CAST(coalesce(sum(x.prev - x.cur) FILTER (WHERE x.m > x.f AND x.cur > 0 AND x.cur < x.prev), 0) AS DOUBLE)
+           AS contraction_mrr,
+       CAST(coalesce(sum(x.prev) FILTER (WHERE x.m > x.f AND x.cur = 0 AND x.prev > 0), 0) AS DOUBLE)
+           AS churned_mrr,
+       CAST(coalesce(sum(x.cur) FILTER (WHERE x.m > x.f AND x.prev = 0 AND x.cur > 0), 0) AS DOUBLE)
+           AS reactivated_mrr
+FROM calendar c LEFT JOIN compared x ON x.m = c.m
+GROUP BY c.m
+ORDER BY month
+"""
+
+TOP_ACCOUNTS_BY_MRR_SQL = """
+WITH paid AS (SELECT DISTINCT * FROM subscriptions WHERE is_trial = 0 AND account_id IS NOT NULL),
+totals AS (
+    SELECT account_id, coalesce(sum(mrr_amount), 0) AS total, count(*) AS paid_rows
+    FROM paid GROUP BY account_id
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total DESC, account_id) AS rk FROM totals)
+SELECT CAST(r.rk AS INTEGER) AS rank, r.account_id, a.account_name,
+       CAST(r.total AS DOUBLE) AS total_mrr, r.paid_rows
+FROM ranked r LEFT JOIN accounts a ON a.account_id = r.account_id
+WHERE r.rk <= 20
+ORDER BY rank
+"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.expressions import month_index, ratio, sort_small
 from churnscope.operators.churn import with_churned_flag
 from churnscope.operators.support import account_support_summary
 from churnscope.operators.support import ACCOUNT_SUPPORT_SUMMARY_SQL
 from churnscope.operators.usage import ACCOUNT_USAGE_SUMMARY_SQL, account_usage_summary
+from churnscope.plans.revenue import distinct_paid_rows
+from churnscope.plans.sql_rounding import pct_sql
 
 # Risk labels, checked in this order; the first that applies wins.
 CHURNED = "Churned"
@@ -31,7 +34,7 @@ RISK_COLUMNS = (
 )
 
 
-def account_risk_segments(
+def account_risk_profile(
     accounts: DataFrame,
     subs: DataFrame,
     usage: DataFrame,
@@ -41,7 +44,7 @@ def account_risk_segments(
     medium_tickets: int = 3,
     low_features: int = 3,
 ) -> DataFrame:
-    """Health profile and risk label for every ``accounts`` row.
+    """Health profile and risk label for every ``accounts`` row, unordered.
 
     Rules, first match wins: churned (in churn events) is ``Churned``;
     ``high_tickets`` or more tickets with ``low_features`` or fewer paid
@@ -83,9 +86,63 @@ def account_risk_segments(
         features_n.alias("distinct_features"),
         F.coalesce(F.col("total_usage_events"), F.lit(0)).cast("long").alias("total_usage_events"),
         label.alias("risk_segment"),
+    )
+
+
+def account_risk_segments(
+    accounts: DataFrame,
+    subs: DataFrame,
+    usage: DataFrame,
+    tickets: DataFrame,
+    churn: DataFrame,
+    high_tickets: int = 5,
+    medium_tickets: int = 3,
+    low_features: int = 3,
+) -> DataFrame:
+    """:func:`account_risk_profile`, ordered by label, tickets descending, then account.
+
+    The result has one row per account, so this is a global sort (a range
+    shuffle), not a single-task one.
+    """
+    return account_risk_profile(
+        accounts, subs, usage, tickets, churn, high_tickets, medium_tickets, low_features
     ).orderBy("risk_segment", F.col("ticket_count").desc(), "account_id")
 
 
+def risk_segment_summary(
+    accounts: DataFrame, subs: DataFrame, usage: DataFrame, tickets: DataFrame, churn: DataFrame
+) -> DataFrame:
+    """Accounts and latest-month MRR per risk label.
+
+    ``latest_mrr`` sums, over the label's accounts, the amounts of distinct
+    paid rows starting in the month of the latest paid start date; the month
+    is a scalar subquery. ``pct_of_accounts`` is the label's share of all
+    accounts rows. Ordered by label.
+    """
+    paid = distinct_paid_rows(subs)
+    latest = paid.agg(month_index(F.max("start_date"))).scalar()
+    latest_mrr = (
+        paid.where(month_index(F.col("start_date")) == latest)
+        .where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.sum("mrr_amount").alias("_latest"))
+    )
+    labelled = account_risk_profile(accounts, subs, usage, tickets, churn).select("account_id", "risk_segment")
+    per_label = (
+        labelled.join(latest_mrr, "account_id", "left")
+        .groupBy("risk_segment")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.sum("_latest").alias("_latest"))
+    )
+    return per_label.select(
+        "risk_segment",
+        "accounts",
+        F.coalesce(F.col("_latest").cast("double"), F.lit(0.0)).alias("latest_mrr"),
+        ratio(F.col("accounts"), accounts.agg(F.count(F.lit(1))).scalar(), 2, scale=100).alias(
+            "pct_of_accounts"
+        ),
+    ).transform(sort_small, "risk_segment")
+
+
 # Reference SQL (DuckDB, tables as views by name) stating the same result,
 # used by the test suite.
 
@@ -114,3 +171,19 @@ SELECT *,
 FROM j
 ORDER BY risk_segment, ticket_count DESC, account_id
 """
+
+RISK_SEGMENT_SUMMARY_SQL = f"""
+WITH risk AS ({ACCOUNT_RISK_SEGMENTS_SQL}),
+paid AS (SELECT DISTINCT * FROM subscriptions WHERE is_trial = 0),
+latest AS (
+    SELECT account_id, sum(mrr_amount) AS amount FROM paid
+    WHERE strftime(start_date, '%Y-%m') = (SELECT strftime(max(start_date), '%Y-%m') FROM paid)
+    GROUP BY account_id
+)
+SELECT r.risk_segment, count(*) AS accounts,
+       CAST(coalesce(sum(l.amount), 0) AS DOUBLE) AS latest_mrr,
+       {pct_sql("count(*)", "(SELECT count(*) FROM accounts)")} AS pct_of_accounts
+FROM risk r LEFT JOIN latest l ON l.account_id = r.account_id
+GROUP BY r.risk_segment
+ORDER BY r.risk_segment
+"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import sort_small
+from churnscope.functions.expressions import month_index, sort_small, utc_date
 
 from churnscope.operators.churn import churn_rate_by_segment
+from churnscope.operators.quantiles import nearest_rank
 from churnscope.operators.support import (
     ACCOUNT_SATISFACTION_SQL,
     ACCOUNT_TICKET_VOLUME_SQL,
@@ -66,3 +67,131 @@ FROM seg s LEFT JOIN churned c ON s.account_id = c.account_id
 GROUP BY s.sat_bucket
 ORDER BY churn_rate_pct DESC, s.sat_bucket
 """
+
+
+def ticket_resolution_by_priority(tickets: DataFrame) -> DataFrame:
+    """Resolution speed, escalation and satisfaction per ``priority`` as stored.
+
+    Columns ``priority, tickets, open_tickets, avg_resolution_hours,
+    median_first_response_minutes, escalation_rate_pct, avg_satisfaction``.
+    The median is the lower median (rank ``ceil(n / 2)``), computed exactly
+    from counts per distinct minute value. Means are unrounded.
+    """
+    stats = tickets.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
+        F.avg("resolution_time_hours").alias("avg_resolution_hours"),
+        (F.count_if(F.col("escalation_flag") == 1) * 100.0 / F.count(F.lit(1))).cast("double").alias(
+            "escalation_rate_pct"
+        ),
+        F.avg("satisfaction_score").alias("avg_satisfaction"),
+    )
+    medians = nearest_rank(tickets, "first_response_time_minutes", [50], by=["priority"]).select(
+        "priority", F.col("first_response_time_minutes").alias("median_first_response_minutes")
+    )
+    return (
+        stats.join(medians, stats["priority"].eqNullSafe(medians["priority"]), "left")
+        .select(
+            stats["priority"],
+            "tickets",
+            "open_tickets",
+            "avg_resolution_hours",
+            F.col("median_first_response_minutes").cast("int").alias("median_first_response_minutes"),
+            "escalation_rate_pct",
+            "avg_satisfaction",
+        )
+        .transform(sort_small, "priority")
+    )
+
+
+def ticket_backlog_by_month(tickets: DataFrame) -> DataFrame:
+    """Tickets opened, closed and still open at each UTC month end.
+
+    One row per month from the earliest to the latest ``submitted_at`` month.
+    A ticket is open at the end of month ``m`` when it was submitted in or
+    before ``m`` and closes after ``m`` (or never). Each ticket contributes
+    +1 to its submission month and -1 to its closing month (its submission
+    month if it closed no later than that), and a
+    running sum over the month calendar gives the open count, so no ticket is
+    ever expanded across the months it stays open.
+    """
+    opened_m = month_index(utc_date(F.col("submitted_at")))
+    closed_m = month_index(utc_date(F.col("closed_at")))
+    marks = tickets.where(F.col("submitted_at").isNotNull()).select(
+        opened_m.alias("_open_m"), closed_m.alias("_close_m")
+    )
+    span = marks.agg(F.min("_open_m").alias("_lo"), F.max("_open_m").alias("_hi"))
+    opened = marks.groupBy(F.col("_open_m").alias("_m")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = (
+        tickets.where(F.col("closed_at").isNotNull())
+        .groupBy(month_index(utc_date(F.col("closed_at"))).alias("_m"))
+        .agg(F.count(F.lit(1)).alias("closed"))
+    )
+    delta = (
+        marks.select(F.col("_open_m").alias("_m"), F.lit(1).alias("_d"))
+        .unionByName(
+            marks.where(F.col("_close_m").isNotNull()).select(
+                F.greatest("_close_m", "_open_m").alias("_m"), F.lit(-1).alias("_d")
+            )
+        )
+        .groupBy("_m")
+        .agg(F.sum("_d").alias("_d"))
+    )
+    calendar = span.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_m"))
+    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        calendar.join(opened, "_m", "left")
+        .join(closed, "_m", "left")
+        .join(delta, "_m", "left")
+        .select(
+            F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int")).alias(
+                "month"
+            ),
+            F.coalesce(F.col("opened"), F.lit(0)).cast("long").alias("opened"),
+            F.coalesce(F.col("closed"), F.lit(0)).cast("long").alias("closed"),
+            F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(running).cast("long").alias("open_at_month_end"),
+        )
+        .transform(sort_small, "month")
+    )
+
+TICKET_RESOLUTION_BY_PRIORITY_SQL = """
+WITH ranked AS (
+    SELECT priority, first_response_time_minutes AS v,
+           row_number() OVER (PARTITION BY priority ORDER BY first_response_time_minutes) AS rn,
+           count(*) OVER (PARTITION BY priority) AS n
+    FROM support_tickets WHERE first_response_time_minutes IS NOT NULL
+),
+medians AS (SELECT priority, v FROM ranked WHERE rn = (n + 1) // 2),
+stats AS (
+    SELECT priority, count(*) AS tickets,
+           count(*) FILTER (WHERE closed_at IS NULL) AS open_tickets,
+           avg(resolution_time_hours) AS avg_resolution_hours,
+           CAST(count(*) FILTER (WHERE escalation_flag = 1) AS DOUBLE) * 100 / count(*) AS escalation_rate_pct,
+           avg(satisfaction_score) AS avg_satisfaction
+    FROM support_tickets GROUP BY priority
+)
+SELECT s.priority, s.tickets, s.open_tickets, s.avg_resolution_hours,
+       CAST(m.v AS INTEGER) AS median_first_response_minutes,
+       s.escalation_rate_pct, s.avg_satisfaction
+FROM stats s LEFT JOIN medians m ON s.priority IS NOT DISTINCT FROM m.priority
+ORDER BY s.priority
+"""
+
+TICKET_BACKLOG_BY_MONTH_SQL = """
+WITH t AS (
+    SELECT timezone('UTC', submitted_at) AS s, timezone('UTC', closed_at) AS c
+    FROM support_tickets WHERE submitted_at IS NOT NULL
+),
+calendar AS (
+    SELECT unnest(generate_series(date_trunc('month', min(s)), date_trunc('month', max(s)), INTERVAL 1 MONTH)) AS m
+    FROM t
+)
+SELECT strftime(m, '%Y-%m') AS month,
+       (SELECT count(*) FROM t WHERE date_trunc('month', t.s) = calendar.m) AS opened,
+       (SELECT count(*) FROM support_tickets x
+        WHERE date_trunc('month', timezone('UTC', x.closed_at)) = calendar.m) AS closed,
+       (SELECT count(*) FROM t WHERE t.s < calendar.m + INTERVAL 1 MONTH
+          AND (t.c IS NULL OR t.c >= calendar.m + INTERVAL 1 MONTH)) AS open_at_month_end
+FROM calendar
+ORDER BY month
+"""
