@@ -233,3 +233,36 @@ def ticket_resolution_by_priority(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
     return support.ticket_backlog_by_month(_t(spark, root, "support_tickets"))
+
+
+# Usage detail and approximate counts
+
+
+def feature_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.feature_usage_daily(_t(spark, root, "feature_usage"))
+
+
+def feature_reach_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.feature_reach_by_month(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
+def top_features_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.top_features_by_industry(
+        _t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"), _t(spark, root, "accounts")
+    )
+
+
+def approx_feature_reach(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.approx_feature_reach(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
+def approx_heavy_features(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.approx_heavy_features(_t(spark, root, "feature_usage"))
+
+
+def approx_active_accounts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.approx_active_accounts_by_month(_t(spark, root, "subscriptions"))
+
+
+def feature_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.feature_usage_anomalies(_t(spark, root, "feature_usage"))

@@ -21,6 +21,7 @@ from churnscope.operators.usage import (
     account_usage_summary,
     paid_feature_usage,
     paid_subscriptions,
+    paid_usage_by_account_feature,
 )
 
 __all__ = [
@@ -40,6 +41,7 @@ __all__ = [
     "cohort_activity",
     "paid_feature_usage",
     "paid_subscriptions",
+    "paid_usage_by_account_feature",
     "trial_next_paid",
     "with_churned_flag",
 ]

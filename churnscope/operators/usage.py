@@ -54,7 +54,13 @@ def paid_feature_usage(usage: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
-def _paid_usage_by_account_feature(usage: DataFrame, subs: DataFrame) -> DataFrame:
+def paid_usage_by_account_feature(usage: DataFrame, subs: DataFrame) -> DataFrame:
+    """Paid usage summed per (non-NULL account, feature name as stored).
+
+    Columns ``account_id, feature_name, _usage, _secs, _timed``: the sums of
+    ``usage_count`` and ``usage_duration_secs`` and the number of pairs with a
+    duration. Aggregated in the join's own stage, so only partial rows shuffle.
+    """
     paid = paid_subscriptions(subs).where(F.col("account_id").isNotNull())
     return (
         usage.select("subscription_id", "feature_name", "usage_count", "usage_duration_secs")
@@ -78,7 +84,7 @@ def account_usage_summary(usage: DataFrame, subs: DataFrame) -> DataFrame:
     absent.
     """
     return (
-        _paid_usage_by_account_feature(usage, subs)
+        paid_usage_by_account_feature(usage, subs)
         .groupBy("account_id")
         .agg(
             F.count("feature_name").alias("distinct_features"),
@@ -117,7 +123,7 @@ def account_feature_breadth(
 def account_feature_sets(usage: DataFrame, subs: DataFrame) -> DataFrame:
     """One row per (non-NULL account, non-NULL feature name) used on a paid subscription."""
     return (
-        _paid_usage_by_account_feature(usage, subs)
+        paid_usage_by_account_feature(usage, subs)
         .where(F.col("feature_name").isNotNull())
         .select("account_id", "feature_name")
     )

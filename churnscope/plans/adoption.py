@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import ratio, sort_small
+from churnscope.functions.expressions import month_label, ratio, sort_small
 from churnscope.operators.churn import churn_rate_by_segment
 from churnscope.operators.usage import (
     ACCOUNT_FEATURE_BREADTH_SQL,
     BREADTH_EDGES,
     account_feature_breadth,
+    paid_subscriptions,
+    paid_usage_by_account_feature,
 )
 from churnscope.plans.sql_rounding import pct_sql, round_ratio_sql
 
@@ -109,3 +111,266 @@ FROM breadth b LEFT JOIN churned c ON b.account_id = c.account_id
 GROUP BY b.feature_breadth_bucket
 ORDER BY min(b.feature_count)
 """
+
+
+def distinct_usage(usage: DataFrame) -> DataFrame:
+    """Usage logs with re-deliveries kept once (rows sharing a ``usage_id`` are identical)."""
+    return usage.dropDuplicates(["usage_id"])
+
+
+def feature_usage_daily(usage: DataFrame) -> DataFrame:
+    """Daily totals per (usage_date, feature_name as stored) over distinct logs.
+
+    Columns ``usage_date, feature_name, log_rows, total_usage, total_errors,
+    active_subscriptions, total_duration_secs``; missing errors and durations
+    sum as 0. Re-deliveries are dropped by a shuffle on ``usage_id`` before
+    the aggregation, which then combines map-side.
+    """
+    return distinct_usage(usage).groupBy("usage_date", "feature_name").agg(
+        F.count(F.lit(1)).alias("log_rows"),
+        F.sum("usage_count").alias("total_usage"),
+        F.coalesce(F.sum("error_count"), F.lit(0)).cast("long").alias("total_errors"),
+        F.count_distinct("subscription_id").alias("active_subscriptions"),
+        F.coalesce(F.sum("usage_duration_secs"), F.lit(0)).cast("long").alias("total_duration_secs"),
+    )
+
+
+def feature_reach_by_month(usage: DataFrame, subs: DataFrame) -> DataFrame:
+    """Monthly active paid accounts per feature, and their share of that month's paying users.
+
+    Over paid usage pairs with an account and a feature name: ``active_accounts``
+    per (month of usage, feature), ``paying_accounts_in_month`` over all
+    features of the month, ``reach_pct`` the ratio (2 decimals). The pairs are
+    first reduced to distinct (month, feature, account), which combines
+    map-side right after the join; both counts are plain counts of that
+    reduced table, and the per-month totals (one row per month) join back.
+    """
+    paid = paid_subscriptions(subs).where(F.col("account_id").isNotNull())
+    reduced = (
+        usage.where(F.col("feature_name").isNotNull())
+        .select("subscription_id", "usage_date", "feature_name")
+        .join(paid, "subscription_id", "inner")
+        .select(month_label(F.col("usage_date")).alias("month"), "feature_name", "account_id")
+        .distinct()
+    )
+    per_feature = reduced.groupBy("month", "feature_name").agg(F.count(F.lit(1)).alias("active_accounts"))
+    per_month = (
+        reduced.select("month", "account_id")
+        .distinct()
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("paying_accounts_in_month"))
+    )
+    return per_feature.join(per_month, per_feature["month"].eqNullSafe(per_month["month"]), "inner").select(
+        per_feature["month"],
+        "feature_name",
+        "active_accounts",
+        "paying_accounts_in_month",
+        ratio(F.col("active_accounts"), F.col("paying_accounts_in_month"), 2, scale=100).alias("reach_pct"),
+    )
+
+
+def top_features_by_industry(
+    usage: DataFrame, subs: DataFrame, accounts: DataFrame, top: int = 5
+) -> DataFrame:
+    """The ``top`` most used features of each industry, on paid usage.
+
+    Paid usage with a feature name, joined to ``accounts`` (unknown accounts
+    dropped); ``total_usage`` per (industry, feature) as stored. Ranked within
+    each industry by usage descending, then name. The usage is summed per
+    (account, feature) before it meets ``accounts``, and the ranking window
+    sees one row per feature of an industry, never the raw logs.
+    """
+    per_account = paid_usage_by_account_feature(usage, subs).where(F.col("feature_name").isNotNull())
+    per_industry = (
+        per_account.join(accounts.select("account_id", "industry"), "account_id", "inner")
+        .groupBy("industry", "feature_name")
+        .agg(F.sum("_usage").alias("total_usage"))
+    )
+    ranking = Window.partitionBy("industry").orderBy(F.col("total_usage").desc(), F.col("feature_name").asc())
+    return (
+        per_industry.withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= top)
+        .select("industry", F.col("rank").cast("int").alias("rank"), "feature_name", "total_usage")
+        .transform(sort_small, "industry", "rank")
+    )
+
+
+# Relative standard deviation asked of the HyperLogLog++ sketches: a 5%
+# relative error is then five standard deviations away.
+APPROX_RSD = 0.01
+
+
+def approx_feature_reach(usage: DataFrame, subs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Approximate distinct subscriptions and paying accounts per feature over all usage.
+
+    ``subscriptions_approx`` counts distinct subscriptions among the feature's
+    logs; ``accounts_approx`` distinct accounts of paid rows matched to them.
+    Both are HyperLogLog++ sketches merged across partitions, so memory per
+    feature is fixed however many distinct ids it has. The set of features is
+    exact.
+    """
+    paid = paid_subscriptions(subs).where(F.col("account_id").isNotNull())
+    return (
+        usage.select("subscription_id", "feature_name")
+        .join(paid, "subscription_id", "left")
+        .groupBy("feature_name")
+        .agg(
+            F.approx_count_distinct("subscription_id", rsd).alias("subscriptions_approx"),
+            F.approx_count_distinct("account_id", rsd).alias("accounts_approx"),
+        )
+        .transform(sort_small, "feature_name")
+    )
+
+
+def approx_heavy_features(usage: DataFrame, share: float = 0.01) -> DataFrame:
+    """Features holding at least ``share`` of all distinct usage logs, with their log counts.
+
+    Counting per feature is one partial aggregation over a key set as small as
+    the feature catalog, so the counts are exact; the total is a scalar
+    subquery over the same distinct logs.
+    """
+    logs = distinct_usage(usage).select("feature_name")
+    total = logs.agg(F.count(F.lit(1))).scalar()
+    return (
+        logs.where(F.col("feature_name").isNotNull())
+        .groupBy("feature_name")
+        .agg(F.count(F.lit(1)).alias("log_rows_approx"))
+        .where(F.col("log_rows_approx") >= F.lit(share) * total)
+        .transform(sort_small, F.col("log_rows_approx").desc(), "feature_name")
+    )
+
+
+def feature_usage_anomalies(
+    usage: DataFrame, history_days: int = 28, threshold: float = 3.0
+) -> DataFrame:
+    """Days on which a feature's usage departs sharply from its previous four weeks.
+
+    Over distinct logs with a feature name, ``daily_usage`` is the day's sum of
+    ``usage_count`` (0 on days without logs between the feature's first and
+    last day). A day with ``history_days`` earlier days is flagged when the
+    population standard deviation of those days is positive and the day lies
+    more than ``threshold`` deviations from their mean. Columns
+    ``feature_name, usage_date, daily_usage, baseline_mean, zscore``.
+
+    Each feature's window holds one row per calendar day, so it is bounded by
+    the calendar, not by the logs.
+    """
+    daily = (
+        distinct_usage(usage)
+        .where(F.col("feature_name").isNotNull())
+        .groupBy("feature_name", "usage_date")
+        .agg(F.sum("usage_count").alias("_usage"))
+    )
+    spans = daily.groupBy("feature_name").agg(F.min("usage_date").alias("_lo"), F.max("usage_date").alias("_hi"))
+    days = spans.select("feature_name", F.explode(F.sequence("_lo", "_hi")).alias("usage_date"))
+    dense = days.join(daily, ["feature_name", "usage_date"], "left").withColumn(
+        "daily_usage", F.coalesce(F.col("_usage"), F.lit(0)).cast("long")
+    )
+    before = Window.partitionBy("feature_name").orderBy("usage_date").rowsBetween(-history_days, -1)
+    x = F.col("daily_usage").cast("double")
+    stats = dense.select(
+        "feature_name",
+        "usage_date",
+        "daily_usage",
+        F.count(x).over(before).alias("_n"),
+        F.avg(x).over(before).alias("baseline_mean"),
+        F.stddev_pop(x).over(before).alias("_sd"),
+    )
+    return stats.where(
+        (F.col("_n") == history_days)
+        & (F.col("_sd") > 0)
+        & (F.abs(F.col("daily_usage") - F.col("baseline_mean")) > F.lit(threshold) * F.col("_sd"))
+    ).select(
+        "feature_name",
+        "usage_date",
+        "daily_usage",
+        "baseline_mean",
+        ((F.col("daily_usage") - F.col("baseline_mean")) / F.col("_sd")).alias("zscore"),
+    )
+
+
+FEATURE_USAGE_DAILY_SQL = """
+WITH logs AS (SELECT DISTINCT * FROM feature_usage)
+SELECT usage_date, feature_name,
+       count(*) AS log_rows,
+       CAST(sum(usage_count) AS BIGINT) AS total_usage,
+       CAST(coalesce(sum(error_count), 0) AS BIGINT) AS total_errors,
+       count(DISTINCT subscription_id) AS active_subscriptions,
+       CAST(coalesce(sum(usage_duration_secs), 0) AS BIGINT) AS total_duration_secs
+FROM logs
+GROUP BY usage_date, feature_name
+"""
+
+FEATURE_REACH_BY_MONTH_SQL = f"""
+WITH pairs AS (
+    SELECT strftime(u.usage_date, '%Y-%m') AS month, u.feature_name, s.account_id
+    FROM feature_usage u JOIN subscriptions s ON u.subscription_id = s.subscription_id
+    WHERE s.is_trial = 0 AND s.account_id IS NOT NULL AND u.feature_name IS NOT NULL
+),
+paying AS (SELECT month, count(DISTINCT account_id) AS n FROM pairs GROUP BY month)
+SELECT p.month, p.feature_name, count(DISTINCT p.account_id) AS active_accounts,
+       any_value(m.n) AS paying_accounts_in_month,
+       {pct_sql("count(DISTINCT p.account_id)", "any_value(m.n)")} AS reach_pct
+FROM pairs p JOIN paying m ON p.month IS NOT DISTINCT FROM m.month
+GROUP BY p.month, p.feature_name
+"""
+
+TOP_FEATURES_BY_INDUSTRY_SQL = """
+WITH totals AS (
+    SELECT a.industry, u.feature_name, CAST(sum(u.usage_count) AS BIGINT) AS total_usage
+    FROM feature_usage u
+    JOIN subscriptions s ON u.subscription_id = s.subscription_id
+    JOIN accounts a ON a.account_id = s.account_id
+    WHERE s.is_trial = 0 AND u.feature_name IS NOT NULL
+    GROUP BY a.industry, u.feature_name
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY industry ORDER BY total_usage DESC, feature_name) AS rk
+    FROM totals
+)
+SELECT industry, CAST(rk AS INTEGER) AS rank, feature_name, total_usage
+FROM ranked WHERE rk <= 5
+ORDER BY industry, rank
+"""
+
+APPROX_HEAVY_FEATURES_SQL = """
+WITH logs AS (SELECT DISTINCT * FROM feature_usage)
+SELECT feature_name, count(*) AS log_rows_approx
+FROM logs
+WHERE feature_name IS NOT NULL
+GROUP BY feature_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM logs)
+ORDER BY log_rows_approx DESC, feature_name
+"""
+
+FEATURE_USAGE_ANOMALIES_SQL = """
+WITH logs AS (SELECT DISTINCT * FROM feature_usage WHERE feature_name IS NOT NULL),
+daily AS (
+    SELECT feature_name, usage_date, sum(usage_count) AS usage
+    FROM logs GROUP BY feature_name, usage_date
+),
+spans AS (
+    SELECT feature_name, min(usage_date) AS lo, max(usage_date) AS hi FROM daily GROUP BY feature_name
+),
+days AS (
+    SELECT feature_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS usage_date
+    FROM spans
+),
+dense AS (
+    SELECT d.feature_name, d.usage_date, CAST(coalesce(x.usage, 0) AS BIGINT) AS daily_usage
+    FROM days d LEFT JOIN daily x ON x.feature_name = d.feature_name AND x.usage_date = d.usage_date
+),
+history AS (
+    SELECT cur.feature_name, cur.usage_date, cur.daily_usage,
+           count(*) AS n, avg(CAST(h.daily_usage AS DOUBLE)) AS mean,
+           stddev_pop(CAST(h.daily_usage AS DOUBLE)) AS sd
+    FROM dense cur
+    JOIN dense h ON h.feature_name = cur.feature_name
+        AND h.usage_date >= cur.usage_date - INTERVAL 28 DAY AND h.usage_date < cur.usage_date
+    GROUP BY cur.feature_name, cur.usage_date, cur.daily_usage
+)
+SELECT feature_name, usage_date, daily_usage, mean AS baseline_mean,
+       (daily_usage - mean) / sd AS zscore
+FROM history
+WHERE n = 28 AND sd > 0 AND abs(daily_usage - mean) > 3 * sd
+"""

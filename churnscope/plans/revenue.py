@@ -100,6 +100,23 @@ ORDER BY cur.month
 """
 
 
+def approx_active_accounts_by_month(subs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """:func:`mrr_trend`'s months with an approximate distinct count of paying accounts.
+
+    ``active_accounts_approx`` is a HyperLogLog++ sketch (fixed memory per
+    month however many accounts pay); ``total_mrr`` is exact.
+    """
+    return (
+        _paid(subs)
+        .groupBy(month_label(F.col("start_date")).alias("month"))
+        .agg(
+            F.approx_count_distinct("account_id", rsd).alias("active_accounts_approx"),
+            F.sum("mrr_amount").cast("double").alias("total_mrr"),
+        )
+        .transform(sort_small, "month")
+    )
+
+
 def distinct_paid_rows(subs: DataFrame) -> DataFrame:
     """Paid rows with repeated export copies kept once.
 
