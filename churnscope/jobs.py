@@ -7,10 +7,24 @@ DataFrame; the caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import operators as ops
-from churnscope.plans import adoption, churn, conversion, profile, retention, revenue, risk, support
+from churnscope.plans import (
+    adoption,
+    churn,
+    conversion,
+    profile,
+    quality,
+    report,
+    retention,
+    revenue,
+    risk,
+    support,
+)
+from churnscope.sources import sinks
 from churnscope.sources.tables import load_table, load_tables
 
 
@@ -266,3 +280,54 @@ def approx_active_accounts_by_month(spark: SparkSession, root: str) -> DataFrame
 
 def feature_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return adoption.feature_usage_anomalies(_t(spark, root, "feature_usage"))
+
+
+# Stored results: the report, the risk snapshot and clean tables.
+
+
+def stored_results_dir(spark: SparkSession, root: str) -> str:
+    """Folder for the tables stored from the data set at ``root``.
+
+    Under the session's shared output root (see
+    :func:`churnscope.sources.sinks.output_root`), one folder per input data
+    set, so results of different inputs never mix.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    return f"{sinks.output_root(spark)}/churnscope/{name}-{digest}"
+
+
+def full_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the thirteen report analyses, store each, return the manifest."""
+    out = f"{stored_results_dir(spark, root)}/report"
+    return report.store_report(spark, load_tables(spark, root), out)
+
+
+def account_risk_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the current risk labels into the stored risk table by account and return it."""
+    t = load_tables(spark, root)
+    current = risk.account_risk_profile(
+        t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events
+    )
+    path = f"{stored_results_dir(spark, root)}/account_risk_snapshot"
+    return sinks.merge_by_key(spark, current, path, "account_id")
+
+
+def table_load_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_load_check(load_tables(spark, root))
+
+
+def dedupe_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the de-duplicated billing history and return the stored table."""
+    path = f"{stored_results_dir(spark, root)}/subscriptions_clean"
+    sinks.write_table(quality.dedupe_subscriptions(_t(spark, root, "subscriptions")), path)
+    return spark.read.parquet(path)
+
+
+def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean and quarantined usage logs separately; return the stored quarantine."""
+    usage, subs = _t(spark, root, "feature_usage"), _t(spark, root, "subscriptions")
+    base = stored_results_dir(spark, root)
+    sinks.write_table(quality.clean_usage(usage, subs), f"{base}/feature_usage_clean")
+    sinks.write_table(quality.usage_quarantine(usage, subs), f"{base}/feature_usage_quarantine")
+    return spark.read.parquet(f"{base}/feature_usage_quarantine")
