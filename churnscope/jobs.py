@@ -26,6 +26,8 @@ from churnscope.plans import (
 )
 from churnscope.sources import sinks
 from churnscope.sources.tables import load_table, load_tables
+from churnscope.streaming import jobs as streaming_jobs
+from churnscope.streaming.sources import table_stream
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -331,3 +333,62 @@ def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_table(quality.clean_usage(usage, subs), f"{base}/feature_usage_clean")
     sinks.write_table(quality.usage_quarantine(usage, subs), f"{base}/feature_usage_quarantine")
     return spark.read.parquet(f"{base}/feature_usage_quarantine")
+
+
+# Streaming jobs: each reads its table as a stream and keeps its state under
+# the stored-results folder of the data set, so calling it again resumes.
+
+
+# Bumped whenever the stored partial layout of a streaming job changes, so a
+# new layout starts from fresh state instead of reading partials it cannot merge.
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_state(spark: SparkSession, root: str, name: str) -> str:
+    return f"{stored_results_dir(spark, root)}/streaming/{STREAM_STATE_VERSION}/{name}"
+
+
+def _table_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}.parquet"
+
+
+def streaming_usage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "feature_usage"), "feature_usage")
+    return streaming_jobs.store_distinct_usage(stream, _stream_state(spark, root, "usage_dedup"))
+
+
+def streaming_feature_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "feature_usage"), "feature_usage")
+    return streaming_jobs.maintain_feature_usage_daily(stream, _stream_state(spark, root, "feature_usage_daily"))
+
+
+def streaming_usage_daily_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "feature_usage"), "feature_usage")
+    return streaming_jobs.maintain_usage_daily_cutoff(stream, _stream_state(spark, root, "usage_daily_cutoff"))
+
+
+def streaming_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "feature_usage"), "feature_usage")
+    return streaming_jobs.maintain_arrival_delay(stream, _stream_state(spark, root, "arrival_delay"))
+
+
+def streaming_subscription_usage_totals(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "feature_usage"), "feature_usage")
+    return streaming_jobs.maintain_subscription_usage_totals(
+        stream, _stream_state(spark, root, "subscription_usage_totals")
+    )
+
+
+def streaming_ticket_status(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "support_tickets"), "support_tickets")
+    return streaming_jobs.maintain_ticket_status(stream, _stream_state(spark, root, "ticket_status"))
+
+
+def streaming_churn_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "churn_events"), "churn_events")
+    return streaming_jobs.maintain_churn_by_reason(stream, _stream_state(spark, root, "churn_by_reason"))
+
+
+def streaming_mrr_trend(spark: SparkSession, root: str) -> DataFrame:
+    stream = table_stream(spark, _table_path(root, "subscriptions"), "subscriptions")
+    return streaming_jobs.maintain_mrr_trend(stream, _stream_state(spark, root, "mrr_trend"))
