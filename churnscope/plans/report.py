@@ -63,3 +63,26 @@ def store_report(spark: SparkSession, tables: Tables, out_dir: str, parallelism:
         for name in results
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB, tables as views by name) of each report analysis.
+REPORT_SQL: dict[str, str] = {
+    "trial_conversion_overall": conversion.TRIAL_CONVERSION_OVERALL_SQL,
+    "trial_conversion_by_source": conversion.TRIAL_CONVERSION_BY_SOURCE_SQL,
+    "days_to_convert": conversion.DAYS_TO_CONVERT_SQL,
+    "feature_adoption": adoption.FEATURE_ADOPTION_SQL,
+    "feature_breadth_churn": adoption.FEATURE_BREADTH_CHURN_SQL,
+    "cohort_retention": retention.COHORT_RETENTION_SQL,
+    "mrr_trend": revenue.MRR_TREND_SQL,
+    "churn_by_reason": churn.CHURN_BY_REASON_SQL,
+    "plan_change_before_churn": churn.PLAN_CHANGE_BEFORE_CHURN_SQL,
+    "engagement_by_churn": churn.ENGAGEMENT_BY_CHURN_SQL,
+    "ticket_volume_churn": support.TICKET_VOLUME_CHURN_SQL,
+    "satisfaction_churn": support.SATISFACTION_CHURN_SQL,
+    "account_risk_segments": risk.ACCOUNT_RISK_SEGMENTS_SQL,
+}
+
+# Reference SQL (DuckDB) for the report's manifest: each analysis's row count.
+FULL_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, count(*) AS result_rows FROM ({sql})" for name, sql in REPORT_SQL.items()
+)
