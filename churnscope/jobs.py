@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope import operators as ops
 from churnscope.plans import (
     adoption,
     churn,
     conversion,
+    models,
     profile,
     quality,
     report,
@@ -392,3 +394,42 @@ def streaming_churn_by_reason(spark: SparkSession, root: str) -> DataFrame:
 def streaming_mrr_trend(spark: SparkSession, root: str) -> DataFrame:
     stream = table_stream(spark, _table_path(root, "subscriptions"), "subscriptions")
     return streaming_jobs.maintain_mrr_trend(stream, _stream_state(spark, root, "mrr_trend"))
+
+
+# Learned scores
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability of every account from a model trained outside the hold-out."""
+    predictions, _ = models.churn_propensity(load_tables(spark, root))
+    return predictions
+
+
+def churn_propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the churn model's hold-out ROC AUC and the number of hold-out accounts."""
+    tables = load_tables(spark, root)
+    _, auc = models.churn_propensity(tables)
+    held = tables.accounts.where(F.pmod("account_id", F.lit(models.HOLDOUT_MOD)) == 0).agg(F.count(F.lit(1)))
+    return held.select(F.lit(auc).cast("double").alias("holdout_auc"), F.col(held.columns[0]).alias("holdout_accounts"))
+
+
+def satisfaction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted satisfaction score of every ticket."""
+    predictions, _, _ = models.satisfaction_model(load_tables(spark, root))
+    return predictions
+
+
+def satisfaction_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the satisfaction model's hold-out RMSE and that of the training-mean baseline."""
+    _, rmse, baseline = models.satisfaction_model(load_tables(spark, root))
+    return spark.range(1).select(
+        F.lit(rmse).cast("double").alias("holdout_rmse"), F.lit(baseline).cast("double").alias("baseline_rmse")
+    )
+
+
+def account_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.account_usage_clusters(load_tables(spark, root))
+
+
+def mrr_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.mrr_forecast(_t(spark, root, "subscriptions"))
