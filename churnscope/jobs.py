@@ -24,6 +24,7 @@ from churnscope.plans import (
     retention,
     revenue,
     risk,
+    similarity,
     support,
 )
 from churnscope.sources import sinks
@@ -286,6 +287,14 @@ def feature_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return adoption.feature_usage_anomalies(_t(spark, root, "feature_usage"))
 
 
+def feature_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.feature_cooccurrence_pairs(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
+def similar_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_accounts(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
 # Stored results: the report, the risk snapshot and clean tables.
 
 
