@@ -236,6 +236,9 @@ def active_mrr_by_month(spark: SparkSession, root: str) -> DataFrame:
 def mrr_movement(spark: SparkSession, root: str) -> DataFrame:
     return revenue.mrr_movement(_t(spark, root, "subscriptions"))
 
+def net_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.net_revenue_retention(_t(spark, root, "subscriptions"))
+
 
 def top_accounts_by_mrr(spark: SparkSession, root: str) -> DataFrame:
     return revenue.top_accounts_by_mrr(_t(spark, root, "subscriptions"), _t(spark, root, "accounts"))

@@ -252,6 +252,70 @@ def mrr_movement(subs: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_retention(subs: DataFrame) -> DataFrame:
+    """Monthly net and gross revenue retention of the MRR in force.
+
+    Over distinct paid rows with an account, a start date and an amount, an
+    account's in-force MRR in month ``m`` is the sum of the amounts of its
+    rows covering ``m`` (start month to ``end_date`` month, as in
+    :func:`active_mrr_by_month`). For each month ``m`` after the first
+    covered month, the base is the accounts with positive in-force MRR in
+    ``m - 1``: ``starting_mrr`` is their MRR in ``m - 1``, ``net_mrr`` their
+    MRR in ``m`` (expansion included), ``retained_mrr`` the same capped at
+    each account's starting amount (no expansion). ``net_retention_pct`` and
+    ``gross_retention_pct`` are those over ``starting_mrr``, in percent
+    rounded half away from zero to 2 decimals, NULL when the base is empty.
+    One row per month up to the last covered month.
+
+    Like :func:`mrr_movement`, each (account, month) amount is sent to its
+    own month as ``current`` and to the next as ``previous``, so the
+    month-over-month comparison is one aggregation, not a self join.
+    """
+    rows = distinct_paid_rows(subs).where(
+        F.col("account_id").isNotNull() & F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
+    )
+    start = month_index(F.col("start_date"))
+    end = F.when(F.col("end_date") >= F.col("start_date"), month_index(F.col("end_date"))).otherwise(start)
+    in_force = (
+        rows.select("account_id", "mrr_amount", F.explode(F.sequence(start, end)).alias("_m"))
+        .groupBy("account_id", "_m")
+        .agg(F.sum("mrr_amount").alias("_amount"))
+    )
+    span = in_force.agg((F.min("_m") + 1).alias("_lo"), F.max("_m").alias("_hi"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    shifted = in_force.select("account_id", "_m", F.col("_amount").alias("_cur"), zero.alias("_prev")).unionByName(
+        in_force.where(F.col("_amount") > 0).select(
+            "account_id", (F.col("_m") + 1).alias("_m"), zero.alias("_cur"), F.col("_amount").alias("_prev")
+        )
+    )
+    cur, prev = F.col("_cur"), F.col("_prev")
+    base = (
+        shifted.groupBy("account_id", "_m")
+        .agg(F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev"))
+        .where(prev > 0)
+        .groupBy("_m")
+        .agg(
+            F.sum(prev).alias("_start"),
+            F.sum(F.least(cur, prev)).alias("_retained"),
+            F.sum(cur).alias("_net"),
+        )
+    )
+    start_mrr = F.coalesce(F.col("_start"), zero)
+    return (
+        _calendar(span)
+        .join(base, "_m", "left")
+        .select(
+            _label_of_index(F.col("_m")).alias("month"),
+            start_mrr.cast("double").alias("starting_mrr"),
+            F.coalesce(F.col("_retained"), zero).cast("double").alias("retained_mrr"),
+            F.coalesce(F.col("_net"), zero).cast("double").alias("net_mrr"),
+            ratio(F.col("_retained"), F.col("_start"), 2, scale=100).alias("gross_retention_pct"),
+            ratio(F.col("_net"), F.col("_start"), 2, scale=100).alias("net_retention_pct"),
+        )
+        .transform(sort_small, "month")
+    )
+
+
 def top_accounts_by_mrr(subs: DataFrame, accounts: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` accounts by total paid MRR over the whole history.
 
@@ -372,3 +436,42 @@ FROM ranked r LEFT JOIN accounts a ON a.account_id = r.account_id
 WHERE r.rk <= 20
 ORDER BY rank
 """
+
+
+NET_REVENUE_RETENTION_SQL = f"""
+WITH paid AS (
+    SELECT DISTINCT * FROM subscriptions
+    WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL AND mrr_amount IS NOT NULL
+),
+covering AS (
+    SELECT account_id, mrr_amount,
+           year(start_date) * 12 + month(start_date) - 1 AS s,
+           CASE WHEN end_date >= start_date THEN year(end_date) * 12 + month(end_date) - 1
+                ELSE year(start_date) * 12 + month(start_date) - 1 END AS e
+    FROM paid
+),
+in_force AS (
+    SELECT account_id, m, sum(mrr_amount) AS amount
+    FROM (SELECT account_id, mrr_amount, unnest(generate_series(s, e)) AS m FROM covering)
+    GROUP BY 1, 2
+),
+span AS (SELECT min(m) + 1 AS lo, max(m) AS hi FROM in_force),
+base AS (
+    SELECT p.m + 1 AS m, sum(p.amount) AS start_mrr,
+           sum(least(coalesce(c.amount, 0), p.amount)) AS retained,
+           sum(coalesce(c.amount, 0)) AS net
+    FROM in_force p
+    LEFT JOIN in_force c ON c.account_id = p.account_id AND c.m = p.m + 1
+    WHERE p.amount > 0
+    GROUP BY 1
+),
+calendar AS (SELECT unnest(generate_series(lo, hi)) AS m FROM span)
+SELECT printf('%04d-%02d', k.m // 12, k.m % 12 + 1) AS month,
+       CAST(coalesce(b.start_mrr, 0) AS DOUBLE) AS starting_mrr,
+       CAST(coalesce(b.retained, 0) AS DOUBLE) AS retained_mrr,
+       CAST(coalesce(b.net, 0) AS DOUBLE) AS net_mrr,
+       {round_ratio_sql("b.retained", "b.start_mrr", 2, scale=100, num_unit=100, den_unit=100)} AS gross_retention_pct,
+       {round_ratio_sql("b.net", "b.start_mrr", 2, scale=100, num_unit=100, den_unit=100)} AS net_retention_pct
+FROM calendar k LEFT JOIN base b ON b.m = k.m
+ORDER BY month
+"""
