@@ -111,6 +111,9 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def cohort_retention_observed(spark: SparkSession, root: str) -> DataFrame:
     return retention.cohort_retention_observed(_t(spark, root, "subscriptions"))
 
+def churn_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    return retention.churn_survival_curve(_t(spark, root, "subscriptions"), _t(spark, root, "churn_events"))
+
 
 def account_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return ops.account_cohorts(_t(spark, root, "subscriptions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_index, month_label, ratio, sort_small
@@ -115,3 +115,110 @@ SELECT cohort_month, cohort_size,
 FROM indexed
 ORDER BY cohort_month
 """
+
+
+def churn_survival_curve(subs: DataFrame, churn: DataFrame) -> DataFrame:
+    """Share of paying accounts not yet churned, by months since their first paid month.
+
+    Kaplan-Meier over paid accounts: an account's clock starts at its first
+    paid month (paid rows with an account and a start date) and stops at the
+    month of its first churn event in or after that month, or, for accounts
+    without one, is censored at the data end (the latest month of any paid
+    ``start_date`` or ``churn_date``). For each offset ``t`` from 0 to the
+    longest clock: ``at_risk`` accounts whose clock reaches ``t``,
+    ``churned`` and ``censored`` accounts whose clock stops at ``t``, and
+    ``survival`` the running product of ``1 - churned / at_risk``.
+
+    Accounts are reduced to one clock each by an aggregation on
+    ``account_id``; the running sums and product run over one row per month
+    offset, a domain bounded by the length of the history.
+    """
+    paid = subs.where(
+        (F.col("is_trial") == 0) & F.col("account_id").isNotNull() & F.col("start_date").isNotNull()
+    )
+    data_end = F.greatest(
+        subs.where(F.col("is_trial") == 0).agg(F.max(month_index(F.col("start_date")))).scalar(),
+        churn.agg(F.max(month_index(F.col("churn_date")))).scalar(),
+    )
+    first = paid.groupBy("account_id").agg(F.min(month_index(F.col("start_date"))).alias("_first"))
+    churn_months = churn.where(F.col("account_id").isNotNull() & F.col("churn_date").isNotNull()).select(
+        "account_id", month_index(F.col("churn_date")).alias("_c")
+    )
+    clocks = (
+        first.join(churn_months, "account_id", "left")
+        .groupBy("account_id", "_first")
+        .agg(F.min(F.when(F.col("_c") >= F.col("_first"), F.col("_c"))).alias("_c"))
+        .select(
+            (F.coalesce(F.col("_c"), data_end) - F.col("_first")).alias("_t"),
+            F.col("_c").isNotNull().alias("_event"),
+        )
+    )
+    stops = clocks.groupBy("_t").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("_event")).alias("churned"),
+        F.count_if(~F.col("_event")).alias("censored"),
+    )
+    offsets = stops.agg(F.max("_t").alias("_hi")).select(F.explode(F.sequence(F.lit(0), F.col("_hi"))).alias("_t"))
+    later = Window.orderBy("_t").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = (
+        offsets.join(stops, "_t", "left")
+        .select(
+            "_t",
+            F.coalesce(F.col("_n"), F.lit(0)).alias("_n"),
+            F.coalesce(F.col("churned"), F.lit(0)).alias("churned"),
+            F.coalesce(F.col("censored"), F.lit(0)).alias("censored"),
+        )
+        .withColumn("at_risk", F.sum("_n").over(later))
+    )
+    return (
+        grid.withColumn("_factor", 1.0 - F.col("churned") / F.col("at_risk"))
+        .select(
+            F.col("_t").cast("int").alias("months_since_first_paid"),
+            F.col("at_risk").cast("long").alias("at_risk"),
+            F.col("churned").cast("long").alias("churned"),
+            F.col("censored").cast("long").alias("censored"),
+            F.product("_factor").over(so_far).alias("survival"),
+        )
+        .transform(sort_small, "months_since_first_paid")
+    )
+
+
+CHURN_SURVIVAL_CURVE_SQL = """
+WITH first_paid AS (
+    SELECT account_id, min(year(start_date) * 12 + month(start_date) - 1) AS f
+    FROM subscriptions
+    WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL
+    GROUP BY 1
+),
+bounds AS (
+    SELECT (SELECT max(year(start_date) * 12 + month(start_date) - 1) FROM subscriptions WHERE is_trial = 0) AS p,
+           (SELECT max(year(churn_date) * 12 + month(churn_date) - 1) FROM churn_events) AS c
+),
+data_end AS (SELECT CASE WHEN p IS NULL THEN c WHEN c IS NULL THEN p ELSE greatest(p, c) END AS e FROM bounds),
+clocks AS (
+    SELECT fp.account_id,
+           (SELECT min(year(ce.churn_date) * 12 + month(ce.churn_date) - 1)
+            FROM churn_events ce
+            WHERE ce.account_id = fp.account_id
+              AND year(ce.churn_date) * 12 + month(ce.churn_date) - 1 >= fp.f) AS c,
+           fp.f
+    FROM first_paid fp
+),
+durations AS (
+    SELECT coalesce(c, (SELECT e FROM data_end)) - f AS t, c IS NOT NULL AS event FROM clocks
+),
+offsets AS (SELECT unnest(generate_series(0, (SELECT max(t) FROM durations))) AS t),
+grid AS (
+    SELECT o.t,
+           (SELECT count(*) FROM durations d WHERE d.t >= o.t) AS at_risk,
+           (SELECT count(*) FROM durations d WHERE d.t = o.t AND d.event) AS churned,
+           (SELECT count(*) FROM durations d WHERE d.t = o.t AND NOT d.event) AS censored
+    FROM offsets o
+)
+SELECT CAST(t AS INTEGER) AS months_since_first_paid, at_risk, churned, censored,
+       product(1.0 - CAST(churned AS DOUBLE) / at_risk) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS survival
+FROM grid
+ORDER BY t
+"""
