@@ -293,6 +293,15 @@ def feature_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return adoption.feature_usage_anomalies(_t(spark, root, "feature_usage"))
 
 
+def feature_churn_lift(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.feature_churn_lift(
+        _t(spark, root, "feature_usage"),
+        _t(spark, root, "subscriptions"),
+        _t(spark, root, "accounts"),
+        _t(spark, root, "churn_events"),
+    )
+
+
 def feature_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
     return similarity.feature_cooccurrence_pairs(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
 

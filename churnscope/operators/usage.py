@@ -160,3 +160,10 @@ SELECT account_id, distinct_features AS feature_count,
             ELSE '13+ features' END AS feature_breadth_bucket
 FROM ({ACCOUNT_USAGE_SUMMARY_SQL})
 """
+
+ACCOUNT_FEATURE_SETS_SQL = """
+SELECT DISTINCT s.account_id, u.feature_name
+FROM feature_usage u
+JOIN subscriptions s ON u.subscription_id = s.subscription_id
+WHERE s.is_trial = 0 AND s.account_id IS NOT NULL AND u.feature_name IS NOT NULL
+"""

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio, sort_small
-from churnscope.operators.churn import churn_rate_by_segment
+from churnscope.operators.churn import churn_rate_by_segment, with_churned_flag
 from churnscope.operators.usage import (
+    ACCOUNT_FEATURE_SETS_SQL,
     ACCOUNT_FEATURE_BREADTH_SQL,
     BREADTH_EDGES,
     account_feature_breadth,
+    account_feature_sets,
     paid_subscriptions,
     paid_usage_by_account_feature,
 )
@@ -113,6 +115,53 @@ ORDER BY min(b.feature_count)
 """
 
 
+def feature_churn_lift(
+    usage: DataFrame, subs: DataFrame, accounts: DataFrame, churn: DataFrame
+) -> DataFrame:
+    """Churn rate of accounts using each feature against accounts that do not.
+
+    The population is the ``accounts`` table; an account uses a feature when
+    the name (as stored) is in its paid feature set, and it churned when it
+    appears in churn events. Columns ``feature_name, users, churned_users,
+    users_churn_rate_pct, non_users, non_users_churn_rate_pct, churn_lift``:
+    rates in percent to 2 decimals, and the lift (users' rate over
+    non-users' rate) to 3 decimals, both exact and rounded half away from
+    zero; NULL when a denominator is 0. Ordered by lift descending (NULL
+    last), then name.
+
+    Non-users are the population minus the users, so only users are counted
+    per feature: one aggregation over (account, feature) rows, with the
+    population totals as scalar subqueries.
+    """
+    population = with_churned_flag(
+        accounts.where(F.col("account_id").isNotNull()).select("account_id").dropDuplicates(["account_id"]),
+        churn,
+    )
+    total = population.agg(F.count(F.lit(1))).scalar()
+    total_churned = population.agg(F.count_if(F.col("is_churned"))).scalar()
+    per_feature = (
+        account_feature_sets(usage, subs)
+        .join(population, "account_id", "inner")
+        .groupBy("feature_name")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(F.col("is_churned")).alias("churned_users"),
+        )
+    )
+    users, churned = F.col("users"), F.col("churned_users")
+    non_users = total - users
+    churned_non = total_churned - churned
+    return per_feature.select(
+        "feature_name",
+        "users",
+        "churned_users",
+        ratio(churned, users, 2, scale=100).alias("users_churn_rate_pct"),
+        non_users.alias("non_users"),
+        ratio(churned_non, non_users, 2, scale=100).alias("non_users_churn_rate_pct"),
+        ratio(churned * non_users, users * churned_non, 3).alias("churn_lift"),
+    ).transform(sort_small, F.col("churn_lift").desc_nulls_last(), "feature_name")
+
+
 def distinct_usage(usage: DataFrame) -> DataFrame:
     """Usage logs with re-deliveries kept once (rows sharing a ``usage_id`` are identical)."""
     return usage.dropDuplicates(["usage_id"])
@@ -374,3 +423,24 @@ SELECT feature_name, usage_date, daily_usage, mean AS baseline_mean,
 FROM history
 WHERE n = 28 AND sd > 0 AND abs(daily_usage - mean) > 3 * sd
 """
+
+FEATURE_CHURN_LIFT_SQL = f"""
+WITH pop AS (
+    SELECT DISTINCT account_id,
+           account_id IN (SELECT account_id FROM churn_events WHERE account_id IS NOT NULL) AS churned
+    FROM accounts WHERE account_id IS NOT NULL
+),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE churned) AS c FROM pop),
+fs AS ({ACCOUNT_FEATURE_SETS_SQL}),
+per AS (
+    SELECT fs.feature_name, count(*) AS users, count(*) FILTER (WHERE pop.churned) AS cu
+    FROM fs JOIN pop ON pop.account_id = fs.account_id
+    GROUP BY 1
+)
+SELECT feature_name, users, cu AS churned_users,
+       {pct_sql("cu", "users")} AS users_churn_rate_pct,
+       n - users AS non_users,
+       {pct_sql("c - cu", "n - users")} AS non_users_churn_rate_pct,
+       {round_ratio_sql("cu * (n - users)", "users * (c - cu)", 3)} AS churn_lift
+FROM per, tot
+"""

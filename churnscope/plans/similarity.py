@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import ratio
-from churnscope.operators.usage import account_feature_sets
+from churnscope.operators.usage import ACCOUNT_FEATURE_SETS_SQL, account_feature_sets
 from churnscope.plans.sql_rounding import pct_sql
 
 NEIGHBOURS = 5
@@ -267,15 +267,9 @@ def similar_accounts(
 # Reference SQL (DuckDB, tables as views by name) stating the same results
 # from the account feature sets, used by the test suite.
 
-_FEATURE_SETS_SQL = """
-SELECT DISTINCT s.account_id, u.feature_name
-FROM feature_usage u
-JOIN subscriptions s ON u.subscription_id = s.subscription_id
-WHERE s.is_trial = 0 AND s.account_id IS NOT NULL AND u.feature_name IS NOT NULL
-"""
 
 FEATURE_COOCCURRENCE_PAIRS_SQL = f"""
-WITH fs AS ({_FEATURE_SETS_SQL}),
+WITH fs AS ({ACCOUNT_FEATURE_SETS_SQL}),
 total AS (SELECT count(DISTINCT account_id) AS n FROM fs),
 pairs AS (
   SELECT a.feature_name AS feature_a, b.feature_name AS feature_b, count(*) AS accounts
@@ -287,7 +281,7 @@ FROM pairs, total
 """
 
 SIMILAR_ACCOUNTS_SQL = f"""
-WITH fs AS ({_FEATURE_SETS_SQL}),
+WITH fs AS ({ACCOUNT_FEATURE_SETS_SQL}),
 sizes AS (SELECT account_id, count(*) AS n FROM fs GROUP BY 1),
 inter AS (
   SELECT a.account_id, b.account_id AS neighbor_id, count(*) AS shared
