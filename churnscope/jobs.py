@@ -146,6 +146,10 @@ def churn_by_reason_normalized(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_by_reason_normalized(_t(spark, root, "churn_events"))
 
 
+def churn_return_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_return_by_reason(_t(spark, root, "churn_events"), _t(spark, root, "subscriptions"))
+
+
 def classify_plan_change(spark: SparkSession, root: str) -> DataFrame:
     return ops.classify_plan_change(_t(spark, root, "churn_events"))
 

@@ -14,11 +14,12 @@ stages is a few integers per account rather than usage logs.
   highest Jaccard similarity. Exact top-k has no pruning guarantee, so every
   account is compared with every other one, but never as rows: accounts are
   hashed into blocks of bounded size and each (query block, candidate block)
-  is one group of a cogroup, scored as a matrix product in one vectorised
-  call that keeps only its own top five per account. The per-account merge
-  then sees at most ``blocks * 5`` candidates. Work per task is bounded by
-  the block size, not by any account or feature, so a hot key cannot make a
-  task larger.
+  with query block <= candidate block is one group of a cogroup (similarity
+  is symmetric), scored as a matrix product in one vectorised call that
+  keeps only its own top five per account in each direction. The
+  per-account merge then sees a few candidates per block. Work per task is
+  bounded by the block size, not by any account or feature, so a hot key
+  cannot make a task larger.
 """
 
 from __future__ import annotations
@@ -152,26 +153,48 @@ def feature_cooccurrence_pairs(usage: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
-def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIGHBOURS) -> pd.DataFrame:
-    """Top ``k`` candidates per query account within one pair of blocks.
+_NEIGHBOUR_COLUMNS = {"account_id": "int64", "neighbor_id": "int64", "similarity": "float64"}
+
 
-    ``query`` has ``query_id, query_features`` and ``candidates`` has
-    ``candidate_id, candidate_features``, features as vocabulary indices.
+def _top_per_row(sim: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """Per row of ``sim``, up to ``k`` columns scoring above 0, by score descending then column id.
 
-    Jaccard is ``|A and B| / (|A| + |B| - |A and B|)`` with the intersection
-    from a matrix product of indicator rows. Candidates are the block's
-    accounts other than the query itself with similarity above 0; ties keep
-    the smaller ``neighbor_id``.
+    ``col_ids`` must be ascending, so a tie on score keeps the smaller id.
+    Only scores at or above a row's k-th largest are looked at.
     """
-    empty = pd.DataFrame(
-        {
-            "account_id": pd.Series(dtype="int64"),
-            "neighbor_id": pd.Series(dtype="int64"),
-            "similarity": pd.Series(dtype="float64"),
-        }
+    if sim.shape[1] > k:
+        kth = np.partition(sim, sim.shape[1] - k, axis=1)[:, sim.shape[1] - k]
+    else:
+        kth = sim.min(axis=1)
+    rows, cols = np.nonzero((sim >= kth[:, None]) & (sim > 0))
+    scores = sim[rows, cols]
+    order = np.lexsort((cols, -scores, rows))
+    rows, cols, scores = rows[order], cols[order], scores[order]
+    first = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(len(rows)) - first) < k
+    return pd.DataFrame(
+        {"account_id": row_ids[rows[keep]], "neighbor_id": col_ids[cols[keep]], "similarity": scores[keep]}
     )
+
+
+def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIGHBOURS) -> pd.DataFrame:
+    """Top ``k`` neighbours found within one pair of blocks, in both directions.
+
+    ``key`` is ``(q_block, c_block)`` with ``q_block <= c_block``; ``query``
+    has ``query_id, query_features`` and ``candidates`` has ``candidate_id,
+    candidate_features``, features as vocabulary indices. Jaccard is
+    ``|A and B| / (|A| + |B| - |A and B|)`` with the intersection from a
+    matrix product of indicator rows. Every query account gets its top ``k``
+    among the candidates; off the diagonal every candidate also gets its top
+    ``k`` among each chunk of query accounts, since similarity is symmetric
+    and the pair (c_block, q_block) is never scored separately. An account is
+    never its own neighbour and ties keep the smaller ``neighbor_id``.
+    """
+    empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in _NEIGHBOUR_COLUMNS.items()})
     if query.empty or candidates.empty:
         return empty
+    diagonal = key[0] == key[1]
+    query = query.sort_values("query_id", kind="stable").reset_index(drop=True)
     candidates = candidates.sort_values("candidate_id", kind="stable").reset_index(drop=True)
     width = 1 + max(
         int(max((max(f) for f in query["query_features"] if len(f)), default=-1)),
@@ -190,28 +213,10 @@ def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIG
         with np.errstate(divide="ignore", invalid="ignore"):
             sim = np.where(inter > 0, inter / union, 0.0)
         sim[q_ids[:, None] == cand_ids[None, :]] = 0.0
-        # The k-th largest score per row; every candidate at or above it (and
-        # above 0) is kept, then ordered by score descending, id ascending.
-        if sim.shape[1] > k:
-            kth = np.partition(sim, sim.shape[1] - k, axis=1)[:, sim.shape[1] - k]
-        else:
-            kth = sim.min(axis=1)
-        rows, cols = np.nonzero((sim >= kth[:, None]) & (sim > 0))
-        scores = sim[rows, cols]
-        order = np.lexsort((cols, -scores, rows))
-        rows, cols, scores = rows[order], cols[order], scores[order]
-        first = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(len(rows)) - first) < k
-        out.append(
-            pd.DataFrame(
-                {
-                    "account_id": q_ids[rows[keep]],
-                    "neighbor_id": cand_ids[cols[keep]],
-                    "similarity": scores[keep],
-                }
-            )
-        )
-    return pd.concat(out, ignore_index=True) if out else empty
+        out.append(_top_per_row(sim, q_ids, cand_ids, k))
+        if not diagonal:
+            out.append(_top_per_row(np.ascontiguousarray(sim.T), cand_ids, q_ids, k))
+    return pd.concat(out, ignore_index=True)
 
 
 def similar_accounts(
@@ -225,25 +230,26 @@ def similar_accounts(
     ``neighbor_id`` ascending, ranks 1 to ``k``. Accounts without any
     similar account are absent.
 
-    Accounts are hashed into ``ceil(accounts / block_accounts)`` blocks (a
-    scalar subquery, so the plan stays lazy); each block is sent once to
-    every block pair it takes part in, so the shuffle is ``2 * accounts *
-    blocks`` short integer-array rows.
+    Accounts are hashed into ``B = ceil(accounts / block_accounts)`` blocks
+    (a scalar subquery, so the plan stays lazy). Similarity is symmetric, so
+    only block pairs ``(q, c)`` with ``q <= c`` are scored: an account in
+    block ``b`` is sent as a query to the ``B - b`` pairs ``(b, c >= b)`` and
+    as a candidate to the ``b + 1`` pairs ``(q <= b, b)``, ``B + 1`` copies in
+    all, each a short integer array.
     """
     sets, _ = indexed_feature_sets(usage, subs)
     blocks = F.greatest(F.lit(1), F.ceil(sets.agg(F.count("*")).scalar() / F.lit(block_accounts)))
     own_block = F.pmod(F.xxhash64("account_id"), blocks)
-    all_blocks = F.explode(F.sequence(F.lit(0), (blocks - 1).cast("long")))
     # Each side takes its own column names: the two are built from the same
     # rows, and a cogroup needs their columns to be distinct.
     query = sets.select(
         own_block.alias("q_block"),
-        all_blocks.alias("c_block"),
+        F.explode(F.sequence(own_block, (blocks - 1).cast("long"))).alias("c_block"),
         F.col("account_id").alias("query_id"),
         F.col("features").alias("query_features"),
     )
     candidates = sets.select(
-        all_blocks.alias("q_block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), own_block)).alias("q_block"),
         own_block.alias("c_block"),
         F.col("account_id").alias("candidate_id"),
         F.col("features").alias("candidate_features"),
