@@ -8,6 +8,7 @@ DataFrame; the caller decides whether to show, collect or write it.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ from churnscope.streaming import jobs as streaming_jobs
 from churnscope.streaming.sources import table_stream
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return load_table(spark, root, name)
 
@@ -428,8 +432,13 @@ def streaming_mrr_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Churn probability of every account from a model trained outside the hold-out."""
-    predictions, _ = models.churn_propensity(load_tables(spark, root))
+    """Churn probability of every account from a model trained outside the hold-out.
+
+    The hold-out ROC AUC is logged; :func:`churn_propensity_evaluation`
+    returns it as a row.
+    """
+    predictions, auc = models.churn_propensity(load_tables(spark, root))
+    log.info("churn propensity model: hold-out ROC AUC %.4f", auc)
     return predictions
 
 
@@ -442,8 +451,13 @@ def churn_propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def satisfaction_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted satisfaction score of every ticket."""
-    predictions, _, _ = models.satisfaction_model(load_tables(spark, root))
+    """Predicted satisfaction score of every ticket.
+
+    The hold-out RMSE and that of predicting the training mean are logged;
+    :func:`satisfaction_model_evaluation` returns them as a row.
+    """
+    predictions, rmse, baseline = models.satisfaction_model(load_tables(spark, root))
+    log.info("satisfaction model: hold-out RMSE %.5f, training-mean RMSE %.5f", rmse, baseline)
     return predictions
 
 
