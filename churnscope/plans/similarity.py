@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.expressions import ratio
 from churnscope.operators.usage import ACCOUNT_FEATURE_SETS_SQL, account_feature_sets
 from churnscope.plans.sql_rounding import pct_sql
+from churnscope.sources.sinks import checkpointed
 
 NEIGHBOURS = 5
 BLOCK_ACCOUNTS = 4096
@@ -219,36 +220,29 @@ def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIG
     return pd.concat(out, ignore_index=True)
 
 
-def similar_accounts(
-    usage: DataFrame, subs: DataFrame, k: int = NEIGHBOURS, block_accounts: int = BLOCK_ACCOUNTS
-) -> DataFrame:
-    """For each account, the ``k`` accounts whose paid feature sets are most alike.
-
-    Columns ``account_id, rank, neighbor_id, similarity``: Jaccard similarity
-    of two different accounts with non-empty sets; per account, the others
-    with similarity above 0 ranked by similarity descending, ties by
-    ``neighbor_id`` ascending, ranks 1 to ``k``. Accounts without any
-    similar account are absent.
+def _blocked_top(accounts: DataFrame, k: int, block_accounts: int) -> DataFrame:
+    """Exact top ``k`` neighbours of every account in ``accounts`` among the same rows.
 
-    Accounts are hashed into ``B = ceil(accounts / block_accounts)`` blocks
-    (a scalar subquery, so the plan stays lazy). Similarity is symmetric, so
-    only block pairs ``(q, c)`` with ``q <= c`` are scored: an account in
-    block ``b`` is sent as a query to the ``B - b`` pairs ``(b, c >= b)`` and
-    as a candidate to the ``b + 1`` pairs ``(q <= b, b)``, ``B + 1`` copies in
-    all, each a short integer array.
+    ``accounts`` has ``account_id, features``. Returns ``account_id, rank,
+    neighbor_id, similarity``. Accounts are hashed into ``B =
+    ceil(rows / block_accounts)`` blocks (a scalar subquery, so the plan
+    stays lazy). Similarity is symmetric, so only block pairs ``(q, c)``
+    with ``q <= c`` are scored: an account in block ``b`` is sent as a query
+    to the ``B - b`` pairs ``(b, c >= b)`` and as a candidate to the ``b + 1``
+    pairs ``(q <= b, b)``, ``B + 1`` copies in all, each a short integer
+    array.
     """
-    sets, _ = indexed_feature_sets(usage, subs)
-    blocks = F.greatest(F.lit(1), F.ceil(sets.agg(F.count("*")).scalar() / F.lit(block_accounts)))
+    blocks = F.greatest(F.lit(1), F.ceil(accounts.agg(F.count("*")).scalar() / F.lit(block_accounts)))
     own_block = F.pmod(F.xxhash64("account_id"), blocks)
     # Each side takes its own column names: the two are built from the same
     # rows, and a cogroup needs their columns to be distinct.
-    query = sets.select(
+    query = accounts.select(
         own_block.alias("q_block"),
         F.explode(F.sequence(own_block, (blocks - 1).cast("long"))).alias("c_block"),
         F.col("account_id").alias("query_id"),
         F.col("features").alias("query_features"),
     )
-    candidates = sets.select(
+    candidates = accounts.select(
         F.explode(F.sequence(F.lit(0).cast("long"), own_block)).alias("q_block"),
         own_block.alias("c_block"),
         F.col("account_id").alias("candidate_id"),
@@ -262,11 +256,65 @@ def similar_accounts(
             "account_id long, neighbor_id long, similarity double",
         )
     )
-    order = Window.partitionBy("account_id").orderBy(F.col("similarity").desc(), "neighbor_id")
+    return _ranked(scored, "account_id", k)
+
+
+def _ranked(candidates: DataFrame, key: str, k: int) -> DataFrame:
+    """Ranks 1 to ``k`` per ``key`` by similarity descending, then ``neighbor_id``."""
+    order = Window.partitionBy(key).orderBy(F.col("similarity").desc(), "neighbor_id")
     return (
-        scored.withColumn("rank", F.row_number().over(order))
+        candidates.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
-        .select("account_id", F.col("rank").cast("int"), "neighbor_id", "similarity")
+        .select(key, F.col("rank").cast("int"), "neighbor_id", "similarity")
+    )
+
+
+def similar_accounts(
+    usage: DataFrame, subs: DataFrame, k: int = NEIGHBOURS, block_accounts: int = BLOCK_ACCOUNTS
+) -> DataFrame:
+    """For each account, the ``k`` accounts whose paid feature sets are most alike.
+
+    Columns ``account_id, rank, neighbor_id, similarity``: Jaccard similarity
+    of two different accounts with non-empty sets; per account, the others
+    with similarity above 0 ranked by similarity descending, ties by
+    ``neighbor_id`` ascending, ranks 1 to ``k``. Accounts without any
+    similar account are absent.
+
+    Accounts holding the same feature set are alike to everyone else in the
+    same way, so within a set only its ``k + 1`` smallest account ids can
+    appear in anyone's top ``k``. Those representatives go through the
+    blocked search (:func:`_blocked_top`); every other member of a set gets
+    the top ``k`` of the set's smallest account (similarity 1) together with
+    that account's own list, which is exactly its top ``k`` among all
+    accounts. A feature set shared by a large share of accounts therefore
+    costs ``k + 1`` rows in the quadratic part, not its whole membership. The
+    representatives are picked by a row number per set that Spark limits
+    map-side, so no set's members are gathered in one task.
+    """
+    sets, _ = indexed_feature_sets(usage, subs)
+    position = F.row_number().over(Window.partitionBy("features").orderBy("account_id"))
+    reps = sets.withColumn("_pos", position).where(F.col("_pos") <= k + 1)
+    # Read twice below (as the result and as the sets' own lists): stored once
+    # so the blocked search runs once.
+    rep_neighbours = checkpointed(_blocked_top(reps.select("account_id", "features"), k, block_accounts))
+    set_ids = reps.where(F.col("_pos") == 1).select("features", F.col("account_id").alias("set_id"))
+    others = (
+        sets.join(reps.select("account_id"), "account_id", "left_anti")
+        .join(set_ids, "features")
+        .select("account_id", "set_id")
+    )
+    own_lists = rep_neighbours.join(
+        set_ids.select(F.col("set_id").alias("account_id")), "account_id", "left_semi"
+    ).select(F.col("account_id").alias("set_id"), "neighbor_id", "similarity")
+    set_lists = _ranked(
+        own_lists.unionByName(
+            set_ids.select("set_id", F.col("set_id").alias("neighbor_id"), F.lit(1.0).alias("similarity"))
+        ),
+        "set_id",
+        k,
+    )
+    return rep_neighbours.unionByName(
+        others.join(set_lists, "set_id").select("account_id", "rank", "neighbor_id", "similarity")
     )
 
 

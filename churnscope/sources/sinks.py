@@ -37,6 +37,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back from there.
+
+    For results that several later steps read: the plan that built them runs
+    once, and the stored copy survives the loss of an executor. The folder
+    is the configured ``spark.checkpoint.dir``, set under the output root only
+    when none is configured.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store ``df`` as Parquet at ``path``, replacing what a previous run stored there."""
     df.write.mode("overwrite").parquet(path)

@@ -143,6 +143,27 @@ def test_similar_accounts_ties_keep_smaller_neighbour(spark):
     assert not any(key[0] == 60 for key in rows)
 
 
+def test_similar_accounts_with_a_hot_feature_set(spark):
+    """Forty accounts share one feature set: only its smallest ids are scored
+    pairwise, and the other members take their neighbours from the set."""
+    day = dt.date(2024, 1, 1)
+    owners = [(100 + i, 1000 + i) for i in range(40)] + [(1, 1), (2, 2), (3, 3)]
+    names = {1: ["alerts"], 2: ["alerts", "export", "search"], 3: ["zones"]}
+    subs = spark.createDataFrame(
+        [(sid, acc, day, None, "Basic", 1, Decimal("10.00"), 0, 0, 0, "monthly", 1) for sid, acc in owners],
+        SCHEMAS["subscriptions"],
+    )
+    usage_rows = [(sid, n) for sid, _ in owners for n in names.get(sid, ["alerts", "export"])]
+    usage = spark.createDataFrame(
+        [(i, sid, day, n, 0, 1, 60, 0, dt.datetime(2024, 1, 2)) for i, (sid, n) in enumerate(usage_rows)],
+        SCHEMAS["feature_usage"],
+    )
+    sets = {acc: set(names.get(sid, ["alerts", "export"])) for sid, acc in owners}
+    for block_accounts in (1, 7, 4096):
+        got = similarity.similar_accounts(usage, subs, k=5, block_accounts=block_accounts)
+        assert_same_rows(got.collect(), _brute_neighbours(sets, 5))
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 def test_similar_accounts_small_blocks_match_sql(spark, data_set):
     root = data_dir(data_set)
