@@ -291,7 +291,9 @@ def similar_accounts(
     representatives are picked by a row number per set that Spark limits
     map-side, so no set's members are gathered in one task.
     """
-    sets, _ = indexed_feature_sets(usage, subs)
+    # One row per account, read by several steps below: stored once so the
+    # join over the usage log runs once.
+    sets = checkpointed(indexed_feature_sets(usage, subs)[0])
     position = F.row_number().over(Window.partitionBy("features").orderBy("account_id"))
     reps = sets.withColumn("_pos", position).where(F.col("_pos") <= k + 1)
     # Read twice below (as the result and as the sets' own lists): stored once
