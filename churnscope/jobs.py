@@ -251,6 +251,10 @@ def net_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
     return revenue.net_revenue_retention(_t(spark, root, "subscriptions"))
 
 
+def plan_tier_migration(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.plan_tier_migration(_t(spark, root, "subscriptions"))
+
+
 def top_accounts_by_mrr(spark: SparkSession, root: str) -> DataFrame:
     return revenue.top_accounts_by_mrr(_t(spark, root, "subscriptions"), _t(spark, root, "accounts"))
 

@@ -316,6 +316,41 @@ def net_revenue_retention(subs: DataFrame) -> DataFrame:
     )
 
 
+def plan_tier_migration(subs: DataFrame) -> DataFrame:
+    """Accounts moving between plan tiers, per month.
+
+    Over distinct paid rows with an account and a start date, an account's
+    tier in month ``m`` is the ``plan_tier`` (as stored; NULL shown as
+    ``unknown``) of its latest row starting in ``m`` (latest ``start_date``,
+    then largest ``subscription_id``). A migration happens in ``m`` when that
+    tier differs from the account's tier in its previous month with a paid
+    start. Columns ``month, from_tier, to_tier, accounts``, one row per
+    (month, from, to) with at least one account, ordered by month, then
+    accounts descending, then the tiers.
+
+    Rows are first reduced to one per (account, month) by an aggregation, so
+    the window that finds the previous month sees at most one row per month
+    of history for an account, however many rows a large account has.
+    """
+    tier = F.coalesce(F.col("plan_tier"), F.lit("unknown"))
+    monthly = (
+        distinct_paid_rows(subs)
+        .where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull())
+        .groupBy("account_id", month_index(F.col("start_date")).alias("_m"))
+        .agg(F.max_by(tier, F.struct("start_date", "subscription_id")).alias("to_tier"))
+    )
+    previous = Window.partitionBy("account_id").orderBy("_m")
+    moves = monthly.withColumn("from_tier", F.lag("to_tier").over(previous)).where(
+        F.col("from_tier").isNotNull() & (F.col("from_tier") != F.col("to_tier"))
+    )
+    return (
+        moves.groupBy("_m", "from_tier", "to_tier")
+        .agg(F.count(F.lit(1)).alias("accounts"))
+        .select(_label_of_index(F.col("_m")).alias("month"), "from_tier", "to_tier", "accounts")
+        .transform(sort_small, "month", F.col("accounts").desc(), "from_tier", "to_tier")
+    )
+
+
 def top_accounts_by_mrr(subs: DataFrame, accounts: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` accounts by total paid MRR over the whole history.
 
@@ -475,3 +510,27 @@ SELECT printf('%04d-%02d', k.m // 12, k.m % 12 + 1) AS month,
 FROM calendar k LEFT JOIN base b ON b.m = k.m
 ORDER BY month
 """
+
+PLAN_TIER_MIGRATION_SQL = """
+WITH paid AS (
+    SELECT DISTINCT * FROM subscriptions
+    WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL
+),
+ranked AS (
+    SELECT account_id, year(start_date) * 12 + month(start_date) - 1 AS m,
+           coalesce(plan_tier, 'unknown') AS tier,
+           row_number() OVER (PARTITION BY account_id, year(start_date) * 12 + month(start_date) - 1
+                              ORDER BY start_date DESC, subscription_id DESC) AS pos
+    FROM paid
+),
+monthly AS (SELECT account_id, m, tier FROM ranked WHERE pos = 1),
+moves AS (
+    SELECT m, lag(tier) OVER (PARTITION BY account_id ORDER BY m) AS from_tier, tier AS to_tier
+    FROM monthly
+)
+SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, from_tier, to_tier, count(*) AS accounts
+FROM moves
+WHERE from_tier IS NOT NULL AND from_tier <> to_tier
+GROUP BY m, from_tier, to_tier
+ORDER BY month, accounts DESC, from_tier, to_tier
+"""
