@@ -314,6 +314,10 @@ def feature_churn_lift(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def usage_decline_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return adoption.usage_decline_accounts(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
 def feature_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
     return similarity.feature_cooccurrence_pairs(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -289,6 +290,63 @@ def approx_heavy_features(usage: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def usage_decline_accounts(
+    usage: DataFrame,
+    subs: DataFrame,
+    recent_days: int = 28,
+    prior_days: int = 56,
+    max_ratio: float = 0.5,
+) -> DataFrame:
+    """Paying accounts whose paid usage rate dropped sharply at the end of the data.
+
+    The data ends at the latest ``usage_date`` in the log. Per non-NULL
+    account, over its paid usage (logs matched to ``is_trial = 0`` rows):
+    ``recent_usage`` is the sum of ``usage_count`` over the last
+    ``recent_days`` days and ``prior_usage`` over the ``prior_days`` days
+    before them. An account is listed when ``prior_usage > 0`` and its daily
+    rate fell below ``max_ratio`` times the earlier rate, compared exactly
+    (``recent / recent_days < max_ratio * prior / prior_days``).
+    ``rate_change_pct`` is the change of the daily rate in percent, rounded
+    half away from zero to 2 decimals. Ordered by that change, then account.
+
+    The date window is a filter on the log before the join, and the two sums
+    are one aggregation per account after it.
+    """
+    end = usage.agg(F.max("usage_date")).scalar()
+    recent_start = F.date_sub(end, recent_days - 1)
+    window_start = F.date_sub(end, recent_days + prior_days - 1)
+    paid = paid_subscriptions(subs).where(F.col("account_id").isNotNull())
+    totals = (
+        usage.where((F.col("usage_date") >= window_start) & (F.col("usage_date") <= end))
+        .select("subscription_id", "usage_date", "usage_count")
+        .join(paid, "subscription_id", "inner")
+        .groupBy("account_id")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("usage_date") >= recent_start, F.col("usage_count"))), F.lit(0)).alias(
+                "recent_usage"
+            ),
+            F.coalesce(F.sum(F.when(F.col("usage_date") < recent_start, F.col("usage_count"))), F.lit(0)).alias(
+                "prior_usage"
+            ),
+        )
+    )
+    recent_scaled = F.col("recent_usage").cast("decimal(38,0)") * F.lit(prior_days)
+    prior_scaled = F.col("prior_usage").cast("decimal(38,0)") * F.lit(recent_days)
+    return (
+        totals.where(
+            (F.col("prior_usage") > 0)
+            & (recent_scaled < F.lit(Decimal(str(max_ratio))) * prior_scaled)
+        )
+        .select(
+            "account_id",
+            "prior_usage",
+            "recent_usage",
+            ratio(recent_scaled - prior_scaled, prior_scaled, 2, scale=100).alias("rate_change_pct"),
+        )
+        .orderBy("rate_change_pct", "account_id")
+    )
+
+
 def feature_usage_anomalies(
     usage: DataFrame, history_days: int = 28, threshold: float = 3.0
 ) -> DataFrame:
@@ -444,3 +502,26 @@ SELECT feature_name, users, cu AS churned_users,
        {round_ratio_sql("cu * (n - users)", "users * (c - cu)", 3)} AS churn_lift
 FROM per, tot
 """
+
+USAGE_DECLINE_ACCOUNTS_SQL = f"""
+WITH bounds AS (SELECT max(usage_date) AS e FROM feature_usage),
+logs AS (
+    SELECT s.account_id, u.usage_date, u.usage_count
+    FROM feature_usage u
+    JOIN subscriptions s ON u.subscription_id = s.subscription_id, bounds b
+    WHERE s.is_trial = 0 AND s.account_id IS NOT NULL
+      AND u.usage_date BETWEEN b.e - INTERVAL 83 DAY AND b.e
+),
+totals AS (
+    SELECT l.account_id,
+           coalesce(sum(l.usage_count) FILTER (WHERE l.usage_date >= b.e - INTERVAL 27 DAY), 0) AS recent_usage,
+           coalesce(sum(l.usage_count) FILTER (WHERE l.usage_date < b.e - INTERVAL 27 DAY), 0) AS prior_usage
+    FROM logs l, bounds b
+    GROUP BY l.account_id
+)
+SELECT account_id, prior_usage, recent_usage,
+       {round_ratio_sql("recent_usage * 56 - prior_usage * 28", "prior_usage * 28", 2, scale=100)} AS rate_change_pct
+FROM totals
+WHERE prior_usage > 0 AND recent_usage * 56 * 2 < prior_usage * 28
+ORDER BY rate_change_pct, account_id
+"""
