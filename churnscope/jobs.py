@@ -268,6 +268,10 @@ def ticket_resolution_by_priority(spark: SparkSession, root: str) -> DataFrame:
     return support.ticket_resolution_by_priority(_t(spark, root, "support_tickets"))
 
 
+def ticket_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return support.ticket_sla_breaches(_t(spark, root, "support_tickets"))
+
+
 def ticket_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
     return support.ticket_backlog_by_month(_t(spark, root, "support_tickets"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_index, sort_small, utc_date
+from churnscope.functions.expressions import month_index, month_label, ratio, sort_small, utc_date
 
 from churnscope.operators.churn import churn_rate_by_segment
 from churnscope.operators.quantiles import nearest_rank
@@ -69,6 +69,61 @@ ORDER BY churn_rate_pct DESC, s.sat_bucket
 """
 
 
+# Service targets per priority (compared without case or surrounding blanks):
+# first response within this many minutes, resolution within this many hours.
+SLA_TARGETS = {
+    "urgent": (60, 24),
+    "high": (240, 48),
+    "medium": (480, 96),
+    "low": (1440, 168),
+}
+
+
+def ticket_sla_breaches(tickets: DataFrame, targets: dict[str, tuple[int, int]] = SLA_TARGETS) -> DataFrame:
+    """Tickets that missed their first-response or resolution target, per month and priority.
+
+    Month is the UTC month of ``submitted_at``; priority is compared without
+    case or surrounding blanks (NULL as ``unknown``). A ticket breaches its
+    response target when ``first_response_time_minutes`` exceeds the
+    priority's minutes, and its resolution target when
+    ``resolution_time_hours`` exceeds the priority's hours; a missing time or
+    a priority without targets is no breach. Columns ``month, priority,
+    tickets, response_breaches, resolution_breaches, breach_rate_pct`` (tickets
+    with either breach, percent of tickets, 2 decimals half away from zero).
+    Ordered by month, then priority.
+
+    The targets are a map literal in the plan, so the whole job is one
+    aggregation with partial sums before its shuffle.
+    """
+    priority = F.coalesce(F.lower(F.trim(F.col("priority"))), F.lit("unknown"))
+    response_target = F.create_map(*[x for name, (m, _) in targets.items() for x in (F.lit(name), F.lit(m))])
+    resolution_target = F.create_map(*[x for name, (_, h) in targets.items() for x in (F.lit(name), F.lit(h))])
+    rows = tickets.where(F.col("submitted_at").isNotNull()).select(
+        month_label(utc_date(F.col("submitted_at"))).alias("month"),
+        priority.alias("priority"),
+        F.coalesce(
+            F.col("first_response_time_minutes") > F.element_at(response_target, priority), F.lit(False)
+        ).alias("_late_response"),
+        F.coalesce(
+            F.col("resolution_time_hours") > F.element_at(resolution_target, priority), F.lit(False)
+        ).alias("_late_resolution"),
+    )
+    grouped = rows.groupBy("month", "priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if("_late_response").alias("response_breaches"),
+        F.count_if("_late_resolution").alias("resolution_breaches"),
+        F.count_if(F.col("_late_response") | F.col("_late_resolution")).alias("_either"),
+    )
+    return grouped.select(
+        "month",
+        "priority",
+        "tickets",
+        "response_breaches",
+        "resolution_breaches",
+        ratio(F.col("_either"), F.col("tickets"), 2, scale=100).alias("breach_rate_pct"),
+    ).transform(sort_small, "month", "priority")
+
+
 def ticket_resolution_by_priority(tickets: DataFrame) -> DataFrame:
     """Resolution speed, escalation and satisfaction per ``priority`` as stored.
 
@@ -195,3 +250,29 @@ SELECT strftime(m, '%Y-%m') AS month,
 FROM calendar
 ORDER BY month
 """
+
+TICKET_SLA_BREACHES_SQL = f"""
+WITH targets(priority, minutes, hours) AS (
+    VALUES ('urgent', 60, 24), ('high', 240, 48), ('medium', 480, 96), ('low', 1440, 168)
+),
+rows AS (
+    SELECT strftime(CAST(t.submitted_at AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS month,
+           coalesce(lower(trim(t.priority)), 'unknown') AS priority,
+           coalesce(t.first_response_time_minutes > g.minutes, false) AS late_response,
+           coalesce(t.resolution_time_hours > g.hours, false) AS late_resolution
+    FROM support_tickets t
+    LEFT JOIN targets g ON g.priority = coalesce(lower(trim(t.priority)), 'unknown')
+    WHERE t.submitted_at IS NOT NULL
+),
+grouped AS (
+    SELECT month, priority, count(*) AS tickets,
+           count(*) FILTER (WHERE late_response) AS response_breaches,
+           count(*) FILTER (WHERE late_resolution) AS resolution_breaches,
+           count(*) FILTER (WHERE late_response OR late_resolution) AS either
+    FROM rows GROUP BY 1, 2
+)
+SELECT month, priority, tickets, response_breaches, resolution_breaches,
+       {pct_sql("either", "tickets")} AS breach_rate_pct
+FROM grouped
+ORDER BY month, priority
+"""
