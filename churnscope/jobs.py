@@ -119,6 +119,10 @@ def churn_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     return retention.churn_survival_curve(_t(spark, root, "subscriptions"), _t(spark, root, "churn_events"))
 
 
+def cohort_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return retention.cohort_lifetime_value(_t(spark, root, "subscriptions"))
+
+
 def account_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return ops.account_cohorts(_t(spark, root, "subscriptions"))
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_index, month_label, ratio, sort_small
+from churnscope.functions.expressions import month_index, month_label, month_offset, ratio, sort_small
 from churnscope.operators.cohorts import COHORT_ACTIVITY_SQL, dated_paid_rows
-from churnscope.plans.sql_rounding import round_ratio_sql
+from churnscope.plans.revenue import distinct_paid_rows
+from churnscope.plans.sql_rounding import money_mean_sql, round_ratio_sql
 
 MILESTONES = (1, 3, 6, 12)
 
@@ -117,6 +118,50 @@ ORDER BY cohort_month
 """
 
 
+def cohort_lifetime_value(subs: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
+    """Paid MRR accumulated per account of each cohort by months after the cohort month.
+
+    Over distinct paid rows with an account and a start date (a missing
+    amount counts as 0), an account's cohort is the month of its first paid
+    start. For each milestone ``k``, ``ltv_month_k`` is the sum of the
+    cohort's amounts on rows starting at most ``k`` calendar months after
+    each account's first paid start, over the cohort's accounts, rounded half
+    away from zero to 2 decimals; NULL while ``cohort month + k`` lies after
+    the latest paid start month, since the milestone is not observable yet.
+    Columns ``cohort_month, accounts, ltv_month_<k>...``, ordered by cohort.
+
+    Each row is matched to its account's first start by a join on the
+    account, then summed per account and per cohort by two partial
+    aggregations; no window sorts an account's rows.
+    """
+    rows = distinct_paid_rows(subs).where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull())
+    firsts = rows.groupBy("account_id").agg(F.min("start_date").alias("_first"))
+    last_month = rows.agg(F.max(month_index(F.col("start_date")))).scalar()
+    offset = month_offset(F.col("start_date"), F.col("_first"))
+    amount = F.coalesce(F.col("mrr_amount"), F.lit(0).cast("decimal(18,2)"))
+    per_account = (
+        rows.select("account_id", "start_date", "mrr_amount")
+        .join(firsts, "account_id", "inner")
+        .groupBy("account_id", month_index(F.col("_first")).alias("_cohort"))
+        .agg(*[F.sum(F.when(offset <= k, amount)).alias(f"_upto_{k}") for k in milestones])
+    )
+    per_cohort = per_account.groupBy("_cohort").agg(
+        F.count(F.lit(1)).alias("accounts"), *[F.sum(f"_upto_{k}").alias(f"_sum_{k}") for k in milestones]
+    )
+    return per_cohort.select(
+        month_label(F.make_date((F.col("_cohort") / 12).cast("int"), (F.col("_cohort") % 12 + 1).cast("int"), F.lit(1))).alias(
+            "cohort_month"
+        ),
+        "accounts",
+        *[
+            F.when(F.col("_cohort") + k <= last_month, ratio(F.col(f"_sum_{k}"), F.col("accounts"), 2)).alias(
+                f"ltv_month_{k}"
+            )
+            for k in milestones
+        ],
+    ).transform(sort_small, "cohort_month")
+
+
 def churn_survival_curve(subs: DataFrame, churn: DataFrame) -> DataFrame:
     """Share of paying accounts not yet churned, by months since their first paid month.
 
@@ -222,3 +267,33 @@ SELECT CAST(t AS INTEGER) AS months_since_first_paid, at_risk, churned, censored
 FROM grid
 ORDER BY t
 """
+
+COHORT_LIFETIME_VALUE_SQL = f"""
+WITH paid AS (
+    SELECT DISTINCT * FROM subscriptions
+    WHERE is_trial = 0 AND account_id IS NOT NULL AND start_date IS NOT NULL
+),
+firsts AS (SELECT account_id, min(start_date) AS f FROM paid GROUP BY 1),
+rows AS (
+    SELECT p.account_id, year(f.f) * 12 + month(f.f) - 1 AS ci,
+           (year(p.start_date) - year(f.f)) * 12 + month(p.start_date) - month(f.f) AS off,
+           coalesce(p.mrr_amount, 0) AS amt
+    FROM paid p JOIN firsts f ON f.account_id = p.account_id
+),
+bounds AS (SELECT max(year(start_date) * 12 + month(start_date) - 1) AS lm FROM paid),
+per_cohort AS (
+    SELECT ci, count(DISTINCT account_id) AS n,
+           sum(amt) FILTER (WHERE off <= 1) AS s1,
+           sum(amt) FILTER (WHERE off <= 3) AS s3,
+           sum(amt) FILTER (WHERE off <= 6) AS s6,
+           sum(amt) FILTER (WHERE off <= 12) AS s12
+    FROM rows GROUP BY ci
+)
+SELECT printf('%04d-%02d', ci // 12, ci % 12 + 1) AS cohort_month, n AS accounts,
+       CASE WHEN ci + 1 <= lm THEN {money_mean_sql('s1', 'n', 2)} END AS ltv_month_1,
+       CASE WHEN ci + 3 <= lm THEN {money_mean_sql('s3', 'n', 2)} END AS ltv_month_3,
+       CASE WHEN ci + 6 <= lm THEN {money_mean_sql('s6', 'n', 2)} END AS ltv_month_6,
+       CASE WHEN ci + 12 <= lm THEN {money_mean_sql('s12', 'n', 2)} END AS ltv_month_12
+FROM per_cohort, bounds
+ORDER BY cohort_month
+"""
