@@ -6,9 +6,11 @@ and returns the operator's whole result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.llm import exact_dedup, line_dedup, sharding
+from churnscope.llm import exact_dedup, line_dedup, packing, sharding, simhash
 
 #: Bytes of text in one shard.
 SHARD_BYTES = 64 * 2**20
@@ -18,6 +20,12 @@ def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def _tokenizer_file(name: str) -> bytes:
+    """The content of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, with 64 MiB of text at most in each shard."""
     return sharding.assign_shards(_read(spark, tables_dir, "documents"), SHARD_BYTES)
@@ -32,3 +40,13 @@ def site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document, and which document of it stays."""
     return exact_dedup.exact_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2,048 tokens."""
+    return packing.pack_documents(_read(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
