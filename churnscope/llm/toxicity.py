@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from churnscope.llm.classifiers import id_fold, labelled_sample, text_scores, with_predictions
 
 #: Characters per n-gram, and the bits of its hash.
-SIZES = (4, 5)
+SIZES = (5, 7)
 HASH_BITS = 20
 
 #: n-grams are left out if fewer training texts have them, or if their log-count ratio is nearer to 0.
-MIN_TEXTS = 4
+MIN_TEXTS = 3
 MIN_RATIO = 1.0
 
 #: Labelled texts used for training at most.
