@@ -221,9 +221,14 @@ def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
         open_blocks = best.where("not done").select("block")
         if last or open_blocks.isEmpty():
             break
-        grown = grown.join(open_blocks, "block").select("block", "island", F.lit(0).alias("parent"), "item", "length", "bin")
-        migrated = grown.withColumns({"island": (F.col("island") + 1) % ISLANDS, "parent": F.lit(1)})
-        islands = grown.unionByName(migrated)
+        # Each island starts the next epoch from its own packing and from that of the island before it.
+        own = F.struct("island", F.lit(0).alias("parent"))
+        migrated = F.struct(((F.col("island") + 1) % ISLANDS).alias("island"), F.lit(1).alias("parent"))
+        islands = (
+            grown.join(open_blocks, "block")
+            .withColumn("start", F.explode(F.array(own, migrated)))
+            .select("block", "start.island", "start.parent", "item", "length", "bin")
+        )
     places = finished.select("item", (F.col("bin") * blocks + F.col("block")).alias("sequence_id"), "offset")
     return pieces.join(places, "item").drop("item")
 
