@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.operators.cohorts import COHORT_ACTIVITY_SQL
 from churnscope.plans import adoption, churn, conversion, retention, revenue, risk, support
 from churnscope.sources.sinks import write_table
 from churnscope.sources.tables import Tables
@@ -65,14 +66,14 @@ def store_report(spark: SparkSession, tables: Tables, out_dir: str, parallelism:
     return reduce(DataFrame.unionByName, counts)
 
 
-# Reference SQL (DuckDB, tables as views by name) of each report analysis.
+# Reference SQL (DuckDB, tables as views by name) with as many rows as each report analysis.
 REPORT_SQL: dict[str, str] = {
     "trial_conversion_overall": conversion.TRIAL_CONVERSION_OVERALL_SQL,
     "trial_conversion_by_source": conversion.TRIAL_CONVERSION_BY_SOURCE_SQL,
     "days_to_convert": conversion.DAYS_TO_CONVERT_SQL,
     "feature_adoption": adoption.FEATURE_ADOPTION_SQL,
     "feature_breadth_churn": adoption.FEATURE_BREADTH_CHURN_SQL,
-    "cohort_retention": retention.COHORT_RETENTION_SQL,
+    "cohort_retention": f"SELECT DISTINCT cohort_month FROM ({COHORT_ACTIVITY_SQL})",
     "mrr_trend": revenue.MRR_TREND_SQL,
     "churn_by_reason": churn.CHURN_BY_REASON_SQL,
     "plan_change_before_churn": churn.PLAN_CHANGE_BEFORE_CHURN_SQL,

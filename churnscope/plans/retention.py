@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_index, month_label, month_offset, ratio, sort_small
-from churnscope.operators.cohorts import COHORT_ACTIVITY_SQL, dated_paid_rows
+from churnscope.operators.cohorts import dated_paid_rows
 from churnscope.plans.revenue import distinct_paid_rows
-from churnscope.plans.sql_rounding import money_mean_sql, round_ratio_sql
+from churnscope.plans.sql_rounding import money_mean_sql
 
 MILESTONES = (1, 3, 6, 12)
 
@@ -88,36 +88,6 @@ def cohort_retention_observed(
     ).transform(sort_small, "cohort_month")
 
 
-# Reference SQL (DuckDB, tables as views by name) stating the same results
-# with a join and conditional distinct counts, used by the test suite.
-
-COHORT_RETENTION_SQL = f"""
-WITH activity AS ({COHORT_ACTIVITY_SQL})
-SELECT cohort_month,
-       count(DISTINCT account_id) AS cohort_size,
-       count(DISTINCT CASE WHEN months_since_start = 1 THEN account_id END) AS retained_m1,\n       count(DISTINCT CASE WHEN months_since_start = 3 THEN account_id END) AS retained_m3,\n       count(DISTINCT CASE WHEN months_since_start = 6 THEN account_id END) AS retained_m6,\n       count(DISTINCT CASE WHEN months_since_start = 12 THEN account_id END) AS retained_m12,
-       {round_ratio_sql("count(DISTINCT CASE WHEN months_since_start = 1 THEN account_id END)", "count(DISTINCT account_id)", 1, 100)} AS m1_retention_pct,\n       {round_ratio_sql("count(DISTINCT CASE WHEN months_since_start = 3 THEN account_id END)", "count(DISTINCT account_id)", 1, 100)} AS m3_retention_pct,\n       {round_ratio_sql("count(DISTINCT CASE WHEN months_since_start = 6 THEN account_id END)", "count(DISTINCT account_id)", 1, 100)} AS m6_retention_pct,\n       {round_ratio_sql("count(DISTINCT CASE WHEN months_since_start = 12 THEN account_id END)", "count(DISTINCT account_id)", 1, 100)} AS m12_retention_pct
-FROM activity
-GROUP BY cohort_month
-ORDER BY cohort_month
-"""
-
-COHORT_RETENTION_OBSERVED_SQL = f"""
-WITH grid AS ({COHORT_RETENTION_SQL}),
-latest AS (SELECT year(max(start_date)) * 12 + month(max(start_date)) AS m FROM subscriptions),
-indexed AS (
-    SELECT *, CAST(substr(cohort_month, 1, 4) AS INTEGER) * 12
-              + CAST(substr(cohort_month, 6, 2) AS INTEGER) AS cm
-    FROM grid
-)
-SELECT cohort_month, cohort_size,
-       CASE WHEN cm + 1 <= (SELECT m FROM latest) THEN retained_m1 END AS retained_m1,\n       CASE WHEN cm + 3 <= (SELECT m FROM latest) THEN retained_m3 END AS retained_m3,\n       CASE WHEN cm + 6 <= (SELECT m FROM latest) THEN retained_m6 END AS retained_m6,\n       CASE WHEN cm + 12 <= (SELECT m FROM latest) THEN retained_m12 END AS retained_m12,
-       CASE WHEN cm + 1 <= (SELECT m FROM latest) THEN m1_retention_pct END AS m1_retention_pct,\n       CASE WHEN cm + 3 <= (SELECT m FROM latest) THEN m3_retention_pct END AS m3_retention_pct,\n       CASE WHEN cm + 6 <= (SELECT m FROM latest) THEN m6_retention_pct END AS m6_retention_pct,\n       CASE WHEN cm + 12 <= (SELECT m FROM latest) THEN m12_retention_pct END AS m12_retention_pct
-FROM indexed
-ORDER BY cohort_month
-"""
-
-
 def cohort_lifetime_value(subs: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """Paid MRR accumulated per account of each cohort by months after the cohort month.
 

@@ -8,6 +8,7 @@ again leaves exactly one copy of every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -18,12 +19,17 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def output_root(spark: SparkSession) -> str:
     """Shared folder for stored results: ``spark.checkpoint.dir``, else the SQL warehouse.
 
-    Both are cluster-wide locations configured for the session, never a
-    machine-local temporary folder. The configured base folder is used (not
+    On a cluster one of the two must be configured, since Spark's default
+    warehouse lies on one machine; without either, this raises an error. The configured base folder is used (not
     the per-application subfolder Spark checkpoints into), so a later run
     finds what an earlier one stored.
     """
-    root = _configured_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = _configured_checkpoint_dir(spark)
+    if not root and not spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().get(
+        "spark.sql.warehouse.dir", None
+    ):
+        raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a folder that the whole cluster shares")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -62,21 +68,45 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+#: A merged table lies in two folders that are written in turn, so that one always holds a whole table.
+MERGE_FOLDERS = ("a", "b")
+MERGE_NUMBER = "_merge_number"
+
+
+def _whole_merges(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The merges stored under ``path`` that were written to the end, as (number, folder), oldest first."""
+    whole = []
+    for folder in MERGE_FOLDERS:
+        if table_exists(spark, f"{path}/{folder}"):
+            number = spark.read.parquet(f"{path}/{folder}").agg(F.max(MERGE_NUMBER)).first()[0]
+            whole.append((number or 0, folder))
+    return sorted(whole)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`merge_by_key` last stored whole at ``path``."""
+    merges = _whole_merges(spark, path)
+    if merges:
+        return spark.read.parquet(f"{path}/{merges[-1][1]}").drop(MERGE_NUMBER)
+    return spark.read.parquet(path)
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -> DataFrame:
     """Upsert ``updates`` into the table at ``path`` by ``key`` and return the stored table.
 
     Rows of ``updates`` replace stored rows with the same key and new keys are
     inserted; stored keys absent from ``updates`` stay. ``updates`` must hold
-    one row per key. The merged rows are checkpointed before the table is
-    replaced, so the write never reads the files it is replacing, and
-    running the merge again with the same updates leaves the same table.
+    one row per key. The merged table is written beside the stored one and
+    counts only once it is whole, so a merge that stops half-way loses
+    nothing, and running it again leaves the same table.
     """
-    if table_exists(spark, path):
-        ensure_checkpoint_dir(spark)
-        stored = spark.read.parquet(path)
+    merges = _whole_merges(spark, path)
+    merged = updates
+    if merges or table_exists(spark, path):
+        stored = read_merged(spark, path)
         kept = stored.join(updates.select(key), key, "left_anti")
-        merged = updates.unionByName(kept.select(*updates.columns)).checkpoint(eager=True)
-    else:
-        merged = updates
-    write_table(merged, path)
-    return spark.read.parquet(path)
+        merged = updates.unionByName(kept.select(*updates.columns))
+    number, last = merges[-1] if merges else (0, MERGE_FOLDERS[1])
+    target = next(folder for folder in MERGE_FOLDERS if folder != last)
+    write_table(merged.withColumn(MERGE_NUMBER, F.lit(number + 1)), f"{path}/{target}")
+    return read_merged(spark, path)

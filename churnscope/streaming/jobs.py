@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio, sort_small
-from churnscope.sources.sinks import merge_by_key
+from churnscope.sources.sinks import merge_by_key, read_merged
 from churnscope.streaming.rollup import checkpoint_path, read_partials, run_to_end, start_rollup
 
 HOUR = 3600
@@ -239,7 +239,7 @@ def maintain_ticket_status(ticket_stream: DataFrame, state_dir: str, available_n
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     run_to_end(writer.start())
-    return spark.read.parquet(table)
+    return read_merged(spark, table)
 
 
 def maintain_churn_by_reason(churn_stream: DataFrame, state_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that store their results: the report manifest, reruns and the risk merge."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from churnscope import jobs
@@ -50,6 +52,29 @@ def test_merge_updates_inserts_and_keeps(spark, scratch_dir):
     assert sinks.merge_by_key(spark, extra.select(*current.columns), path, "account_id").count() == 7
 
 
+def test_a_merge_that_stopped_while_writing_loses_no_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/labels"
+
+    def labels(ids, label):
+        return spark.createDataFrame([(i, label) for i in ids], "account_id long, label string")
+
+    for number in range(3):
+        sinks.merge_by_key(spark, labels(range(1, 7), f"merge {number}"), path, "account_id")
+        # Writing marks a table as whole last, so without the mark it is as a stop would leave it.
+        sinks.merge_by_key(spark, labels([6, 7], "stopped"), path, "account_id")
+        os.remove(f"{path}/{sinks._whole_merges(spark, path)[-1][1]}/_SUCCESS")
+        kept = sinks.read_merged(spark, path)
+        assert {row.account_id: row.label for row in kept.collect() if row.account_id < 7} == dict.fromkeys(
+            range(1, 7), f"merge {number}"
+        )
+        again = sinks.merge_by_key(spark, labels([6, 7], "run again"), path, "account_id")
+        assert {row.account_id: row.label for row in again.collect()} == {
+            **dict.fromkeys(range(1, 6), f"merge {number}"),
+            6: "run again",
+            7: "run again",
+        }
+
+
 def test_account_risk_snapshot_merge_matches_risk_segments(spark):
     root = data_dir("sf0.001")
     first = jobs.account_risk_snapshot_merge(spark, root).collect()
