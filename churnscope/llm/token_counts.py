@@ -30,6 +30,9 @@ LONGEST_WORD = 2**16
 
 _NO_END = object()
 
+#: Bits that hold any character's code point.
+CHAR_BITS = 21
+
 
 def zipf_scores(model: bytes) -> dict[str, float]:
     """Log probabilities for the tokens of a SentencePiece ``model``: a token's frequency falls with its rank.
@@ -49,15 +52,6 @@ def suffix_scores(scores: dict[str, float]) -> dict[str, float | None]:
     return ends | scores
 
 
-class _Node:
-    """A prefix: the score of its best split, the tokens of that split, and the prefixes one character longer."""
-
-    __slots__ = ("score", "tokens", "children")
-
-    def __init__(self, score: float, tokens: int):
-        self.score, self.tokens, self.children = score, tokens, {}
-
-
 def count_words(words: Iterable[str], ends: dict[str, float | None]) -> dict[str, int]:
     """The tokens in the best split of each of the distinct ``words``, by the :func:`suffix_scores` of a vocabulary.
 
@@ -66,27 +60,33 @@ def count_words(words: Iterable[str], ends: dict[str, float | None]) -> dict[str
     each of those scores worse than any token of the vocabulary.
     """
     unknown = min((score for score in ends.values() if score is not None), default=0.0) - 10
-    root = _Node(0.0, 0)
+    # Node 0 is the empty prefix; a child is found by its parent's number and its character.
+    children: dict[int, int] = {}
+    best_score, best_tokens = [0.0], [0]
     counts = {}
     for word in words:
-        path = [root]
+        node, path = 0, [0]
         for end, char in enumerate(word, 1):
-            node = path[-1].children.get(char)
-            if node is None:
+            key = node << CHAR_BITS | ord(char)
+            child = children.get(key)
+            if child is None:
                 n_bytes = len(char.encode())
-                best, tokens = path[-1].score + n_bytes * unknown, path[-1].tokens + n_bytes
+                best, tokens = best_score[node] + n_bytes * unknown, best_tokens[node] + n_bytes
                 for start in range(end - 1, -1, -1):
                     score = ends.get(word[start:end], _NO_END)
                     if score is _NO_END:
                         break
                     if score is not None:
                         before = path[start]
-                        score += before.score
-                        if score > best or (score == best and before.tokens + 1 < tokens):
-                            best, tokens = score, before.tokens + 1
-                node = path[-1].children[char] = _Node(best, tokens)
+                        score += best_score[before]
+                        if score > best or (score == best and best_tokens[before] + 1 < tokens):
+                            best, tokens = score, best_tokens[before] + 1
+                child = children[key] = len(best_score)
+                best_score.append(best)
+                best_tokens.append(tokens)
+            node = child
             path.append(node)
-        counts[word] = path[-1].tokens
+        counts[word] = best_tokens[node]
     return counts
 
 
