@@ -378,10 +378,13 @@ def dedupe_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Store clean and quarantined usage logs separately; return the stored quarantine."""
-    usage, subs = _t(spark, root, "feature_usage"), _t(spark, root, "subscriptions")
+    # Both tables are written from one stored copy of the checked logs.
+    checked = sinks.checkpointed(
+        quality.checked_usage(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+    )
     base = stored_results_dir(spark, root)
-    sinks.write_table(quality.clean_usage(usage, subs), f"{base}/feature_usage_clean")
-    sinks.write_table(quality.usage_quarantine(usage, subs), f"{base}/feature_usage_quarantine")
+    sinks.write_table(quality.clean_usage(checked), f"{base}/feature_usage_clean")
+    sinks.write_table(quality.quarantined_usage(checked), f"{base}/feature_usage_quarantine")
     return spark.read.parquet(f"{base}/feature_usage_quarantine")
 
 
@@ -391,7 +394,7 @@ def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # Bumped whenever the stored partial layout of a streaming job changes, so a
 # new layout starts from fresh state instead of reading partials it cannot merge.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_state(spark: SparkSession, root: str, name: str) -> str:

@@ -13,7 +13,7 @@ RETAINED = "Retained"
 
 
 def account_engagement(
-    accounts: DataFrame, subs: DataFrame, usage: DataFrame, churn: DataFrame
+    accounts: DataFrame, subs: DataFrame, usage: DataFrame, churn: DataFrame, summary: DataFrame | None = None
 ) -> DataFrame:
     """One row per ``accounts`` row with its churn segment and paid usage.
 
@@ -21,10 +21,12 @@ def account_engagement(
     total_usage_events, avg_duration_mins``. An account without paid usage has
     0 features but NULL events and duration. Both joins are keyed by account,
     and the usage summary is already partitioned by account from its own
-    aggregation, so only ``accounts`` is shuffled for them.
+    aggregation, so only ``accounts`` is shuffled for them. ``summary`` is the
+    stored result of :func:`account_usage_summary`, if there is one.
     """
+    summary = account_usage_summary(usage, subs) if summary is None else summary
     base = with_churned_flag(accounts.select("account_id"), churn)
-    return base.join(account_usage_summary(usage, subs), "account_id", "left").select(
+    return base.join(summary, "account_id", "left").select(
         "account_id",
         F.when(F.col("is_churned"), CHURNED).otherwise(RETAINED).alias("churn_segment"),
         F.coalesce(F.col("distinct_features"), F.lit(0)).cast("long").alias("distinct_features"),

@@ -104,16 +104,20 @@ def account_usage_summary(usage: DataFrame, subs: DataFrame) -> DataFrame:
 
 
 def account_feature_breadth(
-    usage: DataFrame, subs: DataFrame, edges: Sequence[int] = BREADTH_EDGES
+    usage: DataFrame, subs: DataFrame, edges: Sequence[int] = BREADTH_EDGES, summary: DataFrame | None = None
 ) -> DataFrame:
     """Distinct paid features per account and its breadth bucket.
 
     Columns ``account_id, feature_count, feature_breadth_bucket``. With the
     default edges the buckets are ``1-3 features`` (0 included), ``4-7``,
     ``8-12`` and ``13+``; each edge is the inclusive top of its bucket.
+
+    ``summary`` is the stored result of :func:`account_usage_summary`, if
+    there is one; the logs are then not read again.
     """
     labels = range_labels(edges, "features")
-    return account_usage_summary(usage, subs).select(
+    summary = account_usage_summary(usage, subs) if summary is None else summary
+    return summary.select(
         "account_id",
         F.col("distinct_features").alias("feature_count"),
         bucket(F.col("distinct_features"), edges, labels).alias("feature_breadth_bucket"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio, sort_small
@@ -65,15 +65,17 @@ def feature_breadth_churn(
     subs: DataFrame,
     churn: DataFrame,
     edges: Sequence[int] = BREADTH_EDGES,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Churn rate per feature-breadth bucket, buckets in ascending order.
 
     Columns ``feature_breadth_bucket, total_accounts, churned_accounts,
-    churn_rate_pct``. Only accounts with paid usage appear.
+    churn_rate_pct``. Only accounts with paid usage appear. ``summary`` is the
+    stored result of :func:`account_usage_summary`, if there is one.
     """
     return (
         churn_rate_by_segment(
-            account_feature_breadth(usage, subs, edges),
+            account_feature_breadth(usage, subs, edges, summary),
             churn,
             "feature_breadth_bucket",
             order_by="feature_count",
@@ -116,6 +118,17 @@ ORDER BY min(b.feature_count)
 """
 
 
+def _count_products_ratio(numerators: tuple[Column, Column], denominators: tuple[Column, Column]) -> Column:
+    """The ratio of two products of counts, rounded half up to 3 decimals; NULL if the divisor is 0.
+
+    The products stay whole numbers up to 10^34, so counts of up to 10^17 cannot
+    overflow, and the rounding is done by whole division, so it is exact.
+    """
+    top, bottom = (a.cast("decimal(17,0)") * b.cast("decimal(17,0)") for a, b in (numerators, denominators))
+    thousandths = F.call_function("div", top * 2000 + bottom, F.nullif(bottom * 2, F.lit(0)))
+    return thousandths / F.lit(1000.0)
+
+
 def feature_churn_lift(
     usage: DataFrame, subs: DataFrame, accounts: DataFrame, churn: DataFrame
 ) -> DataFrame:
@@ -159,7 +172,7 @@ def feature_churn_lift(
         ratio(churned, users, 2, scale=100).alias("users_churn_rate_pct"),
         non_users.alias("non_users"),
         ratio(churned_non, non_users, 2, scale=100).alias("non_users_churn_rate_pct"),
-        ratio(churned * non_users, users * churned_non, 3).alias("churn_lift"),
+        _count_products_ratio((churned, non_users), (users, churned_non)).alias("churn_lift"),
     ).transform(sort_small, F.col("churn_lift").desc_nulls_last(), "feature_name")
 
 
@@ -276,16 +289,16 @@ def approx_heavy_features(usage: DataFrame, share: float = 0.01) -> DataFrame:
     """Features holding at least ``share`` of all distinct usage logs, with their log counts.
 
     Counting per feature is one partial aggregation over a key set as small as
-    the feature catalog, so the counts are exact; the total is a scalar
-    subquery over the same distinct logs.
+    the feature catalog, so the counts are exact. The total, logs without a
+    feature name included, is the sum of those few counts.
     """
-    logs = distinct_usage(usage).select("feature_name")
-    total = logs.agg(F.count(F.lit(1))).scalar()
     return (
-        logs.where(F.col("feature_name").isNotNull())
+        distinct_usage(usage)
         .groupBy("feature_name")
         .agg(F.count(F.lit(1)).alias("log_rows_approx"))
-        .where(F.col("log_rows_approx") >= F.lit(share) * total)
+        .withColumn("_total", F.sum("log_rows_approx").over(Window.partitionBy()))
+        .where(F.col("feature_name").isNotNull() & (F.col("log_rows_approx") >= F.lit(share) * F.col("_total")))
+        .drop("_total")
         .transform(sort_small, F.col("log_rows_approx").desc(), "feature_name")
     )
 
@@ -360,20 +373,27 @@ def feature_usage_anomalies(
     ``feature_name, usage_date, daily_usage, baseline_mean, zscore``.
 
     Each feature's window holds one row per calendar day, so it is bounded by
-    the calendar, not by the logs.
+    the calendar, not by the logs. Days without logs follow from the feature's
+    next day with logs, so the daily sums are read once.
     """
     daily = (
         distinct_usage(usage)
-        .where(F.col("feature_name").isNotNull())
+        .where(F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull())
         .groupBy("feature_name", "usage_date")
         .agg(F.sum("usage_count").alias("_usage"))
     )
-    spans = daily.groupBy("feature_name").agg(F.min("usage_date").alias("_lo"), F.max("usage_date").alias("_hi"))
-    days = spans.select("feature_name", F.explode(F.sequence("_lo", "_hi")).alias("usage_date"))
-    dense = days.join(daily, ["feature_name", "usage_date"], "left").withColumn(
-        "daily_usage", F.coalesce(F.col("_usage"), F.lit(0)).cast("long")
+    by_day = Window.partitionBy("feature_name").orderBy("usage_date")
+    last_quiet_day = F.coalesce(F.date_sub(F.lead("usage_date").over(by_day), 1), F.col("usage_date"))
+    dense = (
+        daily.withColumn("_until", last_quiet_day)
+        .select(
+            "feature_name",
+            "_usage",
+            F.posexplode(F.sequence("usage_date", "_until")).alias("_quiet_days", "usage_date"),
+        )
+        .withColumn("daily_usage", F.when(F.col("_quiet_days") == 0, F.coalesce("_usage", F.lit(0))).otherwise(0).cast("long"))
     )
-    before = Window.partitionBy("feature_name").orderBy("usage_date").rowsBetween(-history_days, -1)
+    before = by_day.rowsBetween(-history_days, -1)
     x = F.col("daily_usage").cast("double")
     stats = dense.select(
         "feature_name",

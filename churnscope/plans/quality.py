@@ -18,26 +18,15 @@ INCONSISTENT_COUNTS = "negative_or_inconsistent_counts"
 
 def _table_check(name: str, df: DataFrame) -> DataFrame:
     key = SCHEMAS[name].fieldNames()[0]
-    counts = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(key).isNull()).alias("null_key_rows"),
-    )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    repeated_keys = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .agg(F.count(F.lit(1)))
-        .scalar()
-    )
-    return counts.select(
-        F.lit(name).alias("table_name"),
-        "row_count",
-        "null_key_rows",
-        (F.col("row_count") - distinct_rows).alias("repeated_rows"),
-        repeated_keys.alias("repeated_keys"),
-    )
+    # Copies of a row are counted first, then the rows of a key, so the table is read once.
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.sum(F.col("_copies") - 1).alias("_repeated"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.coalesce(F.sum("_repeated"), F.lit(0)).alias("repeated_rows"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("repeated_keys"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def table_load_check(tables: Tables) -> DataFrame:
@@ -60,7 +49,12 @@ def dedupe_subscriptions(subs: DataFrame) -> DataFrame:
     return subs.dropDuplicates(["subscription_id"])
 
 
-def _usage_with_reason(usage: DataFrame, subs: DataFrame) -> DataFrame:
+def checked_usage(usage: DataFrame, subs: DataFrame) -> DataFrame:
+    """Distinct usage logs with the ``reason`` of the first check that each fails, NULL if it passes all.
+
+    Reasons, in order: NULL subscription, unknown subscription, NULL feature,
+    more errors than uses.
+    """
     known = subs.where(F.col("subscription_id").isNotNull()).select("subscription_id").distinct()
     flagged = (
         usage.dropDuplicates(["usage_id"])
@@ -75,27 +69,16 @@ def _usage_with_reason(usage: DataFrame, subs: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_known")
 
 
-def usage_quarantine(usage: DataFrame, subs: DataFrame) -> DataFrame:
-    """Distinct usage logs that fail a check, with the first failing reason.
-
-    Columns ``usage_id, subscription_id, feature_name, usage_date, reason``.
-    Reasons, in order: NULL subscription, unknown subscription, NULL feature,
-    more errors than uses.
-    """
-    return (
-        _usage_with_reason(usage, subs)
-        .where(F.col("reason").isNotNull())
-        .select("usage_id", "subscription_id", "feature_name", "usage_date", "reason")
+def quarantined_usage(checked: DataFrame) -> DataFrame:
+    """The :func:`checked_usage` logs that fail a check: ``usage_id, subscription_id, feature_name, usage_date, reason``."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        "usage_id", "subscription_id", "feature_name", "usage_date", "reason"
     )
 
 
-def clean_usage(usage: DataFrame, subs: DataFrame) -> DataFrame:
-    """Distinct usage logs that pass every check, with the usage table's columns."""
-    return (
-        _usage_with_reason(usage, subs)
-        .where(F.col("reason").isNull())
-        .select(*SCHEMAS["feature_usage"].fieldNames())
-    )
+def clean_usage(checked: DataFrame) -> DataFrame:
+    """The :func:`checked_usage` logs that pass every check, with the usage table's columns."""
+    return checked.where(F.col("reason").isNull()).select(*SCHEMAS["feature_usage"].fieldNames())
 
 
 TABLE_LOAD_CHECK_SQL = " UNION ALL ".join(

@@ -10,37 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.cohorts import COHORT_ACTIVITY_SQL
+from churnscope.operators.usage import account_usage_summary
 from churnscope.plans import adoption, churn, conversion, retention, revenue, risk, support
-from churnscope.sources.sinks import write_table
+from churnscope.sources.sinks import checkpointed, write_table
 from churnscope.sources.tables import Tables
 
-# The thirteen analyses of the report, in report order.
-REPORT: dict[str, Callable[[Tables], DataFrame]] = {
-    "trial_conversion_overall": lambda t: conversion.trial_conversion_overall(t.subscriptions),
-    "trial_conversion_by_source": lambda t: conversion.trial_conversion_by_source(t.accounts, t.subscriptions),
-    "days_to_convert": lambda t: conversion.days_to_convert(t.subscriptions),
-    "feature_adoption": lambda t: adoption.feature_adoption(t.feature_usage, t.subscriptions),
-    "feature_breadth_churn": lambda t: adoption.feature_breadth_churn(
-        t.feature_usage, t.subscriptions, t.churn_events
+# The thirteen analyses of the report, in report order. Each takes the tables
+# and the paid usage summary of the accounts, which three of them read.
+REPORT: dict[str, Callable[[Tables, DataFrame], DataFrame]] = {
+    "trial_conversion_overall": lambda t, summary: conversion.trial_conversion_overall(t.subscriptions),
+    "trial_conversion_by_source": lambda t, summary: conversion.trial_conversion_by_source(t.accounts, t.subscriptions),
+    "days_to_convert": lambda t, summary: conversion.days_to_convert(t.subscriptions),
+    "feature_adoption": lambda t, summary: adoption.feature_adoption(t.feature_usage, t.subscriptions),
+    "feature_breadth_churn": lambda t, summary: adoption.feature_breadth_churn(
+        t.feature_usage, t.subscriptions, t.churn_events, summary=summary
     ),
-    "cohort_retention": lambda t: retention.cohort_retention(t.subscriptions),
-    "mrr_trend": lambda t: revenue.mrr_trend(t.subscriptions),
-    "churn_by_reason": lambda t: churn.churn_by_reason(t.churn_events),
-    "plan_change_before_churn": lambda t: churn.plan_change_before_churn(t.churn_events),
-    "engagement_by_churn": lambda t: churn.engagement_by_churn(
-        t.accounts, t.subscriptions, t.feature_usage, t.churn_events
+    "cohort_retention": lambda t, summary: retention.cohort_retention(t.subscriptions),
+    "mrr_trend": lambda t, summary: revenue.mrr_trend(t.subscriptions),
+    "churn_by_reason": lambda t, summary: churn.churn_by_reason(t.churn_events),
+    "plan_change_before_churn": lambda t, summary: churn.plan_change_before_churn(t.churn_events),
+    "engagement_by_churn": lambda t, summary: churn.engagement_by_churn(
+        t.accounts, t.subscriptions, t.feature_usage, t.churn_events, summary
     ),
-    "ticket_volume_churn": lambda t: support.ticket_volume_churn(t.support_tickets, t.churn_events),
-    "satisfaction_churn": lambda t: support.satisfaction_churn(t.support_tickets, t.churn_events),
-    "account_risk_segments": lambda t: risk.account_risk_segments(
-        t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events
+    "ticket_volume_churn": lambda t, summary: support.ticket_volume_churn(t.support_tickets, t.churn_events),
+    "satisfaction_churn": lambda t, summary: support.satisfaction_churn(t.support_tickets, t.churn_events),
+    "account_risk_segments": lambda t, summary: risk.account_risk_segments(
+        t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events, summary=summary
     ),
 }
 
 
 def run_report(tables: Tables) -> dict[str, DataFrame]:
-    """Every analysis of the report as a lazy DataFrame, by name."""
-    return {name: build(tables) for name, build in REPORT.items()}
+    """Every analysis of the report as a lazy DataFrame, by name.
+
+    The paid usage of every account is summed and stored first, so the usage
+    log is joined to the subscriptions once, not once for each analysis.
+    """
+    summary = checkpointed(account_usage_summary(tables.feature_usage, tables.subscriptions))
+    return {name: build(tables, summary) for name, build in REPORT.items()}
 
 
 def store_report(spark: SparkSession, tables: Tables, out_dir: str, parallelism: int = 4) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.expressions import month_index, month_label, month_offset, ratio, sort_small
+from churnscope.functions.expressions import month_index, month_label, ratio, sort_small
 from churnscope.operators.cohorts import dated_paid_rows
 from churnscope.plans.revenue import distinct_paid_rows
 from churnscope.plans.sql_rounding import money_mean_sql
@@ -65,15 +66,22 @@ def cohort_retention(subs: DataFrame, milestones: Sequence[int] = MILESTONES) ->
 
 
 def cohort_retention_observed(
-    subs: DataFrame, milestones: Sequence[int] = MILESTONES
+    subs: DataFrame, milestones: Sequence[int] = MILESTONES, as_of: date | None = None
 ) -> DataFrame:
     """:func:`cohort_retention` with milestones not yet observable shown as NULL.
 
     The as-of month is that of the latest start date of any subscription row;
     a milestone K whose month (cohort month + K) is after it gets NULL count
     and rate instead of 0. The as-of month is a scalar subquery, computed once.
+
+    With ``as_of`` the grid is the one of that date's month: rows that start
+    in a later month are left out, and so are their cohorts.
     """
-    asof = subs.agg(month_index(F.max("start_date"))).scalar()
+    if as_of is None:
+        asof = subs.agg(month_index(F.max("start_date"))).scalar()
+    else:
+        asof = month_index(F.lit(as_of))
+        subs = subs.where(month_index(F.col("start_date")) <= asof)
     grid = cohort_retention(subs, milestones)
     cohort_index = month_index(F.to_date(F.col("cohort_month"), "yyyy-MM"))
 
@@ -100,20 +108,21 @@ def cohort_lifetime_value(subs: DataFrame, milestones: Sequence[int] = MILESTONE
     the latest paid start month, since the milestone is not observable yet.
     Columns ``cohort_month, accounts, ltv_month_<k>...``, ordered by cohort.
 
-    Each row is matched to its account's first start by a join on the
-    account, then summed per account and per cohort by two partial
-    aggregations; no window sorts an account's rows.
+    Rows are summed per account and month first, which combines map-side. So
+    what is then gathered per account, to find its first month, is at most one
+    row for each calendar month, however many rows the account has.
     """
     rows = distinct_paid_rows(subs).where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull())
-    firsts = rows.groupBy("account_id").agg(F.min("start_date").alias("_first"))
-    last_month = rows.agg(F.max(month_index(F.col("start_date")))).scalar()
-    offset = month_offset(F.col("start_date"), F.col("_first"))
+    last_month = dated_paid_rows(subs).agg(F.max(month_index(F.col("start_date")))).scalar()
     amount = F.coalesce(F.col("mrr_amount"), F.lit(0).cast("decimal(18,2)"))
+    monthly = rows.groupBy("account_id", month_index(F.col("start_date")).alias("_month")).agg(
+        F.sum(amount).alias("_amount")
+    )
+    offset = F.col("_month") - F.col("_cohort")
     per_account = (
-        rows.select("account_id", "start_date", "mrr_amount")
-        .join(firsts, "account_id", "inner")
-        .groupBy("account_id", month_index(F.col("_first")).alias("_cohort"))
-        .agg(*[F.sum(F.when(offset <= k, amount)).alias(f"_upto_{k}") for k in milestones])
+        monthly.withColumn("_cohort", F.min("_month").over(Window.partitionBy("account_id")))
+        .groupBy("account_id", "_cohort")
+        .agg(*[F.sum(F.when(offset <= k, F.col("_amount"))).alias(f"_upto_{k}") for k in milestones])
     )
     per_cohort = per_account.groupBy("_cohort").agg(
         F.count(F.lit(1)).alias("accounts"), *[F.sum(f"_upto_{k}").alias(f"_sum_{k}") for k in milestones]

@@ -43,6 +43,7 @@ def account_risk_profile(
     high_tickets: int = 5,
     medium_tickets: int = 3,
     low_features: int = 3,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Health profile and risk label for every ``accounts`` row, unordered.
 
@@ -56,11 +57,11 @@ def account_risk_profile(
 
     The support and usage summaries are aggregated per account before they
     meet ``accounts``; all three joins are keyed by account, so the
-    aggregates arrive already partitioned for them.
+    aggregates arrive already partitioned for them. ``summary`` is the stored
+    result of :func:`account_usage_summary`, if there is one.
     """
-    usage_summary = account_usage_summary(usage, subs).select(
-        "account_id", "distinct_features", "total_usage_events"
-    )
+    summary = account_usage_summary(usage, subs) if summary is None else summary
+    usage_summary = summary.select("account_id", "distinct_features", "total_usage_events")
     profile = (
         with_churned_flag(accounts.select("account_id", "account_name", "industry", "plan_tier"), churn)
         .join(account_support_summary(tickets), "account_id", "left")
@@ -98,6 +99,7 @@ def account_risk_segments(
     high_tickets: int = 5,
     medium_tickets: int = 3,
     low_features: int = 3,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`account_risk_profile`, ordered by label, tickets descending, then account.
 
@@ -105,7 +107,7 @@ def account_risk_segments(
     shuffle), not a single-task one.
     """
     return account_risk_profile(
-        accounts, subs, usage, tickets, churn, high_tickets, medium_tickets, low_features
+        accounts, subs, usage, tickets, churn, high_tickets, medium_tickets, low_features, summary
     ).orderBy("risk_segment", F.col("ticket_count").desc(), "account_id")
 
 

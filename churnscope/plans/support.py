@@ -14,6 +14,8 @@ from churnscope.operators.quantiles import nearest_rank
 from churnscope.operators.support import (
     ACCOUNT_SATISFACTION_SQL,
     ACCOUNT_TICKET_VOLUME_SQL,
+    SATISFACTION_EDGES,
+    SATISFACTION_LABELS,
     TICKET_EDGES,
     account_satisfaction,
     account_ticket_volume,
@@ -38,10 +40,18 @@ def ticket_volume_churn(
     )
 
 
-def satisfaction_churn(tickets: DataFrame, churn: DataFrame) -> DataFrame:
-    """Churn rate per satisfaction bucket, ordered by rate descending, then bucket."""
-    return churn_rate_by_segment(account_satisfaction(tickets), churn, "sat_bucket").transform(sort_small, 
-        F.col("churn_rate_pct").desc(), F.col("sat_bucket").asc()
+def satisfaction_churn(
+    tickets: DataFrame,
+    churn: DataFrame,
+    edges: Sequence[float] = SATISFACTION_EDGES,
+    labels: Sequence[str] = SATISFACTION_LABELS,
+) -> DataFrame:
+    """Churn rate per satisfaction bucket, ordered by rate descending, then bucket.
+
+    ``edges`` and ``labels`` set the buckets as in :func:`account_satisfaction`.
+    """
+    return churn_rate_by_segment(account_satisfaction(tickets, edges, labels), churn, "sat_bucket").transform(
+        sort_small, F.col("churn_rate_pct").desc(), F.col("sat_bucket").asc()
     )
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.expressions import month_label, ratio, sort_small
-from churnscope.sources.sinks import merge_by_key, read_merged
-from churnscope.streaming.rollup import checkpoint_path, read_partials, run_to_end, start_rollup
+from churnscope.streaming.rollup import checkpoint_path, read_partials, run_to_end, start_rollup, state_on_disk
 
 HOUR = 3600
 DAY = 86400
@@ -42,7 +41,9 @@ def store_distinct_usage(usage_stream: DataFrame, out_dir: str, available_now: b
         .outputMode("append")
     )
     query = query.trigger(availableNow=True) if available_now else query
-    run_to_end(query.start())
+    with state_on_disk(spark):
+        started = query.start()
+    run_to_end(started)
     return spark.read.parquet(table)
 
 
@@ -209,38 +210,36 @@ def maintain_subscription_usage_totals(usage_stream: DataFrame, state_dir: str)
     )
 
 
-def maintain_ticket_status(ticket_stream: DataFrame, state_dir: str, available_now: bool = True) -> DataFrame:
+def maintain_ticket_status(ticket_stream: DataFrame, state_dir: str) -> DataFrame:
     """Per-account ticket counts, open tickets, escalations and latest submission.
 
-    A streaming aggregation keeps one state row per account; each batch's
-    changed accounts are merged by ``account_id`` into the stored table at
-    ``<state>/tickets``, so a replayed batch rewrites the same values.
+    Each batch stores the figures of the accounts it touches, and nothing of
+    the others is written again.
     """
-    spark = ticket_stream.sparkSession
-    table = f"{state_dir.rstrip('/')}/tickets"
-    status = (
-        ticket_stream.where(F.col("account_id").isNotNull())
+    run_to_end(
+        start_rollup(
+            ticket_stream.where(F.col("account_id").isNotNull()),
+            ["account_id"],
+            [
+                F.count(F.lit(1)).alias("tickets"),
+                F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
+                F.count_if(F.col("escalation_flag") == 1).alias("escalations"),
+                F.max("submitted_at").alias("last_submitted_at"),
+            ],
+            state_dir,
+        )
+    )
+    return (
+        read_partials(ticket_stream.sparkSession, state_dir)
         .groupBy("account_id")
         .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
-            F.count_if(F.col("escalation_flag") == 1).alias("escalations"),
-            F.max("submitted_at").alias("last_submitted_at"),
+            F.sum("tickets").alias("tickets"),
+            F.sum("open_tickets").alias("open_tickets"),
+            F.sum("escalations").alias("escalations"),
+            F.max("last_submitted_at").alias("last_submitted_at"),
         )
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, table, "account_id")
-
-    writer = (
-        status.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_path(state_dir))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    run_to_end(writer.start())
-    return read_merged(spark, table)
-
 
 def maintain_churn_by_reason(churn_stream: DataFrame, state_dir: str) -> DataFrame:
     """Churn-by-reason figures over every churn event seen so far.

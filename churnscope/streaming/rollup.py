@@ -10,7 +10,8 @@ partial rows, never raw input.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,27 @@ from pyspark.sql.streaming import StreamingQuery
 from churnscope.sources.sinks import table_exists
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, unless the session names another store.
+
+    De-duplication remembers every key ever seen. Spark's default store holds
+    all of them in executor memory; RocksDB holds them on disk.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def partials_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/partials"
 
@@ -58,13 +80,17 @@ def start_rollup(
             seed.write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if sides:
+            batch.persist()  # read once for each output
         batch.groupBy(*grain).agg(*partials).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         for name, build in sides.items():
             build(batch).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{name}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = source.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path(state_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_partials(spark: SparkSession, state_dir: str, name: str = "partials") -> DataFrame:

@@ -30,3 +30,6 @@ def test_only_the_exact_milestone_months_count(spark):
         first,
         ("2024-01", 1, 1, None, None, None, 100.0, None, None, None),
     ]
+    # As it was in June 2023: no later cohort, and no later milestone.
+    past = cohort_retention_observed(subs, as_of=dt.date(2023, 6, 30))
+    assert [tuple(row) for row in past.collect()] == [("2023-01", 2, 1, 1, None, None, 50.0, 50.0, None, None)]

@@ -17,8 +17,8 @@ def test_report_manifest_counts_each_stored_result(spark, scratch_dir):
     tables = fixture_tables(spark)
     manifest = {r.analysis: r.result_rows for r in report.store_report(spark, tables, scratch_dir).collect()}
     assert list(manifest) == list(report.REPORT)
-    for name, build in report.REPORT.items():
-        assert manifest[name] == build(tables).count(), name
+    for name, result in report.run_report(tables).items():
+        assert manifest[name] == result.count(), name
 
 
 def test_report_rerun_replaces_results(spark, scratch_dir):
@@ -34,7 +34,7 @@ def test_full_report_on_a_data_set(spark):
     rows = jobs.full_report(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 13
     tables = load_tables(spark, data_dir("sf0.001"))
-    expected = {name: build(tables).count() for name, build in report.REPORT.items()}
+    expected = {name: result.count() for name, result in report.run_report(tables).items()}
     assert {r.analysis: r.result_rows for r in rows} == expected
 
 
@@ -87,6 +87,7 @@ def test_account_risk_snapshot_merge_matches_risk_segments(spark):
 def test_clean_and_quarantined_usage_partition_the_distinct_logs(spark):
     root = data_dir("odd")
     t = load_tables(spark, root)
-    clean = quality.clean_usage(t.feature_usage, t.subscriptions).count()
-    held = quality.usage_quarantine(t.feature_usage, t.subscriptions).count()
+    checked = quality.checked_usage(t.feature_usage, t.subscriptions)
+    clean = quality.clean_usage(checked).count()
+    held = quality.quarantined_usage(checked).count()
     assert clean + held == t.feature_usage.select("usage_id").distinct().count()

@@ -9,6 +9,7 @@ import pytest
 
 from churnscope import jobs
 from churnscope.plans import adoption, churn, revenue
+from churnscope.sources.tables import SchemaMismatch
 from churnscope.streaming import jobs as streaming
 from churnscope.streaming.sources import table_stream
 from tests.compare import assert_same_rows, duckdb_over
@@ -39,20 +40,20 @@ def test_final_result_matches_reference_sql(spark, name):
     assert_same_rows(job(spark, root).collect(), expected)
 
 
-def _arrival_files(src: str, folder: str, parts: int = 6) -> list[str]:
-    """Write ``src`` as files in ingestion order; re-deliveries go into a later file.
+def _arrival_files(src: str, folder: str, order: str = "ingested_at", repeat: bool = True, parts: int = 6) -> list[str]:
+    """Write ``src`` as files in the order of a column; re-deliveries go into a later file.
 
     Made-up arrival pattern for the test: the table is cut into ``parts`` slices
-    by ``ingested_at``, and a copy of every tenth row is delivered again with
-    the slice after its own.
+    and, with ``repeat``, a copy of every tenth row is delivered again with the
+    slice after its own.
     """
-    table = pq.read_table(src).sort_by("ingested_at")
+    table = pq.read_table(src).sort_by(order)
     n = table.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
     paths = []
     for i in range(parts):
         piece = table.slice(bounds[i], bounds[i + 1] - bounds[i])
-        if i > 0:
+        if i > 0 and repeat:
             previous = table.slice(bounds[i - 1], bounds[i] - bounds[i - 1])
             piece = pa.concat_tables([piece, previous.take(np.arange(0, previous.num_rows, 10))])
         path = os.path.join(folder, f"part-{i:03d}.parquet")
@@ -62,6 +63,86 @@ def _arrival_files(src: str, folder: str, parts: int = 6) -> list[str]:
     return paths
 
 
+# Per streaming job: its table, the column that its rows arrive by, whether it drops re-deliveries, and its result.
+BATCHED = {
+    "usage_dedup": ("feature_usage", "ingested_at", True, streaming.store_distinct_usage, streaming.USAGE_DEDUP_SQL),
+    "usage_daily": (
+        "feature_usage",
+        "ingested_at",
+        True,
+        streaming.maintain_feature_usage_daily,
+        adoption.FEATURE_USAGE_DAILY_SQL,
+    ),
+    "usage_daily_cutoff": (
+        "feature_usage",
+        "ingested_at",
+        True,
+        streaming.maintain_usage_daily_cutoff,
+        streaming.USAGE_DAILY_CUTOFF_SQL,
+    ),
+    "arrival_delay": (
+        "feature_usage",
+        "ingested_at",
+        True,
+        streaming.maintain_arrival_delay,
+        streaming.ARRIVAL_DELAY_SQL,
+    ),
+    "subscription_usage": (
+        "feature_usage",
+        "ingested_at",
+        True,
+        streaming.maintain_subscription_usage_totals,
+        streaming.SUBSCRIPTION_USAGE_TOTALS_SQL,
+    ),
+    "ticket_status": (
+        "support_tickets",
+        "submitted_at",
+        False,
+        streaming.maintain_ticket_status,
+        streaming.TICKET_STATUS_SQL,
+    ),
+    "churn_by_reason": ("churn_events", "churn_date", True, streaming.maintain_churn_by_reason, churn.CHURN_BY_REASON_SQL),
+    "mrr_trend": ("subscriptions", "start_date", False, streaming.maintain_mrr_trend, revenue.MRR_TREND_SQL),
+}
+
+
+@pytest.mark.parametrize("name", BATCHED)
+def test_result_over_several_batches_and_a_restart(spark, scratch_dir, name):
+    table, order, repeat, maintain, sql = BATCHED[name]
+    arriving, landing = os.path.join(scratch_dir, "arriving"), os.path.join(scratch_dir, "landing")
+    os.makedirs(arriving)
+    os.makedirs(landing)
+    files = _arrival_files(os.path.join(data_dir("odd"), f"{table}.parquet"), arriving, order, repeat, parts=4)
+    for arrived in (files[:3], files[3:], []):
+        for path in arrived:
+            os.rename(path, os.path.join(landing, os.path.basename(path)))
+        result = maintain(table_stream(spark, landing, table, 1), os.path.join(scratch_dir, "state"))
+    assert_same_rows(result.collect(), duckdb_over(data_dir("odd")).execute(sql).fetchall())
+    if name == "usage_daily_cutoff":
+        late = """
+            SELECT usage_date, feature_name, count(*) FROM (SELECT DISTINCT * FROM feature_usage)
+            WHERE epoch(ingested_at) >= epoch(usage_date) + 8 * 86400 GROUP BY ALL
+        """
+        expected = duckdb_over(data_dir("odd")).execute(late).fetchall()
+        dropped = streaming.dropped_late_usage(spark, os.path.join(scratch_dir, "state"))
+        assert expected
+        assert_same_rows(dropped.collect(), expected)
+
+
+def test_a_stream_of_files_with_other_columns_is_refused(spark, scratch_dir):
+    source = pq.read_table(os.path.join(data_dir("odd"), "support_tickets.parquet"))
+    pq.write_table(source.drop_columns(["closed_at"]), os.path.join(scratch_dir, "part-0.parquet"))
+    with pytest.raises(SchemaMismatch, match="support_tickets.*closed_at"):
+        table_stream(spark, scratch_dir, "support_tickets")
+
+
+def test_a_stream_may_start_before_any_file_arrives(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    stream = table_stream(spark, landing, "support_tickets")
+    assert streaming.maintain_ticket_status(stream, os.path.join(scratch_dir, "state")).collect() == []
+
+
 def test_multi_batch_stream_with_redeliveries_and_restart(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
@@ -85,15 +166,3 @@ def test_multi_batch_stream_with_redeliveries_and_restart(spark, scratch_dir):
 
     again = streaming.maintain_feature_usage_daily(table_stream(spark, landing, "feature_usage", 1), state)
     assert_same_rows(again.collect(), expected.collect())
-
-
-def test_usage_dedup_across_batches(spark, scratch_dir):
-    landing = os.path.join(scratch_dir, "landing")
-    os.makedirs(landing)
-    _arrival_files(os.path.join(data_dir("odd"), "feature_usage.parquet"), landing)
-    out = os.path.join(scratch_dir, "usage")
-    stored = streaming.store_distinct_usage(table_stream(spark, landing, "feature_usage", 1), out)
-    expected = duckdb_over(data_dir("odd")).execute("SELECT DISTINCT * FROM feature_usage").fetchall()
-    assert_same_rows(stored.collect(), expected)
-    stored = streaming.store_distinct_usage(table_stream(spark, landing, "feature_usage", 1), out)
-    assert stored.count() == len(expected)
