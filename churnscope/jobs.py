@@ -18,6 +18,8 @@ from churnscope.plans import (
     adoption,
     churn,
     conversion,
+    expansion,
+    history,
     models,
     profile,
     quality,
@@ -388,6 +390,48 @@ def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/feature_usage_quarantine")
 
 
+def clean_tables_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean, linked versions of the five tables and the rows set aside; return the counts."""
+    return quality.store_clean_tables(load_tables(spark, root), f"{stored_results_dir(spark, root)}/tables")
+
+
+def risk_label_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Store every account's risk label at each past month end; return how many of each churned soon after."""
+    t = load_tables(spark, root)
+    labels = risk.risk_labels_by_month(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events)
+    path = f"{stored_results_dir(spark, root)}/risk_labels_by_month"
+    sinks.write_table(labels, path)
+    return risk.risk_label_backtest(spark.read.parquet(path))
+
+
+# History, growth and win-back
+
+
+def month_end_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return history.month_end_scorecard(_t(spark, root, "subscriptions"), _t(spark, root, "churn_events"))
+
+
+def onboarding_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return history.onboarding_by_cohort(
+        _t(spark, root, "subscriptions"), _t(spark, root, "feature_usage"), _t(spark, root, "support_tickets")
+    )
+
+
+def feature_adoption_before_expansion(spark: SparkSession, root: str) -> DataFrame:
+    return expansion.feature_adoption_before_expansion(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+
+
+def seat_utilization(spark: SparkSession, root: str) -> DataFrame:
+    users = spark.read.parquet(_table_path(root, "usage_users"))
+    return expansion.seat_utilization(_t(spark, root, "subscriptions"), _t(spark, root, "feature_usage"), users)
+
+
+def winback_targets(spark: SparkSession, root: str) -> DataFrame:
+    return expansion.winback_targets(
+        _t(spark, root, "churn_events"), _t(spark, root, "subscriptions"), _t(spark, root, "accounts")
+    )
+
+
 # Streaming jobs: each reads its table as a stream and keeps its state under
 # the stored-results folder of the data set, so calling it again resumes.
 
@@ -488,6 +532,13 @@ def satisfaction_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def churn_reason_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The likely reason of every churn event; the hold-out accuracy is logged beside that of the most common reason."""
+    reasons, accuracy, baseline = models.churn_reasons(load_tables(spark, root))
+    log.info("churn reasons: hold-out accuracy %s, most common reason %s", accuracy, baseline)
+    return reasons
+
+
 def account_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.account_usage_clusters(load_tables(spark, root))
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.sinks import checkpointed, write_table
 from churnscope.sources.tables import SCHEMAS, Tables
 
 # Reasons a usage log is quarantined, checked in this order.
@@ -81,6 +82,83 @@ def clean_usage(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*SCHEMAS["feature_usage"].fieldNames())
 
 
+#: Columns whose clean values are in lower case without surrounding white space.
+LABEL_COLUMNS = ("industry", "referral_source", "plan_tier", "feature_name", "priority", "reason_code")
+WHITE_SPACE = " \t\n\r"
+
+#: Tables in the order in which they are cleaned: the column that repeated copies share, and the table and column that rows link to.
+CLEANING: dict[str, tuple[str | None, tuple[str, str] | None]] = {
+    "accounts": (None, None),
+    "subscriptions": ("subscription_id", ("accounts", "account_id")),
+    "feature_usage": ("usage_id", ("subscriptions", "subscription_id")),
+    "support_tickets": (None, ("accounts", "account_id")),
+    "churn_events": (None, ("accounts", "account_id")),
+}
+
+
+def store_clean_tables(tables: Tables, out_dir: str) -> DataFrame:
+    """Store a clean and a quarantined version of every table, and return their row counts.
+
+    Copies of a subscription or usage log are dropped. Rows whose account (for
+    usage logs: whose clean subscription) is missing or unknown go to
+    ``<out_dir>/quarantine/<table>`` as they are, all others to
+    ``<out_dir>/clean/<table>`` with their labels in one spelling. A rerun
+    replaces both.
+
+    Returns ``table_name, raw_rows, repeated_rows, quarantined_rows,
+    clean_rows``, counted from what is stored.
+    """
+    spark = tables.accounts.sparkSession
+    counts = []
+    for name, (copies_share, link) in CLEANING.items():
+        raw = tables.as_dict()[name]
+        rows = raw.dropDuplicates([copies_share]) if copies_share else raw
+        linked = F.lit(True)
+        if link:
+            parent, key = link
+            known = spark.read.parquet(f"{out_dir}/clean/{parent}").select(key).distinct().withColumn("_known", F.lit(True))
+            rows = checkpointed(rows.join(known, key, "left"))
+            linked = F.col("_known").isNotNull()
+        labels = {c: F.lower(F.btrim(c, F.lit(WHITE_SPACE))) for c in LABEL_COLUMNS if c in raw.columns}
+        write_table(rows.where(linked).select(*raw.columns).withColumns(labels), f"{out_dir}/clean/{name}")
+        write_table(rows.where(~linked).select(*raw.columns), f"{out_dir}/quarantine/{name}")
+        clean, held = (
+            spark.read.parquet(f"{out_dir}/{part}/{name}").agg(F.count(F.lit(1))).scalar() for part in ("clean", "quarantine")
+        )
+        total = F.col("raw_rows")
+        counts.append(
+            raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
+                F.lit(name).alias("table_name"),
+                "raw_rows",
+                (total - held - clean).alias("repeated_rows"),
+                held.alias("quarantined_rows"),
+                clean.alias("clean_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
+
+
+CLEAN_TABLES_SQL = """
+WITH subs AS (SELECT DISTINCT * FROM subscriptions),
+logs AS (SELECT DISTINCT * FROM feature_usage),
+linked_subs AS (SELECT subscription_id FROM subs WHERE account_id IN (SELECT account_id FROM accounts)),
+counts AS (
+    SELECT 'accounts' AS table_name, count(*) AS raw_rows, count(*) AS kept, count(*) AS clean_rows FROM accounts
+    UNION ALL
+    SELECT 'subscriptions', (SELECT count(*) FROM subscriptions), count(*), (SELECT count(*) FROM linked_subs) FROM subs
+    UNION ALL
+    SELECT 'feature_usage', (SELECT count(*) FROM feature_usage), count(*),
+           count(*) FILTER (WHERE subscription_id IN (SELECT subscription_id FROM linked_subs)) FROM logs
+    UNION ALL
+    SELECT 'support_tickets', count(*), count(*), count(*) FILTER (WHERE account_id IN (SELECT account_id FROM accounts))
+    FROM support_tickets
+    UNION ALL
+    SELECT 'churn_events', count(*), count(*), count(*) FILTER (WHERE account_id IN (SELECT account_id FROM accounts))
+    FROM churn_events
+)
+SELECT table_name, raw_rows, raw_rows - kept AS repeated_rows, kept - clean_rows AS quarantined_rows, clean_rows FROM counts
+"""
+
 TABLE_LOAD_CHECK_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name, count(*) AS row_count,

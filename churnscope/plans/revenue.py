@@ -147,12 +147,12 @@ def mrr_by_industry_month(subs: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(span: DataFrame) -> DataFrame:
+def calendar_months(span: DataFrame) -> DataFrame:
     """One row per month index from ``_lo`` to ``_hi`` of the one-row ``span``."""
     return span.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_m"))
 
 
-def _label_of_index(index: Column) -> Column:
+def label_of_index(index: Column) -> Column:
     return F.format_string("%04d-%02d", (index / 12).cast("int"), (index % 12 + 1).cast("int"))
 
 
@@ -182,10 +182,10 @@ def active_mrr_by_month(subs: DataFrame) -> DataFrame:
     )
     span = covered.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
     return (
-        _calendar(span)
+        calendar_months(span)
         .join(monthly, "_m", "left")
         .select(
-            _label_of_index(F.col("_m")).alias("month"),
+            label_of_index(F.col("_m")).alias("month"),
             F.coalesce(F.col("active_accounts"), F.lit(0)).cast("long").alias("active_accounts"),
             F.coalesce(F.col("_mrr").cast("double"), F.lit(0.0)).alias("active_mrr"),
         )
@@ -242,10 +242,10 @@ def mrr_movement(subs: DataFrame) -> DataFrame:
     )
     amounts = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "reactivated_mrr"]
     return (
-        _calendar(span)
+        calendar_months(span)
         .join(moves, "_m", "left")
         .select(
-            _label_of_index(F.col("_m")).alias("month"),
+            label_of_index(F.col("_m")).alias("month"),
             *[F.coalesce(F.col(a).cast("double"), F.lit(0.0)).alias(a) for a in amounts],
         )
         .transform(sort_small, "month")
@@ -302,10 +302,10 @@ def net_revenue_retention(subs: DataFrame) -> DataFrame:
     )
     start_mrr = F.coalesce(F.col("_start"), zero)
     return (
-        _calendar(span)
+        calendar_months(span)
         .join(base, "_m", "left")
         .select(
-            _label_of_index(F.col("_m")).alias("month"),
+            label_of_index(F.col("_m")).alias("month"),
             start_mrr.cast("double").alias("starting_mrr"),
             F.coalesce(F.col("_retained"), zero).cast("double").alias("retained_mrr"),
             F.coalesce(F.col("_net"), zero).cast("double").alias("net_mrr"),
@@ -346,7 +346,7 @@ def plan_tier_migration(subs: DataFrame) -> DataFrame:
     return (
         moves.groupBy("_m", "from_tier", "to_tier")
         .agg(F.count(F.lit(1)).alias("accounts"))
-        .select(_label_of_index(F.col("_m")).alias("month"), "from_tier", "to_tier", "accounts")
+        .select(label_of_index(F.col("_m")).alias("month"), "from_tier", "to_tier", "accounts")
         .transform(sort_small, "month", F.col("accounts").desc(), "from_tier", "to_tier")
     )
 

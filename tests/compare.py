@@ -12,10 +12,10 @@ from churnscope.sources.tables import TABLE_NAMES
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the five tables under ``root`` as views."""
+    """A DuckDB connection with the tables under ``root`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "usage_users"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
