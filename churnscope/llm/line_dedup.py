@@ -2,7 +2,8 @@
 
 A menu or a licence line is common on its own site and rare elsewhere, so a
 line is judged by the pages of the site that contain it, divided by all pages
-of the site.
+of the site. Copies of a page count as one page: however often a page is stored,
+its own lines are not boilerplate.
 """
 
 from __future__ import annotations
@@ -20,8 +21,15 @@ MIN_PAGES = 5
 
 def _page_lines(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
     """Each page's lines, once per page, without white space at their ends; blank lines are left out."""
-    lines = F.array_distinct(F.transform(F.split(text_column, "\n"), _trimmed))
-    return docs.select(F.col(host_column).alias("host"), F.explode(lines).alias("line")).where("line != ''")
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), _trimmed))
+    return _pages(docs, host_column, text_column).select("host", "page", F.explode(lines).alias("line")).where("line != ''")
+
+
+def _pages(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
+    """``host``, ``text`` and ``page`` of every row; the copies of a page have the same ``page``."""
+    return docs.select(
+        F.col(host_column).alias("host"), F.xxhash64(text_column).alias("page"), F.col(text_column).alias("text")
+    )
 
 
 def _trimmed(line):
@@ -39,10 +47,11 @@ def boilerplate_lines(
 
     Lines are first counted by a 64-bit hash, which keeps the shuffle small;
     the few hashes that reach the ratio are then counted again by the line
-    itself. Pages without a host form one site. Pages without text count
-    among the pages of their site.
+    itself. Pages without a host form one site. Copies of a page count once,
+    and so do all pages without text of a site.
     """
-    host_pages = docs.groupBy(F.col(host_column).alias("site")).agg(F.count("*").alias("host_pages"))
+    pages = _pages(docs, host_column, text_column)
+    host_pages = pages.groupBy(F.col("host").alias("site")).agg(F.count_distinct("page").alias("host_pages"))
     host_pages = stored(host_pages, "line-site-pages")
     lines = _page_lines(docs, host_column, text_column).withColumn("line_hash", F.xxhash64("line"))
 
@@ -50,10 +59,11 @@ def boilerplate_lines(
         enough = (F.col("pages") > ratio * F.col("host_pages")) & (F.col("pages") >= min_pages)
         return counts.join(host_pages, F.col("host").eqNullSafe(F.col("site"))).where(enough).drop("site")
 
-    likely = frequent(lines.groupBy("host", "line_hash").agg(F.count("*").alias("pages")))
+    likely = frequent(lines.groupBy("host", "line_hash").agg(F.count_distinct("page").alias("pages")))
     likely = stored(likely.select(F.col("host").alias("site"), F.col("line_hash").alias("likely_hash")), "line-hashes")
     same_line = F.col("host").eqNullSafe(F.col("site")) & (F.col("line_hash") == F.col("likely_hash"))
-    counted = lines.join(likely, same_line, "left_semi").groupBy("host", "line").agg(F.count("*").alias("pages"))
+    counted = lines.join(likely, same_line, "left_semi").groupBy("host", "line")
+    counted = counted.agg(F.count_distinct("page").alias("pages"))
     return frequent(counted).withColumn("ratio", F.col("pages") / F.col("host_pages"))
 
 
@@ -69,7 +79,7 @@ def without_boilerplate(
 
     ``dropped_column`` names a column to add with the number of lines dropped
     from the page. A page that has no other lines keeps an empty text; a NULL
-    text stays NULL. Repeated rows count as pages of their own.
+    text stays NULL. Repeated rows all lose the same lines.
 
     A site has few boilerplate lines (at most its mean lines per page divided
     by the ratio), so they are joined to its pages as one array.

@@ -86,3 +86,10 @@ def test_lines_are_judged_by_their_own_site(spark):
     texts = {(row.source, row.doc_id): (row.text, row.dropped) for row in cleaned}
     assert texts["site-a", 4] == ("story 4\n", 3)
     assert texts["site-b", 0] == ("menu\nother", 0)
+
+
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    """A story stored fifty times keeps its lines; a menu on ten different pages goes."""
+    pages = ["menu\na story\nits end"] * 50 + [f"menu\nstory {i}" for i in range(9)]
+    found = line_dedup.boilerplate_lines(documents(spark, pages), ratio=0.2, min_pages=2).collect()
+    assert [(row.line, row.pages, row.host_pages) for row in found] == [("menu", 10, 10)]
