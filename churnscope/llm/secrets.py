@@ -50,15 +50,18 @@ def candidates(docs: DataFrame, kept: dict[str, Column], text_column: str = "tex
     found = rows.select(*kept, "words", F.explode(long_words).alias("found"))
     at = F.col("found.i")
     neighbours = F.array(*(F.get("words", at + offset) for offset in (-2, -1, 1)))
-    return found.select(
+    found = found.select(
         *kept,
         at.alias("word_index"),
         F.col("found.word").alias("word"),
-        F.regexp_extract("found.word", VALUE, 0).alias("value"),
         F.transform(F.array_compact(neighbours), lambda word: F.lower(F.regexp_replace(word, r"[^\w=:]", ""))).alias(
             "neighbours"
         ),
-    ).where(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    )
+    values = F.regexp_extract_all("word", F.lit(VALUE), 0)
+    return found.select(*found.columns, F.explode(values).alias("value")).where(
+        F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    )
 
 
 def _measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -99,7 +102,8 @@ class SecretScanner:
         Returns one row per candidate: ``doc_id``, ``word_index`` (from 0),
         ``n_chars``, ``value_sha256`` (so that results can be stored and
         compared without the secret), ``score`` (0 to 1) and ``is_secret``
-        (0.5 or more). NULL and empty texts have no candidates; repeated rows
+        (0.5 or more). A word can hold several candidates, as JSON without
+        blanks does. NULL and empty texts have no candidates; repeated rows
         and repeated values are reported each. Other columns are ignored.
         """
         found = _measured(candidates(docs, {"doc_id": F.col(id_column)}, text_column), self.dictionary)

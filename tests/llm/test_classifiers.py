@@ -86,3 +86,12 @@ def test_scanner_tells_keys_from_look_alikes(spark):
     found = {row.doc_id: row.is_secret for row in secrets.train(train).scan(docs).collect()}
     assert len(found) == 100
     assert sum(found[i] == bool(label) for i, (_, label) in enumerate(test)) >= 97
+
+
+def test_every_value_of_a_word_is_a_candidate(spark):
+    """The keys are made up for the test."""
+    keys = ["abcdefgh12345678", "ijklmnop87654321"]
+    text = f'see {{"path":"only-letters-in-this-one","a":"{keys[0]}","b":"{keys[1]}"}} there'
+    docs = spark.createDataFrame([(text,)], "text string")
+    found = secrets.candidates(docs, {}).select("word_index", "value", "neighbours").collect()
+    assert [(row.word_index, row.value, row.neighbours) for row in found] == [(1, key, ["see", "there"]) for key in keys]
