@@ -156,6 +156,30 @@ def label_of_index(index: Column) -> Column:
     return F.format_string("%04d-%02d", (index / 12).cast("int"), (index % 12 + 1).cast("int"))
 
 
+def _covered_months() -> tuple[Column, Column]:
+    """The first and last month that a subscription row covers, as ``_start`` and ``_end``."""
+    start = month_index(F.col("start_date"))
+    end = F.when(F.col("end_date") >= F.col("start_date"), month_index(F.col("end_date"))).otherwise(start)
+    return start.alias("_start"), end.alias("_end")
+
+
+def _change(month: Column, **amounts: Column) -> Column:
+    return F.struct(month.alias("_m"), *(amount.alias(name) for name, amount in amounts.items()))
+
+
+def _running_totals(changes: DataFrame, amounts: list[str]) -> DataFrame:
+    """Running totals of monthly ``changes``: a row for each month from the first change to the one before the last.
+
+    The window without partitions sees one row per month.
+    """
+    in_order = Window.orderBy("_m")
+    monthly = changes.groupBy("_m").agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    totals = monthly.select(
+        "_m", F.lead("_m").over(in_order).alias("_next"), *(F.sum(amount).over(in_order).alias(amount) for amount in amounts)
+    )
+    return totals.select(F.explode(F.sequence(F.col("_m"), F.col("_next") - 1)).alias("_m"), *amounts)
+
+
 def active_mrr_by_month(subs: DataFrame) -> DataFrame:
     """MRR in force per month, each paid period counted in every month it covers.
 
@@ -165,29 +189,34 @@ def active_mrr_by_month(subs: DataFrame) -> DataFrame:
     start to the latest covered month, empty months included with 0.
     Columns ``month, active_accounts, active_mrr``.
 
-    Each row is expanded to the months it covers, so the work grows with rows
-    times their length in months; the calendar itself is one row per month.
+    A row adds its amount in its start month and takes it back after its last
+    one, and the months are running totals of these changes. A row therefore
+    costs the same however long it lasts. An account is added only for months
+    that its earlier rows do not cover yet.
     """
     rows = distinct_paid_rows(subs).where(
         F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
     )
-    start = month_index(F.col("start_date"))
-    end = F.when(F.col("end_date") >= F.col("start_date"), month_index(F.col("end_date"))).otherwise(start)
-    covered = rows.select(
-        "account_id", "mrr_amount", F.explode(F.sequence(start, end)).alias("_m")
-    )
-    monthly = covered.groupBy("_m").agg(
-        F.count_distinct("account_id").alias("active_accounts"),
-        F.sum("mrr_amount").alias("_mrr"),
+    periods = rows.groupBy("account_id", *_covered_months()).agg(F.sum("mrr_amount").alias("_amount"))
+    earlier = Window.partitionBy("account_id").orderBy("_start", "_end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("_end").over(earlier), F.col("_start") - 1)
+    added = (F.col("account_id").isNotNull() & (F.col("_end") > F.col("_covered"))).cast("long")
+    none = F.lit(0).cast("decimal(28,2)")
+    changes = periods.withColumn("_covered", covered).select(
+        F.inline(
+            F.array(
+                _change(F.col("_start"), active_accounts=F.lit(0).cast("long"), active_mrr=F.col("_amount")),
+                _change(F.greatest("_start", F.col("_covered") + 1), active_accounts=added, active_mrr=none),
+                _change(F.col("_end") + 1, active_accounts=-added, active_mrr=-F.col("_amount")),
+            )
+        )
     )
-    span = covered.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
     return (
-        calendar_months(span)
-        .join(monthly, "_m", "left")
+        _running_totals(changes, ["active_accounts", "active_mrr"])
         .select(
             label_of_index(F.col("_m")).alias("month"),
-            F.coalesce(F.col("active_accounts"), F.lit(0)).cast("long").alias("active_accounts"),
-            F.coalesce(F.col("_mrr").cast("double"), F.lit(0.0)).alias("active_mrr"),
+            "active_accounts",
+            F.col("active_mrr").cast("double").alias("active_mrr"),
         )
         .transform(sort_small, "month")
     )
@@ -267,48 +296,58 @@ def net_revenue_retention(subs: DataFrame) -> DataFrame:
     rounded half away from zero to 2 decimals, NULL when the base is empty.
     One row per month up to the last covered month.
 
-    Like :func:`mrr_movement`, each (account, month) amount is sent to its
-    own month as ``current`` and to the next as ``previous``, so the
-    month-over-month comparison is one aggregation, not a self join.
+    An account's MRR is kept as its changes only. In the month of a change it
+    is compared with the amount before; in the months until the next change
+    it counts as fully retained. The months are running totals of these
+    parts, so a row costs the same however long it lasts.
     """
     rows = distinct_paid_rows(subs).where(
         F.col("account_id").isNotNull() & F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
     )
-    start = month_index(F.col("start_date"))
-    end = F.when(F.col("end_date") >= F.col("start_date"), month_index(F.col("end_date"))).otherwise(start)
-    in_force = (
-        rows.select("account_id", "mrr_amount", F.explode(F.sequence(start, end)).alias("_m"))
+    starts_and_ends = F.array(
+        _change(F.col("_start"), _amount=F.col("mrr_amount")), _change(F.col("_end") + 1, _amount=-F.col("mrr_amount"))
+    )
+    steps = (
+        rows.select("account_id", "mrr_amount", *_covered_months())
+        .select("account_id", F.inline(starts_and_ends))
         .groupBy("account_id", "_m")
-        .agg(F.sum("mrr_amount").alias("_amount"))
+        .agg(F.sum("_amount").alias("_step"))
     )
-    span = in_force.agg((F.min("_m") + 1).alias("_lo"), F.max("_m").alias("_hi"))
-    zero = F.lit(0).cast("decimal(28,2)")
-    shifted = in_force.select("account_id", "_m", F.col("_amount").alias("_cur"), zero.alias("_prev")).unionByName(
-        in_force.where(F.col("_amount") > 0).select(
-            "account_id", (F.col("_m") + 1).alias("_m"), zero.alias("_cur"), F.col("_amount").alias("_prev")
-        )
+    of_account = Window.partitionBy("account_id").orderBy("_m")
+    levels = steps.select(
+        "_m",
+        F.lead("_m").over(of_account).alias("_next"),
+        F.sum("_step").over(of_account).alias("_cur"),
+        (F.sum("_step").over(of_account) - F.col("_step")).alias("_prev"),
     )
     cur, prev = F.col("_cur"), F.col("_prev")
-    base = (
-        shifted.groupBy("account_id", "_m")
-        .agg(F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev"))
-        .where(prev > 0)
-        .groupBy("_m")
-        .agg(
-            F.sum(prev).alias("_start"),
-            F.sum(F.least(cur, prev)).alias("_retained"),
-            F.sum(cur).alias("_net"),
+    zero = F.lit(0).cast("decimal(38,2)")
+    compared = {
+        "_start": F.when(prev > 0, prev).otherwise(zero),
+        "_retained": F.when(prev > 0, F.least(cur, prev)).otherwise(zero),
+        "_net": F.when(prev > 0, cur).otherwise(zero),
+    }
+    steady = F.greatest(cur, zero)
+    changes = levels.select(
+        F.inline(
+            F.array(
+                _change(F.col("_m"), **compared),
+                _change(F.col("_m") + 1, **{name: steady - amount for name, amount in compared.items()}),
+                _change(F.coalesce("_next", F.col("_m") + 1), **{name: -steady for name in compared}),
+            )
         )
     )
-    start_mrr = F.coalesce(F.col("_start"), zero)
+    span = Window.partitionBy()
+    # The first month has none before it; the last change falls two months after the last covered month.
     return (
-        calendar_months(span)
-        .join(base, "_m", "left")
+        _running_totals(changes, list(compared))
+        .withColumns({"_first": F.min("_m").over(span), "_after": F.max("_m").over(span)})
+        .where((F.col("_m") > F.col("_first")) & (F.col("_m") < F.col("_after")))
         .select(
             label_of_index(F.col("_m")).alias("month"),
-            start_mrr.cast("double").alias("starting_mrr"),
-            F.coalesce(F.col("_retained"), zero).cast("double").alias("retained_mrr"),
-            F.coalesce(F.col("_net"), zero).cast("double").alias("net_mrr"),
+            F.col("_start").cast("double").alias("starting_mrr"),
+            F.col("_retained").cast("double").alias("retained_mrr"),
+            F.col("_net").cast("double").alias("net_mrr"),
             ratio(F.col("_retained"), F.col("_start"), 2, scale=100).alias("gross_retention_pct"),
             ratio(F.col("_net"), F.col("_start"), 2, scale=100).alias("net_retention_pct"),
         )
