@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from churnscope.llm.classifiers import id_fold, labelled_sample, text_scores, with_predictions
 
 #: Characters per n-gram, and the bits of its hash.
-SIZES = (5, 7)
+SIZES = (4, 6)
 HASH_BITS = 20
 
-#: n-grams are left out if fewer training texts have them, or if their log-count ratio is nearer to 0.
-MIN_TEXTS = 3
-MIN_RATIO = 1.0
+#: n-grams are left out if their log-count ratio is nearer to 0 than so many of its standard errors, so may be chance.
+MIN_ERRORS = 3.0
 
 #: Labelled texts used for training at most.
 TRAINING_ROWS = 8_000
@@ -79,7 +78,7 @@ def fit(texts: list[str], labels: list[int]) -> Model:
         counts[label, _present(text)] += 1
     smoothed = (counts + 1) / (np.bincount(np.array(labels, dtype=int), minlength=2)[:, None] + 2)
     ratio = np.log(smoothed[1] / smoothed[0])
-    ratio[(counts.sum(axis=0) < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
+    ratio[np.abs(ratio) < MIN_ERRORS * np.sqrt((1 / (counts + 1)).sum(axis=0))] = 0
     bias = float(np.log(share / (1 - share)))
     if y.min(initial=1) == y.max(initial=0) or not ratio.any():
         return Model(np.zeros(2**HASH_BITS, dtype=np.float32), bias)
