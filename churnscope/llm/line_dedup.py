@@ -2,8 +2,8 @@
 
 A menu or a licence line is common on its own site and rare elsewhere, so a
 line is judged by the pages of the site that contain it, divided by all pages
-of the site. Copies of a page count as one page: however often a page is stored,
-its own lines are not boilerplate.
+of the site. Copies and near copies of a page count as one page: however often a
+page is stored, with a word or a date changed, its own lines are not boilerplate.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm import simhash
 from churnscope.llm.frames import stored, unused_name
 
 #: A line is boilerplate if more than this share of its site's pages contain it ...
@@ -32,6 +33,19 @@ def _pages(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
     )
 
 
+def _near_copies(pages: DataFrame) -> DataFrame:
+    """``copy`` and ``original`` for every page that is a near copy of another: the page that stands for its group."""
+    groups = simhash.near_duplicates(pages, id_column="page", text_column="text")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy"), F.col("component_id").alias("original"))
+    return stored(copies.distinct(), "line-near-copies")
+
+
+def _different_pages(rows: DataFrame, copies: DataFrame, *keys: str) -> DataFrame:
+    """The number of ``pages`` in ``rows`` for each of ``keys``, with near copies counted as one."""
+    rows = rows.select(*keys, "page").distinct().join(copies, F.col("page") == F.col("copy"), "left")
+    return rows.groupBy(*keys).agg(F.count_distinct(F.coalesce("original", "page")).alias("pages"))
+
+
 def _trimmed(line):
     return F.btrim(line, F.lit(" \t\r"))
 
@@ -47,11 +61,13 @@ def boilerplate_lines(
 
     Lines are first counted by a 64-bit hash, which keeps the shuffle small;
     the few hashes that reach the ratio are then counted again by the line
-    itself. Pages without a host form one site. Copies of a page count once,
-    and so do all pages without text of a site.
+    itself. Pages without a host form one site. Copies and near copies of a
+    page count once, and so do all pages without text of a site. The first
+    count leaves near copies apart: it is never too low, so no line is missed.
     """
     pages = _pages(docs, host_column, text_column)
-    host_pages = pages.groupBy(F.col("host").alias("site")).agg(F.count_distinct("page").alias("host_pages"))
+    copies = _near_copies(pages)
+    host_pages = _different_pages(pages, copies, "host").select(F.col("host").alias("site"), F.col("pages").alias("host_pages"))
     host_pages = stored(host_pages, "line-site-pages")
     lines = _page_lines(docs, host_column, text_column).withColumn("line_hash", F.xxhash64("line"))
 
@@ -62,8 +78,7 @@ def boilerplate_lines(
     likely = frequent(lines.groupBy("host", "line_hash").agg(F.count_distinct("page").alias("pages")))
     likely = stored(likely.select(F.col("host").alias("site"), F.col("line_hash").alias("likely_hash")), "line-hashes")
     same_line = F.col("host").eqNullSafe(F.col("site")) & (F.col("line_hash") == F.col("likely_hash"))
-    counted = lines.join(likely, same_line, "left_semi").groupBy("host", "line")
-    counted = counted.agg(F.count_distinct("page").alias("pages"))
+    counted = _different_pages(lines.join(likely, same_line, "left_semi"), copies, "host", "line")
     return frequent(counted).withColumn("ratio", F.col("pages") / F.col("host_pages"))
 
 

@@ -93,3 +93,15 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     pages = ["menu\na story\nits end"] * 50 + [f"menu\nstory {i}" for i in range(9)]
     found = line_dedup.boilerplate_lines(documents(spark, pages), ratio=0.2, min_pages=2).collect()
     assert [(row.line, row.pages, row.host_pages) for row in found] == [("menu", 10, 10)]
+
+
+def test_near_copies_of_a_page_are_not_boilerplate(spark):
+    """A third of the site is one story with another date each time; its lines stay, and the menu of all pages goes."""
+    story = [" ".join(f"word{line}x{i}" for i in range(40)) for line in range(20)]
+    copies = ["\n".join(["menu", *story, f"printed on day {day}"]) for day in range(10)]
+    others = [f"menu\n{' '.join(f'other{page}x{i}' for i in range(30))}" for page in range(20)]
+    docs = documents(spark, copies + others)
+    found = line_dedup.boilerplate_lines(docs).collect()
+    assert [(row.line, row.pages, row.host_pages) for row in found] == [("menu", 21, 21)]
+    texts = {row.doc_id: row.text for row in line_dedup.without_boilerplate(docs).collect()}
+    assert texts[3] == "\n".join([*story, "printed on day 3"])
