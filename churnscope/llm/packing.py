@@ -11,6 +11,7 @@ than its tokens fill.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -26,6 +27,12 @@ from churnscope.llm.frames import stored
 #: Splits a text as the byte-level vocabularies do before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space, as SPLIT_PATTERN means it, in runs that are too long for the pattern's search to step back through.
+LONG_BLANK = 100_000
+_LONG_BLANKS = re.compile(
+    rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_BLANK},}}"
+)
+
 #: Id that ends every document.
 SEPARATOR = 0
 ID_BYTES = 4
@@ -46,9 +53,25 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _text_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of ``text``. Very long runs of white space are split off by hand, where the pattern would split them.
+
+    The pattern leaves the last white-space character of a run to the word after it.
+    """
+    if len(text) < LONG_BLANK:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_ids(text: str | None, vocabulary: bytes) -> bytes:
     """The ids of ``text`` and the separator, each as a little-endian unsigned 32-bit number."""
-    return np.array([*_encoding(vocabulary).encode_ordinary(text or ""), SEPARATOR], dtype="<u4").tobytes()
+    return np.array([*_text_ids(text or "", _encoding(vocabulary)), SEPARATOR], dtype="<u4").tobytes()
 
 
 def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary: bytes, capacity: int) -> Iterator[pa.RecordBatch]:

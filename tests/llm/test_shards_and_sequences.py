@@ -80,6 +80,15 @@ def test_sequences_hold_every_id_of_every_document(spark):
     assert len(sequences) == -(-sum(row.length for row in found) // 2048)
 
 
+@pytest.mark.parametrize("text", ["one" + " " * 2_000_000 + "two", "one" + "\n" * 1_500_000 + "two\n" + " \t" * 600_000])
+def test_long_white_space_has_the_ids_of_the_vocabulary(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ids = np.frombuffer(packing.token_ids(text, file.read()), dtype="<u4")
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.SEPARATOR]
+
+
 def test_crossover_and_evolution_keep_every_piece():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 300).tolist()
