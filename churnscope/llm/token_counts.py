@@ -25,7 +25,7 @@ WORD_START = "▁"
 TRIE_CHARS = 2**21
 REMEMBERED_WORDS = 500_000
 
-#: Characters of a word that are split together; longer words are cut, so that one word cannot fill a trie.
+#: Characters of a word that goes into a trie; longer words are counted on their own, so that one cannot fill a trie.
 LONGEST_WORD = 2**16
 
 _NO_END = object()
@@ -52,6 +52,33 @@ def suffix_scores(scores: dict[str, float]) -> dict[str, float | None]:
     return ends | scores
 
 
+def _unknown_score(ends: dict[str, float | None]) -> float:
+    """The score of a byte of a character that no token covers."""
+    return min((score for score in ends.values() if score is not None), default=0.0) - 10
+
+
+def count_long_word(word: str, ends: dict[str, float | None]) -> int:
+    """What :func:`count_words` gives for ``word``, keeping only the scores that the longest token reaches back to."""
+    unknown = _unknown_score(ends)
+    size = max(map(len, ends), default=0) + 1
+    best_score, best_tokens = [0.0] * size, [0] * size  # of the prefix of length n at n % size
+    for end, char in enumerate(word, 1):
+        n_bytes = len(char.encode())
+        before = (end - 1) % size
+        best, tokens = best_score[before] + n_bytes * unknown, best_tokens[before] + n_bytes
+        for start in range(end - 1, -1, -1):
+            score = ends.get(word[start:end], _NO_END)
+            if score is _NO_END:
+                break
+            if score is not None:
+                before = start % size
+                score += best_score[before]
+                if score > best or (score == best and best_tokens[before] + 1 < tokens):
+                    best, tokens = score, best_tokens[before] + 1
+        best_score[end % size], best_tokens[end % size] = best, tokens
+    return best_tokens[len(word) % size]
+
+
 def count_words(words: Iterable[str], ends: dict[str, float | None]) -> dict[str, int]:
     """The tokens in the best split of each of the distinct ``words``, by the :func:`suffix_scores` of a vocabulary.
 
@@ -59,7 +86,7 @@ def count_words(words: Iterable[str], ends: dict[str, float | None]) -> dict[str
     no token covers is written as one token for each of its UTF-8 bytes, and
     each of those scores worse than any token of the vocabulary.
     """
-    unknown = min((score for score in ends.values() if score is not None), default=0.0) - 10
+    unknown = _unknown_score(ends)
     # Node 0 is the empty prefix; a child is found by its parent's number and its character.
     children: dict[int, int] = {}
     best_score, best_tokens = [0.0], [0]
@@ -90,13 +117,6 @@ def count_words(words: Iterable[str], ends: dict[str, float | None]) -> dict[str
     return counts
 
 
-def _parts(text: str) -> list[str]:
-    words = text.split()
-    if len(text) > LONGEST_WORD and any(len(word) > LONGEST_WORD for word in words):
-        return [word[at : at + LONGEST_WORD] for word in words for at in range(0, len(word), LONGEST_WORD)]
-    return words
-
-
 def _count_batches(batches: Iterator[pa.RecordBatch], scores: dict[str, float]) -> Iterator[pa.RecordBatch]:
     known: dict[str, int] = {}
     ends = suffix_scores(scores)
@@ -104,16 +124,20 @@ def _count_batches(batches: Iterator[pa.RecordBatch], scores: dict[str, float])
         ids, texts = batch.columns
         start, waiting, chars = 0, [], 0
         for end, text in enumerate(texts, 1):
-            waiting.append(_parts(text.as_py() or ""))
+            waiting.append((text.as_py() or "").split())
             chars += sum(map(len, waiting[-1]))
             if chars < TRIE_CHARS and end < len(texts):
                 continue
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             new = set().union(*waiting).difference(known)
-            for word, tokens in count_words((WORD_START + word for word in new), ends).items():
+            long = {word for word in new if len(word) > LONGEST_WORD}
+            for word, tokens in count_words((WORD_START + word for word in new - long), ends).items():
                 known[word[len(WORD_START) :]] = tokens
+            known.update((word, count_long_word(WORD_START + word, ends)) for word in long)
             counts = [(len(words), sum(map(known.__getitem__, words))) for words in waiting]
+            for word in long:
+                del known[word]
             columns = [ids.slice(start, end - start), *(pa.array(column, pa.int64()) for column in zip(*counts))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens"])
             start, waiting, chars = end, [], 0
@@ -125,8 +149,7 @@ def token_counts(
     """``doc_id``, ``n_words`` and ``n_tokens`` of every row of ``docs``, under the token ``scores`` of a vocabulary.
 
     Words are separated by white space of any kind. NULL and empty texts have
-    0 words and 0 tokens. A word of more than 65,536 characters is counted in
-    parts of that length. Repeated rows are counted each; other columns are
+    0 words and 0 tokens. Repeated rows are counted each; other columns are
     ignored.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

@@ -122,3 +122,12 @@ def test_token_counts_are_those_of_the_best_split():
 def test_documents_add_up_their_words(spark, text, words, tokens):
     found = token_counts.token_counts(documents(spark, [text]), {"▁": -1.0, "ab": -1.0}).first()
     assert (found.n_words, found.n_tokens) == (words, tokens + (words and 1 if text == "ab é" else 0))
+
+
+def test_very_long_words_are_counted_whole(spark):
+    scores = {"▁": -4.0, "a": -3.0, "b": -3.5, "ab": -4.5, "▁a": -5.0, "ba": -4.25, "aba": -5.5, "bbab": -7.0}
+    rng = np.random.default_rng(6)
+    word = "".join(rng.choice(["a", "b", "é"], 150_000, p=[0.5, 0.49, 0.01]))
+    expected = token_counts.count_words(["▁" + word], token_counts.suffix_scores(scores))["▁" + word]
+    found = token_counts.token_counts(documents(spark, [word, f"ab {word}"]), scores).collect()
+    assert sorted((row.n_words, row.n_tokens) for row in found) == [(1, expected), (2, expected + 2)]
