@@ -94,4 +94,24 @@ def test_every_value_of_a_word_is_a_candidate(spark):
     text = f'see {{"path":"only-letters-in-this-one","a":"{keys[0]}","b":"{keys[1]}"}} there'
     docs = spark.createDataFrame([(text,)], "text string")
     found = secrets.candidates(docs, {}).select("word_index", "value", "neighbours").collect()
-    assert [(row.word_index, row.value, row.neighbours) for row in found] == [(1, key, ["see", "there"]) for key in keys]
+    values = ["only-letters-in-this-one", *keys]
+    assert [(row.word_index, row.value, row.neighbours) for row in found] == [(1, key, ["see", "there"]) for key in values]
+
+
+@pytest.mark.parametrize(
+    "text, value",
+    [
+        ("use password=hunter2! now", "hunter2!"),
+        ("password: p@ss,w0$d.x now", "p@ss,w0$d.x"),
+        ("api_key: abcdefghijklmnopqrst", "abcdefghijklmnopqrst"),
+        ('{"db":{"user":"me","password":"a=b;c:d"}}', "a=b;c:d"),
+        ("the password is xY9$ today", "xY9$"),
+        ("key abcdefghijklmnopqrst", "abcdefghijklmnopqrst"),
+        ('passphrase = "correct horse battery" here', "correct horse battery"),
+        ("postgres://me:hunter2@db:5432/x", "hunter2"),
+    ],
+)
+def test_values_after_a_name_or_credential_word_are_candidates(spark, text, value):
+    """The passwords and keys are made up for the test."""
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert value in [row.value for row in secrets.candidates(docs, {}).collect()]

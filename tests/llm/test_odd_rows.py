@@ -77,7 +77,7 @@ def test_odd_rows_in_passages_pieces_and_secrets(spark, benchmark):
     assert sum(row.piece == 0 for row in pieces) == docs.count()
     assert [row.length for row in pieces if row.doc_id in (3, 4)] == [1, 1]
     scanner = secrets.train(spark.createDataFrame([(None, 1), ("a", None)], "text string, is_secret int"))
-    assert scanner.scan(docs).count() == 0
+    assert sorted((row.doc_id, row.word_index, row.n_chars) for row in scanner.scan(docs).collect()) == [(8, 0, 100_000), (9, 3, 6)]
 
 
 def test_pipeline_stages_keep_the_columns_and_odd_rows_pass(spark, scratch_dir, labels, benchmark):
