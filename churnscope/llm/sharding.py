@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.frames import stored
@@ -101,10 +101,24 @@ def _smallest_fitting_prefixes(rows: DataFrame, depth: int, deepest: int, limit_
     )
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_column: str = "doc_id") -> None:
+def write_shards(
+    docs: DataFrame, shards: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text"
+) -> None:
     """Store ``docs`` under ``path``, one file for each shard of ``shards`` (as :func:`assign_shards` returns them).
 
-    Ids must be unique. The shard's address is the folder name (``shard=0110``).
+    The shard's address is the folder name (``shard=0110``). Rows that repeat an
+    id, NULL included, can lie in several shards. Those with texts of one size
+    can stand for each other there, so they are numbered and matched in turn.
     """
-    placed = docs.join(shards.select(F.col("doc_id").alias(id_column), "shard"), id_column)
+    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
+    turn = F.row_number().over(Window.partitionBy("key.id", "key.n_bytes").orderBy(F.lit(0)))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_column).alias("id"), size.alias("n_bytes")).alias("key"))
+    places = shards.select("shard", F.struct(F.col("doc_id").alias("id"), "n_bytes").alias("key"))
+    rows, places = rows.withColumn("turn", turn), places.withColumn("turn", turn).withColumnRenamed("key", "place")
+    same = (
+        F.col("key.id").eqNullSafe(F.col("place.id"))
+        & (F.col("key.n_bytes") == F.col("place.n_bytes"))
+        & (rows["turn"] == places["turn"])
+    )
+    placed = rows.join(places, same).select("row.*", "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)

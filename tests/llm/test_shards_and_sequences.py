@@ -48,6 +48,14 @@ def test_shard_files_hold_the_documents(spark, scratch_dir):
     assert len(files) == len(folders) == shards.select("shard").distinct().count()
 
 
+def test_shard_files_hold_rows_without_an_id_and_repeated_ids(spark, scratch_dir):
+    rows = [(None, "a" * 60), (None, "b" * 60), (None, None), (7, "c" * 60), (7, "d" * 60), (8, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sharding.write_shards(docs, sharding.assign_shards(docs, 100), f"{scratch_dir}/shards")
+    stored = spark.read.parquet(f"{scratch_dir}/shards").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, stored))) == sorted(map(str, rows))
+
+
 TEXTS = [
     "", " ", "plain words here", "it's  'tis\n\n  odd\tspacing ", "Zoë \U0001f600 日本語 12 345", "<|endoftext|> is text",
     "a" * 3000, "long document " * 3000, "tail",
