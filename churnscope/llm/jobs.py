@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.llm import decontamination, exact_dedup, line_dedup, packing, quality, sharding, simhash, token_counts, toxicity
+from churnscope.llm import decontamination, exact_dedup, line_dedup, packing, personal_data, quality, sharding, simhash, token_counts, toxicity
 
 #: Bytes of text in one shard.
 SHARD_BYTES = 64 * 2**20
@@ -73,3 +73,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words and tokens of every document."""
     scores = token_counts.zipf_scores(tokenizer_file("piece_bpe_32k.model"))
     return token_counts.token_counts(read_table(spark, tables_dir, "documents"), scores)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of every document: counts per kind, a hash of the plain findings, and all spans."""
+    return personal_data.span_digests(personal_data.personal_data(read_table(spark, tables_dir, "documents")))
