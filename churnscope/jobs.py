@@ -32,7 +32,7 @@ from churnscope.plans import (
 )
 from churnscope.sources import sinks
 from churnscope.sources.tables import load_table, load_tables
-from churnscope.streaming import jobs as streaming_jobs
+from churnscope.streaming import alerts, jobs as streaming_jobs
 from churnscope.streaming.sources import table_stream
 
 
@@ -486,6 +486,15 @@ def streaming_churn_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return streaming_jobs.maintain_churn_by_reason(stream, _stream_state(spark, root, "churn_by_reason"))
 
 
+def streaming_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The moment at which each account became High Risk, from the event tables as streams."""
+    tickets, usage, churned = (
+        table_stream(spark, _table_path(root, table), table) for table in ("support_tickets", "feature_usage", "churn_events")
+    )
+    fixed = (_t(spark, root, table) for table in ("accounts", "subscriptions"))
+    return alerts.raise_risk_alerts(tickets, usage, churned, *fixed, _stream_state(spark, root, "risk_alerts"), complete=True)
+
+
 def streaming_mrr_trend(spark: SparkSession, root: str) -> DataFrame:
     stream = table_stream(spark, _table_path(root, "subscriptions"), "subscriptions")
     return streaming_jobs.maintain_mrr_trend(stream, _stream_state(spark, root, "mrr_trend"))

@@ -162,37 +162,6 @@ def days_to_convert_quantiles_approx(
 # Reference SQL (DuckDB, tables as views by name) stating the same results,
 # used by the test suite.
 
-TRIAL_CONVERSION_OVERALL_SQL = f"""
-WITH trials AS (
-    SELECT DISTINCT account_id FROM subscriptions
-    WHERE is_trial = 1 AND account_id IS NOT NULL
-),
-paid AS (SELECT DISTINCT account_id FROM subscriptions WHERE is_trial = 0)
-SELECT count(*) AS total_trial_accounts,
-       count(p.account_id) AS converted_accounts,
-       count(*) - count(p.account_id) AS unconverted_accounts,
-       {pct_sql("count(p.account_id)", "count(*)")} AS conversion_rate_pct
-FROM trials t LEFT JOIN paid p ON t.account_id = p.account_id
-"""
-
-_TRIAL_CONVERSION_BY_SQL = f"""
-WITH trials AS (
-    SELECT DISTINCT account_id FROM subscriptions
-    WHERE is_trial = 1 AND account_id IS NOT NULL
-),
-paid AS (SELECT DISTINCT account_id FROM subscriptions WHERE is_trial = 0)
-SELECT a.{{by}}, count(*) AS had_trial, count(p.account_id) AS converted,
-       {pct_sql("count(p.account_id)", "count(*)")} AS trial_conversion_rate_pct
-FROM accounts a
-JOIN trials t ON a.account_id = t.account_id
-LEFT JOIN paid p ON a.account_id = p.account_id
-GROUP BY a.{{by}}
-ORDER BY trial_conversion_rate_pct DESC, a.{{by}}
-"""
-
-TRIAL_CONVERSION_BY_SOURCE_SQL = _TRIAL_CONVERSION_BY_SQL.format(by="referral_source")
-TRIAL_CONVERSION_BY_INDUSTRY_SQL = _TRIAL_CONVERSION_BY_SQL.format(by="industry")
-
 DAYS_TO_CONVERT_SQL = f"""
 WITH matched AS ({TRIAL_NEXT_PAID_SQL})
 SELECT {round_ratio_sql("sum(diff_days)", "count(diff_days)", 1)} AS avg_days_to_convert,

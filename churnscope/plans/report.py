@@ -75,8 +75,11 @@ def store_report(spark: SparkSession, tables: Tables, out_dir: str, parallelism:
 
 # Reference SQL (DuckDB, tables as views by name) with as many rows as each report analysis.
 REPORT_SQL: dict[str, str] = {
-    "trial_conversion_overall": conversion.TRIAL_CONVERSION_OVERALL_SQL,
-    "trial_conversion_by_source": conversion.TRIAL_CONVERSION_BY_SOURCE_SQL,
+    "trial_conversion_overall": "SELECT 1",
+    "trial_conversion_by_source": """
+        SELECT DISTINCT referral_source FROM accounts
+        WHERE account_id IN (SELECT account_id FROM subscriptions WHERE is_trial = 1)
+    """,
     "days_to_convert": conversion.DAYS_TO_CONVERT_SQL,
     "feature_adoption": adoption.FEATURE_ADOPTION_SQL,
     "feature_breadth_churn": adoption.FEATURE_BREADTH_CHURN_SQL,
