@@ -4,11 +4,13 @@ A menu or a licence line is common on its own site and rare elsewhere, so a
 line is judged by the pages of the site that contain it, divided by all pages
 of the site. Copies and near copies of a page count as one page: however often a
 page is stored, with a word or a date changed, its own lines are not boilerplate.
+Pages that are alike only because they share a long menu are different pages, so
+copies are told by what a page has beside the site's frequent lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm import simhash
@@ -19,6 +21,11 @@ RATIO = 0.05
 #: ... and at least so many pages do, so that the few pages of a small site keep their lines.
 MIN_PAGES = 5
 
+#: Near copies are the same page if so few of their word pairs are not in the site's frequent lines: a date for instance ...
+OWN_PAIRS = 8
+#: ... or, on a long page, single words that were changed, which is this share of its words.
+OWN_SHARE = 0.02
+
 
 def _page_lines(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
     """Each page's lines, once per page, without white space at their ends; blank lines are left out."""
@@ -34,15 +41,49 @@ def _pages(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
 
 
 def _near_copies(pages: DataFrame) -> DataFrame:
-    """``copy`` and ``original`` for every page that is a near copy of another: the page that stands for its group."""
+    """``copy`` and ``original`` for every page of a group of near copies: the page that stands for its group."""
     groups = simhash.near_duplicates(pages, id_column="page", text_column="text")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy"), F.col("component_id").alias("original"))
-    return stored(copies.distinct(), "line-near-copies")
+    copies = stored(copies.distinct(), "line-near-copies")
+    return copies.unionByName(copies.select(F.col("original").alias("copy"), "original").distinct())
+
+
+def _word_pairs(text) -> Column:
+    """The hashes of all words with the word after them."""
+    words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, after: F.xxhash64(word, after))
+
+
+def _same_pages(pages: DataFrame, copies: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``host``, ``copy`` and ``original`` for near copies that have no more than a few words beside ``frequent`` lines.
+
+    A copy with more text of its own is known by the least hash of its own
+    word pairs, which two texts share as often as they share word pairs.
+    """
+    known = frequent.groupBy(F.col("host").alias("site")).agg(
+        F.collect_set("line_hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_list(_word_pairs("line")))).alias("pairs")
+    )
+    none = F.array().cast("array<long>")
+    own_lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.coalesce("hashes", none), F.xxhash64(_trimmed(line))))
+    rows = pages.join(copies, F.col("page") == F.col("copy")).join(known, F.col("host").eqNullSafe(F.col("site")), "left")
+    rows = rows.select(
+        "host",
+        "copy",
+        "original",
+        F.size(F.split("text", " ")).alias("words"),
+        F.array_except(_word_pairs(F.array_join(own_lines, " ")), F.coalesce("pairs", none)).alias("own"),
+    )
+    different = F.size("own") > F.greatest(F.lit(OWN_PAIRS), OWN_SHARE * F.col("words"))
+    return rows.select("host", "copy", F.xxhash64("original", F.when(different, F.array_min("own"))).alias("original")).distinct()
 
 
 def _different_pages(rows: DataFrame, copies: DataFrame, *keys: str) -> DataFrame:
     """The number of ``pages`` in ``rows`` for each of ``keys``, with near copies counted as one."""
-    rows = rows.select(*keys, "page").distinct().join(copies, F.col("page") == F.col("copy"), "left")
+    same = F.col("page") == F.col("copy")
+    if "host" in copies.columns:
+        copies = copies.withColumnRenamed("host", "copy_host")
+        same &= F.col("host").eqNullSafe(F.col("copy_host"))
+    rows = rows.select(*keys, "page").distinct().join(copies, same, "left")
     return rows.groupBy(*keys).agg(F.count_distinct(F.coalesce("original", "page")).alias("pages"))
 
 
@@ -63,23 +104,29 @@ def boilerplate_lines(
     the few hashes that reach the ratio are then counted again by the line
     itself. Pages without a host form one site. Copies and near copies of a
     page count once, and so do all pages without text of a site. The first
-    count leaves near copies apart: it is never too low, so no line is missed.
+    count takes near copies apart for a line and as one for its site: it is
+    never too low, so no line is missed.
     """
     pages = _pages(docs, host_column, text_column)
     copies = _near_copies(pages)
-    host_pages = _different_pages(pages, copies, "host").select(F.col("host").alias("site"), F.col("pages").alias("host_pages"))
-    host_pages = stored(host_pages, "line-site-pages")
     lines = _page_lines(docs, host_column, text_column).withColumn("line_hash", F.xxhash64("line"))
 
-    def frequent(counts: DataFrame) -> DataFrame:
+    def site_pages(copies: DataFrame) -> DataFrame:
+        counts = _different_pages(pages, copies, "host")
+        return stored(counts.select(F.col("host").alias("site"), F.col("pages").alias("host_pages")), "line-site-pages")
+
+    def frequent(counts: DataFrame, host_pages: DataFrame) -> DataFrame:
         enough = (F.col("pages") > ratio * F.col("host_pages")) & (F.col("pages") >= min_pages)
         return counts.join(host_pages, F.col("host").eqNullSafe(F.col("site"))).where(enough).drop("site")
 
-    likely = frequent(lines.groupBy("host", "line_hash").agg(F.count_distinct("page").alias("pages")))
+    likely = frequent(lines.groupBy("host", "line_hash").agg(F.count_distinct("page").alias("pages")), site_pages(copies))
     likely = stored(likely.select(F.col("host").alias("site"), F.col("line_hash").alias("likely_hash")), "line-hashes")
     same_line = F.col("host").eqNullSafe(F.col("site")) & (F.col("line_hash") == F.col("likely_hash"))
-    counted = _different_pages(lines.join(likely, same_line, "left_semi"), copies, "host", "line")
-    return frequent(counted).withColumn("ratio", F.col("pages") / F.col("host_pages"))
+    lines = lines.join(likely, same_line, "left_semi")
+    known = stored(lines.select("host", "line", "line_hash").distinct(), "line-frequent")
+    copies = stored(_same_pages(pages, copies, known), "line-same-pages")
+    counted = _different_pages(lines, copies, "host", "line")
+    return frequent(counted, site_pages(copies)).withColumn("ratio", F.col("pages") / F.col("host_pages"))
 
 
 def without_boilerplate(

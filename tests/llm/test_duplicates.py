@@ -11,6 +11,7 @@ import numpy as np
 import xxhash
 
 from churnscope.llm import components, exact_dedup, line_dedup, simhash
+from churnscope.llm.frames import stored
 from tests.llm.rows import documents
 
 
@@ -105,3 +106,30 @@ def test_near_copies_of_a_page_are_not_boilerplate(spark):
     assert [(row.line, row.pages, row.host_pages) for row in found] == [("menu", 21, 21)]
     texts = {row.doc_id: row.text for row in line_dedup.without_boilerplate(docs).collect()}
     assert texts[3] == "\n".join([*story, "printed on day 3"])
+
+
+def test_pages_with_a_long_menu_are_different_pages(spark):
+    """400 pages with a menu of 600 words and 15 words of their own, among 400 others: the menu goes, no page is lost."""
+    rng = random.Random(8)
+    menu = [" ".join(f"entry{line}x{i}" for i in range(10)) for line in range(60)]
+
+    def own(n):
+        return " ".join(f"word{rng.randrange(300)}" for _ in range(n))
+
+    pages = ["\n".join([*menu, own(15)]) for _ in range(400)]
+    docs = documents(spark, pages + [own(80) for _ in range(400)])
+    cleaned = stored(line_dedup.without_boilerplate(docs, dropped_column="dropped"), "cleaned")
+    assert {(row.doc_id < 400, row.dropped) for row in cleaned.collect()} == {(True, 60), (False, 0)}
+    assert simhash.one_per_component(cleaned).count() == 800
+
+
+def test_copies_with_a_word_changed_inside_a_line_are_one_page(spark):
+    """A third of the site is one story, each time with another word in one of its long lines."""
+    story = [[f"word{line}x{i}" for i in range(40)] for line in range(20)]
+    copies = []
+    for day in range(10):
+        changed = [list(line) for line in story]
+        changed[day][7] = f"changed{day}"
+        copies.append("\n".join(" ".join(line) for line in changed))
+    others = [" ".join(f"other{page}x{i}" for i in range(30)) for page in range(20)]
+    assert line_dedup.boilerplate_lines(documents(spark, copies + others)).collect() == []
