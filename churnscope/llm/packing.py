@@ -33,6 +33,9 @@ _LONG_BLANKS = re.compile(
     rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_BLANK},}}"
 )
 
+#: The special token of the byte-level vocabularies; its id is the one after their last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Id that ends every document.
 SEPARATOR = 0
 ID_BYTES = 4
@@ -54,7 +57,17 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 def _text_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
-    """The ids of ``text``. Very long runs of white space are split off by hand, where the pattern would split them.
+    """The ids of ``text``, with those of END_OF_TEXT where it occurs; it is cut out first, as no word reaches across it."""
+    ids = []
+    for i, part in enumerate(text.split(END_OF_TEXT)):
+        if i:
+            ids.append(encoding.n_vocab)
+        ids += _part_ids(part, encoding)
+    return ids
+
+
+def _part_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of ordinary text. Very long runs of white space are split off by hand, where the pattern would split them.
 
     The pattern leaves the last white-space character of a run to the word after it.
     """

@@ -58,14 +58,13 @@ def test_shard_files_hold_rows_without_an_id_and_repeated_ids(spark, scratch_dir
 
 TEXTS = [
     "", " ", "plain words here", "it's  'tis\n\n  odd\tspacing ", "Zoë \U0001f600 日本語 12 345", "<|endoftext|> is text",
-    "a" * 3000, "long document " * 3000, "tail",
+    "a" * 3000, "long document " * 3000, "tail", "in the  <|endoftext|>  middle<|endoftext|>", "<|endoftext|", "<|endoftext|><|endoftext|>x",
 ]
 
 
 def test_sequences_hold_every_id_of_every_document(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         found = packing.pack_documents(documents(spark, TEXTS), file.read()).collect()
     pieces = defaultdict(list)
@@ -88,7 +87,17 @@ def test_sequences_hold_every_id_of_every_document(spark):
     assert len(sequences) == -(-sum(row.length for row in found) // 2048)
 
 
-@pytest.mark.parametrize("text", ["one" + " " * 2_000_000 + "two", "one" + "\n" * 1_500_000 + "two\n" + " \t" * 600_000])
+BLANKS = " " * 2_000_000
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"one{BLANKS}two",
+        "one" + "\n" * 1_500_000 + "two\n" + " \t" * 600_000,
+        f"one{BLANKS}<|endoftext|>{BLANKS}two{BLANKS}<|endoftext|>",
+    ],
+)
 def test_long_white_space_has_the_ids_of_the_vocabulary(text):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
