@@ -1,10 +1,10 @@
 """Benchmark passages in training documents.
 
 Every benchmark item is compared with windows of a document that are as long
-as the item. Windows and items have SimHash fingerprints; an index over blocks
-of their bits returns every item within the radius of a window, and the exact
-similarity of the two decides. A window that shares no word shingle with any
-item cannot be similar to one, so only the others get a fingerprint.
+as the item. A window can only be similar to an item if most of its word
+shingles are the item's, so only such windows get a SimHash fingerprint. An
+item is within the radius of a window if some block of their bits differs in
+two bits at most; the exact similarity of the two then decides.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +34,6 @@ ITEM_BYTES = 4 * 2**20
 
 _PUNCTUATION = string.punctuation.encode()
 
-_NEAR_BLOCKS = [0, *(sum(1 << bit for bit in bits) for n in range(1, BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), n))]
-
 
 class Passage(NamedTuple):
     """A benchmark item and the window of a document that is most similar to it."""
@@ -68,69 +66,73 @@ def similarity(first: Counter, second: Counter) -> float:
 
 
 class PassageIndex:
-    """Benchmark items by their shingles and by the blocks of their fingerprints."""
+    """Benchmark items by their shingles, and the blocks of their fingerprints."""
 
     def __init__(self, items: list[tuple[object, str | None]]):
         self.word_ids: dict[bytes, int] = {}
         self.items = []
         self.with_shingle: dict[int, dict[tuple[int, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
-        self.near_block: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = _words(text)
             if not words:
                 continue
-            i, size = len(self.items), len(words)
-            width = min(SHINGLE_WORDS, size)
+            width = min(SHINGLE_WORDS, len(words))
             shingles = _shingles(words, width)
             print_ = _sliding_fingerprints(shingles, len(shingles))[0]
-            self.items.append((item_id, print_, Counter(shingles)))
             ids = [self.word_ids.setdefault(word, len(self.word_ids)) for word in words]
             for at in range(len(shingles)):
-                self.with_shingle[width][tuple(ids[at : at + width])].add(size)
-            for block, value in enumerate(print_.tolist()):
-                for flipped in _NEAR_BLOCKS:
-                    self.near_block[size][block, value ^ flipped].append(i)
+                self.with_shingle[width][tuple(ids[at : at + width])].add(len(self.items))
+            self.items.append((item_id, len(words), print_, Counter(shingles)))
 
-    def _known_shingles(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """Where a shingle of some item begins, and the size of that item."""
+    def _known_shingles(self, words: list[bytes]) -> dict[int, list[int]]:
+        """For each item the places at which one of its shingles begins."""
         ids = np.fromiter(map(self.word_ids.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
-        for width, sizes in self.with_shingle.items():
+        places = defaultdict(list)
+        for width, items in self.with_shingle.items():
             for at in np.flatnonzero(known[width:] - known[:-width] == width).tolist():
-                for size in sizes.get(tuple(ids[at : at + width].tolist()), ()):
-                    yield at, size
+                for i in items.get(tuple(ids[at : at + width].tolist()), ()):
+                    places[i].append(at)
+        return places
 
     def passages(self, text: str | None) -> list[Passage]:
         """The items that ``text`` contains, each with its most similar window."""
         words = _words(text)
-        seeds = defaultdict(list)
-        for at, size in self._known_shingles(words):
-            seeds[size].append(at)
-        best: dict[int, Passage] = {}
-        for size, places in seeds.items():
-            width, window = min(SHINGLE_WORDS, size), min(size, len(words))
-            reach = np.array(places)[:, None] + np.arange(width - window, 1)
-            starts = np.unique(reach[(reach >= 0) & (reach <= len(words) - window)])
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                self._compare(words, size, window, width, int(run[0]), len(run), best)
-        return list(best.values())
-
-    def _compare(self, words, size, window, width, first, count, best) -> None:
-        """Compare the windows that begin at the ``count`` words from ``first`` on with the items of ``size`` words."""
-        shingles = _shingles(words[first : first + count - 1 + window], width)
+        found = (self._best_window(words, i, np.array(places)) for i, places in self._known_shingles(words).items())
+        return [passage for passage in found if passage]
+
+    def _best_window(self, words: list[bytes], i: int, places: np.ndarray) -> Passage | None:
+        """The window most similar to item ``i``, whose shingles begin at ``places``; the first of equally similar ones."""
+        item_id, size, item_print, item_shingles = self.items[i]
+        width, window = min(SHINGLE_WORDS, size), min(size, len(words))
         length = window - width + 1
-        blocks = self.near_block[size]
-        for at, print_ in enumerate(_sliding_fingerprints(shingles, length)):
-            near = {i for block, value in enumerate(print_.tolist()) for i in blocks.get((block, value), ())}
-            content = None
-            for i in near:
-                item_id, item_print, item_shingles = self.items[i]
-                if np.bitwise_count(print_ ^ item_print).sum() > RADIUS:
+        # Similar texts share this many shingles at least, so a window that reaches it begins so far before one of them.
+        need = int(np.ceil(SIMILARITY * item_shingles.total() - 1e-9))
+        if need > min(len(places), length):
+            return None
+        dense = places[need - 1 :] - places[: len(places) - need + 1] < length
+        last, first = places[need - 1 :][dense], places[: len(places) - need + 1][dense]
+        best = None
+        begin = 0
+        for low, high in zip((last - length + 1).tolist(), first.tolist()):
+            low, high = max(low, begin), min(high, len(words) - window)
+            for at in range(low, high + 1):
+                shingles = _shingles(words[at : at + window], width)
+                if not _within_radius(_sliding_fingerprints(shingles, length)[0], item_print):
                     continue
-                content = content or Counter(shingles[at : at + length])
-                score = similarity(content, item_shingles)
-                if score >= SIMILARITY and (i not in best or score > best[i].similarity):
-                    best[i] = Passage(item_id, first + at, window, score)
+                score = similarity(Counter(shingles), item_shingles)
+                if score >= SIMILARITY and (best is None or score > best.similarity):
+                    best = Passage(item_id, at, window, score)
+                    if score == 1:
+                        return best
+            begin = max(begin, high + 1)
+        return best
+
+
+def _within_radius(first: np.ndarray, second: np.ndarray) -> bool:
+    """Whether two fingerprints have a near block and differ in RADIUS bits at most."""
+    differing = np.bitwise_count(first ^ second)
+    return bool(differing.min() <= BLOCK_RADIUS and differing.sum() <= RADIUS)
 
 
 def _indexes(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[PassageIndex]:
