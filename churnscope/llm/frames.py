@@ -23,8 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the stored rows instead of running the plan again, and
     Spark knows the table's true size, so it broadcasts the table only when
     it is small.
+
+    All tables of an application lie in one folder, ``intermediate/<application
+    id>``, which can be deleted once its results are written elsewhere.
     """
     spark = df.sparkSession
-    path = f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{output_root(spark)}/intermediate/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
