@@ -17,6 +17,7 @@ from churnscope import operators as ops
 from churnscope.plans import (
     adoption,
     churn,
+    companies,
     conversion,
     expansion,
     history,
@@ -351,6 +352,11 @@ def stored_results_dir(spark: SparkSession, root: str) -> str:
     return f"{sinks.output_root(spark)}/churnscope/{name}-{digest}"
 
 
+def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The company of every account, by accounts with equal or nearly equal names."""
+    return companies.account_name_matches(_t(spark, root, "accounts"))
+
+
 def full_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the thirteen report analyses, store each, return the manifest."""
     out = f"{stored_results_dir(spark, root)}/report"

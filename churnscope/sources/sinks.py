@@ -7,6 +7,8 @@ again leaves exactly one copy of every row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,16 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for stored results: ``spark.checkpoint.dir``, else the SQL warehouse.
+    """Shared folder for stored results: ``spark.checkpoint.dir``, else, on one machine, the SQL warehouse.
 
-    On a cluster one of the two must be configured, since Spark's default
-    warehouse lies on one machine; without either, this raises an error. The configured base folder is used (not
-    the per-application subfolder Spark checkpoints into), so a later run
-    finds what an earlier one stored.
+    A cluster needs ``spark.checkpoint.dir``, and this raises an error without
+    it: Spark fills in a warehouse folder by itself, which lies on one machine.
+    The configured base folder is used (not the per-application subfolder
+    Spark checkpoints into), so a later run finds what an earlier one stored.
     """
     root = _configured_checkpoint_dir(spark)
-    if not root and not spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().get(
-        "spark.sql.warehouse.dir", None
-    ):
-        raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a folder that the whole cluster shares")
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -55,6 +55,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the session's shared folder and read back.
+
+    Later steps read the stored rows instead of running the plan again, and
+    Spark knows the table's true size, so it broadcasts the table only when
+    it is small.
+
+    All tables of an application lie in one folder, ``intermediate/<application
+    id>``, which can be deleted once its results are written elsewhere.
+    """
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/intermediate/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store ``df`` as Parquet at ``path``, replacing what a previous run stored there."""
     df.write.mode("overwrite").parquet(path)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope import jobs
@@ -91,3 +92,27 @@ def test_clean_and_quarantined_usage_partition_the_distinct_logs(spark):
     clean = quality.clean_usage(checked).count()
     held = quality.quarantined_usage(checked).count()
     assert clean + held == t.feature_usage.select("usage_id").distinct().count()
+
+
+class _Cluster:
+    """A session on a cluster, as far as the choice of the output folder reads it."""
+
+    def __init__(self, **settings):
+        self.settings = {key.replace("_", "."): value for key, value in settings.items()}
+        self.sparkContext = self.conf = self
+        self.master = "spark://host:7077"
+
+    def getConf(self):
+        return self
+
+    def get(self, key, default=None):
+        return self.settings.get(key, default)
+
+
+def test_a_cluster_needs_a_shared_folder(spark):
+    """Spark's own default for the warehouse does not count as one, also after a table was read."""
+    spark.range(1).collect()
+    default = {"spark_sql_warehouse_dir": "file:/somewhere/spark-warehouse"}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        sinks.output_root(_Cluster(**default))
+    assert sinks.output_root(_Cluster(**default, spark_checkpoint_dir="/shared/")) == "/shared"
