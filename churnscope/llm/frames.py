@@ -1,12 +1,12 @@
-"""Helpers shared by the text operators: unused column names and stored intermediate tables."""
+"""Helpers shared by the text operators."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from churnscope.sources.sinks import output_root
+from churnscope.sources.sinks import stored
+
+__all__ = ["stored", "unused_name"]
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -15,19 +15,3 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a Parquet table in the session's shared folder and read back.
-
-    Later steps read the stored rows instead of running the plan again, and
-    Spark knows the table's true size, so it broadcasts the table only when
-    it is small.
-
-    All tables of an application lie in one folder, ``intermediate/<application
-    id>``, which can be deleted once its results are written elsewhere.
-    """
-    spark = df.sparkSession
-    path = f"{output_root(spark)}/intermediate/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -10,8 +10,9 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from churnscope.llm import components, exact_dedup, line_dedup, simhash
+from churnscope.llm import exact_dedup, line_dedup, simhash
 from churnscope.llm.frames import stored
+from churnscope.operators import components
 from tests.llm.rows import documents
 
 
