@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnscope import operators as ops
 from churnscope.plans import (
     adoption,
+    causes,
     churn,
     companies,
     conversion,
@@ -352,6 +353,18 @@ def stored_results_dir(spark: SparkSession, root: str) -> str:
     return f"{sinks.output_root(spark)}/churnscope/{name}-{digest}"
 
 
+def churn_hazard_model(spark: SparkSession, root: str) -> DataFrame:
+    """How much each factor multiplies an account's odds of churning in a given month."""
+    tables = (_t(spark, root, name) for name in ("subscriptions", "feature_usage", "support_tickets", "churn_events"))
+    return causes.churn_hazard_model(*tables)
+
+
+def support_effect_on_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Churn after a first escalated ticket, against similar accounts without one."""
+    tables = (_t(spark, root, name) for name in ("accounts", "subscriptions", "support_tickets", "churn_events"))
+    return causes.support_effect_on_churn(*tables)
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))
