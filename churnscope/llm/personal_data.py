@@ -37,7 +37,10 @@ LIKELY = r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]{14}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"
 
 STEPS = 300
 STEP_SIZE = 0.1
-PENALTY = 1e-4
+PENALTY = 5e-4
+#: Repeated words are rare, so unless the sample says otherwise, equal labels for them weigh this much (a factor of e**3).
+AGREEMENT = 3.0
+#: Rounds of message passing.
 ROUNDS = 10
 
 #: Digits that a card and a telephone number may have.
@@ -154,7 +157,8 @@ def document_words(text: str, found: list[Span], refused: list[Span]) -> Words:
     """The words of ``text`` that may be personal data.
 
     A word in a finding has its kind as label. A word that shares a refused
-    match with others has no known label, as the check judged them together.
+    match with others has no known label, as the check judged them together;
+    nor has one that no pattern found but that equals a word in a finding.
     """
     places = [match.span() for match in _NODE.finditer(text)]
     starts, ends = [start for start, _ in places], [end for _, end in places]
@@ -168,6 +172,7 @@ def document_words(text: str, found: list[Span], refused: list[Span]) -> Words:
                     labels[i] = -1
     features, neighbours, mentions = [], [], []
     latest: dict[str, int] = {}
+    cores = []
     for i, (start, end) in enumerate(places):
         core, shape = _shape(text[start : min(end, start + LONGEST_WORD)])
         context = text[max(0, start - 32) : start].lower().split()[-1:]
@@ -177,6 +182,9 @@ def document_words(text: str, found: list[Span], refused: list[Span]) -> Words:
         if core in latest:
             mentions.append((latest[core], i))
         latest[core] = i
+        cores.append(core)
+    personal = {core for core, label in zip(cores, labels) if label not in (OTHER, -1)}
+    labels = [-1 if label == OTHER and core in personal else label for core, label in zip(cores, labels)]
     return Words(places, features, labels, neighbours, mentions)
 
 
@@ -215,7 +223,8 @@ def fit(documents: list[Words]) -> Field:
     truth = np.eye(LABELS)[labels] * known[:, None]
     links = [pairs[known[pairs].all(axis=1)] for pairs in map(_pairs, (neighbours, mentions))]
     rows, columns = np.repeat(np.arange(len(features)), [*map(len, features)]), list(chain(*features))
-    weights = [np.zeros((_SHAPES + CONTEXTS, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS))]
+    expected = [np.zeros((_SHAPES + CONTEXTS, LABELS)), np.zeros((LABELS, LABELS)), AGREEMENT * np.eye(LABELS)]
+    weights = list(expected)
     mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
     for step in range(1, STEPS + 1):
         scores = _unary(features, weights[0])
@@ -228,7 +237,7 @@ def fit(documents: list[Words]) -> Field:
         slopes += [missing[a].T @ truth[b] + truth[a].T @ missing[b] for a, b in (pairs.T for pairs in links)]
         slopes[2] = (slopes[2] + slopes[2].T) / 2  # mentions have no order
         for i, slope in enumerate(slopes):
-            slope = slope / known.sum() - PENALTY * weights[i]
+            slope = slope / known.sum() - PENALTY * (weights[i] - expected[i])
             mean[i] = 0.9 * mean[i] + 0.1 * slope
             spread[i] = 0.999 * spread[i] + 0.001 * slope**2
             pace = np.sqrt(spread[i] / (1 - 0.999**step)) + 1e-8
