@@ -29,6 +29,7 @@ from churnscope.plans import (
     retention,
     revenue,
     risk,
+    shifts,
     similarity,
     support,
 )
@@ -365,6 +366,11 @@ def support_effect_on_churn(spark: SparkSession, root: str) -> DataFrame:
     return causes.support_effect_on_churn(*tables)
 
 
+def usage_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of weeks over which each feature kept its share of all usage."""
+    return shifts.usage_change_points(_t(spark, root, "feature_usage"))
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))
