@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnscope import operators as ops
 from churnscope.plans import (
     adoption,
+    arrival,
     causes,
     churn,
     companies,
@@ -371,6 +372,11 @@ def usage_change_points(spark: SparkSession, root: str) -> DataFrame:
     return shifts.usage_change_points(_t(spark, root, "feature_usage"))
 
 
+def late_usage_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Usage logs that have arrived per day, and how many are to be expected in the end."""
+    return arrival.late_usage_estimate(_t(spark, root, "feature_usage"))
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))
