@@ -26,10 +26,12 @@ from churnscope.plans import (
     models,
     profile,
     quality,
+    recommendations,
     report,
     retention,
     revenue,
     risk,
+    sequences,
     shifts,
     similarity,
     support,
@@ -377,6 +379,19 @@ def late_usage_estimate(spark: SparkSession, root: str) -> DataFrame:
     return arrival.late_usage_estimate(_t(spark, root, "feature_usage"))
 
 
+def feature_sequences_before_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of feature use that are common in the last month before an account churns."""
+    tables = (_t(spark, root, name) for name in ("feature_usage", "subscriptions", "churn_events"))
+    return sequences.feature_sequences_before_churn(*tables)
+
+
+def feature_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Features that each account is likely to adopt next; the hit rate is logged beside that of the most used features."""
+    found = recommendations.feature_recommendations(_t(spark, root, "feature_usage"), _t(spark, root, "subscriptions"))
+    log.info("recommended features: hit rate %s, most used features %s", found.hit_rate, found.popular_hit_rate)
+    return found.features
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))

@@ -81,7 +81,7 @@ def indexed_feature_sets(usage: DataFrame, subs: DataFrame) -> tuple[DataFrame,
     return sets, vocabulary
 
 
-def _indicator(features: pd.Series, width: int) -> np.ndarray:
+def indicator(features: pd.Series, width: int) -> np.ndarray:
     """Rows of 0/1 (float32) with a 1 at each listed index."""
     lengths = features.map(len).to_numpy()
     matrix = np.zeros((len(features), width), dtype=np.float32)
@@ -91,7 +91,7 @@ def _indicator(features: pd.Series, width: int) -> np.ndarray:
     return matrix
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per batch of accounts, accounts holding each pair of features (upper triangle of X^T X)."""
     for batch in batches:
         if batch.empty:
@@ -99,7 +99,7 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = np.concatenate(batch["features"].to_numpy()).astype(np.int64)
         used, local = np.unique(codes, return_inverse=True)
         local_lists = pd.Series(np.split(local, np.cumsum(batch["features"].map(len).to_numpy())[:-1]))
-        x = _indicator(local_lists, len(used))
+        x = indicator(local_lists, len(used))
         parts = []
         for start in range(0, len(used), GRAM_COLUMNS):
             gram = x[:, start : start + GRAM_COLUMNS].T @ x[:, start:]
@@ -135,7 +135,7 @@ def feature_cooccurrence_pairs(usage: DataFrame, subs: DataFrame) -> DataFrame:
     total = sets.agg(F.count("*")).scalar()
     counts = (
         sets.select("features")
-        .mapInPandas(_pair_counts, "index_a int, index_b int, accounts long")
+        .mapInPandas(pair_counts, "index_a int, index_b int, accounts long")
         .groupBy("index_a", "index_b")
         .agg(F.sum("accounts").alias("accounts"))
     )
@@ -201,13 +201,13 @@ def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIG
         int(max((max(f) for f in query["query_features"] if len(f)), default=-1)),
         int(max((max(f) for f in candidates["candidate_features"] if len(f)), default=-1)),
     )
-    cand_x = _indicator(candidates["candidate_features"], width)
+    cand_x = indicator(candidates["candidate_features"], width)
     cand_ids = candidates["candidate_id"].to_numpy(dtype=np.int64)
     cand_sizes = cand_x.sum(axis=1).astype(np.float64)
     out = []
     for start in range(0, len(query), QUERY_CHUNK):
         chunk = query.iloc[start : start + QUERY_CHUNK]
-        q_x = _indicator(chunk["query_features"], width)
+        q_x = indicator(chunk["query_features"], width)
         q_ids = chunk["query_id"].to_numpy(dtype=np.int64)
         inter = np.rint(q_x @ cand_x.T).astype(np.float64)
         union = q_x.sum(axis=1).astype(np.float64)[:, None] + cand_sizes[None, :] - inter
