@@ -35,6 +35,7 @@ from churnscope.plans import (
     shifts,
     similarity,
     support,
+    topics,
 )
 from churnscope.sources import sinks
 from churnscope.sources.tables import load_table, load_tables
@@ -392,6 +393,15 @@ def feature_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return found.features
 
 
+def ticket_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The main topic of every ticket; each topic's typical words and its share per churn segment are stored beside it."""
+    found = topics.ticket_topics(_t(spark, root, "support_tickets"), _t(spark, root, "churn_events"))
+    base = f"{stored_results_dir(spark, root)}/ticket_topics"
+    sinks.write_table(found.words, f"{base}/words")
+    sinks.write_table(found.shares, f"{base}/shares")
+    return found.tickets
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))
