@@ -402,6 +402,11 @@ def ticket_topics(spark: SparkSession, root: str) -> DataFrame:
     return found.tickets
 
 
+def mrr_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """MRR by month, industry and plan tier, with all subtotals."""
+    return revenue.mrr_subtotals(_t(spark, root, "subscriptions"), _t(spark, root, "accounts"))
+
+
 def account_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """The company of every account, by accounts with equal or nearly equal names."""
     return companies.account_name_matches(_t(spark, root, "accounts"))

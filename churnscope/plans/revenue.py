@@ -147,6 +147,37 @@ def mrr_by_industry_month(subs: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def mrr_subtotals(subs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """New-period MRR by start month, industry and plan tier, with the subtotals of every combination and the grand total.
+
+    Industry and tier are compared in lower case without surrounding white
+    space. ``all_months``, ``all_industries`` and ``all_tiers`` tell a subtotal
+    from rows whose own value is NULL. Paid rows are summed once to the finest
+    groups; all subtotals are made from those.
+    """
+    industry, tier = (F.lower(F.btrim(name, F.lit(" \t\n\r"))).alias(name) for name in ("industry", "plan_tier"))
+    finest = (
+        _paid(subs)
+        .where(F.col("start_date").isNotNull())
+        .select("account_id", month_label(F.col("start_date")).alias("month"), tier, "mrr_amount")
+        .join(accounts.select("account_id", industry), "account_id")
+        .groupBy("month", "industry", "plan_tier")
+        .agg(F.count("*").alias("rows"), F.sum("mrr_amount").alias("mrr"))
+    )
+    return (
+        finest.cube("month", "industry", "plan_tier")
+        .agg(
+            *(
+                (F.grouping(column) == 1).alias(name)
+                for column, name in (("month", "all_months"), ("industry", "all_industries"), ("plan_tier", "all_tiers"))
+            ),
+            F.sum("rows").alias("subscription_rows"),
+            F.sum("mrr").cast("double").alias("total_mrr"),
+        )
+        .transform(sort_small, "all_months", "month", "all_industries", "industry", "all_tiers", "plan_tier")
+    )
+
+
 def calendar_months(span: DataFrame) -> DataFrame:
     """One row per month index from ``_lo`` to ``_hi`` of the one-row ``span``."""
     return span.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_m"))
@@ -436,6 +467,21 @@ GROUP BY month, a.industry
 ORDER BY month, a.industry
 """
 
+MRR_SUBTOTALS_SQL = """
+WITH paid AS (
+    SELECT strftime(s.start_date, '%Y-%m') AS month,
+           lower(trim(a.industry, chr(32) || chr(9) || chr(10) || chr(13))) AS industry,
+           lower(trim(s.plan_tier, chr(32) || chr(9) || chr(10) || chr(13))) AS plan_tier,
+           s.mrr_amount
+    FROM subscriptions s JOIN accounts a ON s.account_id = a.account_id
+    WHERE s.is_trial = 0 AND s.start_date IS NOT NULL
+)
+SELECT month, industry, plan_tier,
+       grouping(month) = 1 AS all_months, grouping(industry) = 1 AS all_industries, grouping(plan_tier) = 1 AS all_tiers,
+       count(*) AS subscription_rows, CAST(sum(mrr_amount) AS DOUBLE) AS total_mrr
+FROM paid GROUP BY CUBE (month, industry, plan_tier)
+"""
+
 ACTIVE_MRR_BY_MONTH_SQL = """
 WITH paid AS (
     SELECT DISTINCT * FROM subscriptions
