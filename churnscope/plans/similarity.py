@@ -11,15 +11,14 @@ stages is a few integers per account rather than usage logs.
   leaves the task, so a task emits at most one row per feature pair however
   many accounts it holds, and no account's pairs are ever written out.
 * Similar accounts ranks, for every account, the five accounts with the
-  highest Jaccard similarity. Exact top-k has no pruning guarantee, so every
-  account is compared with every other one, but never as rows: accounts are
-  hashed into blocks of bounded size and each (query block, candidate block)
-  with query block <= candidate block is one group of a cogroup (similarity
-  is symmetric), scored as a matrix product in one vectorised call that
-  keeps only its own top five per account in each direction. The
-  per-account merge then sees a few candidates per block. Work per task is
-  bounded by the block size, not by any account or feature, so a hot key
-  cannot make a task larger.
+  highest Jaccard similarity. Accounts are hashed into blocks of bounded size
+  and each (query block, candidate block) is one group of a cogroup. A set
+  travels as a bitmap of a few words, and two sets share as many features as
+  the AND of their bitmaps has bits. Two sets of ``a <= b`` features are at
+  most ``a / b`` alike, so a task begins with the candidates of an account's
+  own size and leaves out the sizes that cannot reach its fifth best score so
+  far. Work per task is bounded by the block size, not by any account or
+  feature, so a hot key cannot make a task larger.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from churnscope.functions.expressions import ratio
 from churnscope.operators.usage import ACCOUNT_FEATURE_SETS_SQL, account_feature_sets
@@ -37,41 +37,54 @@ from churnscope.plans.sql_rounding import pct_sql
 from churnscope.sources.sinks import checkpointed
 
 NEIGHBOURS = 5
-BLOCK_ACCOUNTS = 4096
-# Query rows scored per matrix product inside a block: bounds the score
-# matrix to QUERY_CHUNK x BLOCK_ACCOUNTS doubles.
-QUERY_CHUNK = 1024
+# Most accounts of a block, on average: bounds what a task holds.
+BLOCK_ACCOUNTS = 1 << 18
+# Query accounts are dealt into this many blocks even if fewer would hold them,
+# as long as a block keeps SMALL_BLOCK accounts: a cluster then shares the work.
+QUERY_BLOCKS = 32
+SMALL_BLOCK = 1024
+# Query and candidate rows compared in one step: bounds the matrix of counts.
+QUERY_CHUNK = 128
+CANDIDATE_CHUNK = 4096
+# Candidates that give a first bound on an account's k-th best score.
+FIRST_CANDIDATES = 512
+EVEN_BITS = np.uint64(0x5555555555555555)
 # Features per column block of the Gram matrix: bounds its memory per step.
 GRAM_COLUMNS = 2048
 
 
-def feature_vocabulary(usage: DataFrame) -> DataFrame:
+def feature_vocabulary(usage: DataFrame, common_first: bool = False) -> DataFrame:
     """``feature_index, feature_name``: index 0, 1, ... in binary string order of the names.
 
+    With ``common_first``, the names with the most usage logs come first.
+
     Taken from the usage log's one name column (a superset of the names in
     paid sets), so it never repeats the join of usage to subscriptions. The
     vocabulary is the product's feature catalogue: the window that numbers it
     sees one row per feature name, not per log.
     """
+    order = [F.col("_logs").desc()] if common_first else []
     return (
         usage.where(F.col("feature_name").isNotNull())
-        .select("feature_name")
-        .distinct()
+        .groupBy("feature_name")
+        .agg(F.count(F.lit(1)).alias("_logs"))
         .select(
-            (F.dense_rank().over(Window.orderBy("feature_name")) - 1).alias("feature_index"),
+            (F.row_number().over(Window.orderBy(*order, "feature_name")) - 1).alias("feature_index"),
             "feature_name",
         )
     )
 
 
-def indexed_feature_sets(usage: DataFrame, subs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def indexed_feature_sets(
+    usage: DataFrame, subs: DataFrame, common_first: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Per account with a non-empty paid feature set, its features as vocabulary indices.
 
     Returns ``(sets, vocabulary)``: ``sets`` has ``account_id`` and
     ``features`` (``array<int>``, ascending, no repeats); ``vocabulary`` maps
-    indices back to names.
+    indices back to names, numbered as :func:`feature_vocabulary` says.
     """
-    vocabulary = feature_vocabulary(usage)
+    vocabulary = feature_vocabulary(usage, common_first)
     sets = (
         account_feature_sets(usage, subs)
         .join(vocabulary, "feature_name")
@@ -154,107 +167,166 @@ def feature_cooccurrence_pairs(usage: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
-_NEIGHBOUR_COLUMNS = {"account_id": "int64", "neighbor_id": "int64", "similarity": "float64"}
+@F.pandas_udf(BinaryType())
+def bitmap(features: pd.Series) -> pd.Series:
+    """Each list of vocabulary indices as little-endian 64-bit words with a bit per index."""
+    width = 64 * (1 + max((int(f[-1]) for f in features if len(f)), default=0) // 64)
+    return pd.Series([row.tobytes() for row in np.packbits(indicator(features, width) > 0, axis=1, bitorder="little")])
 
 
-def _top_per_row(sim: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int) -> pd.DataFrame:
-    """Per row of ``sim``, up to ``k`` columns scoring above 0, by score descending then column id.
+class _Sets:
+    """Feature sets of one block, ordered by size, then by how many even indices they hold."""
+
+    def __init__(self, ids: pd.Series, bitmaps: pd.Series):
+        width = max(map(len, bitmaps))
+        words = np.frombuffer(b"".join(b.ljust(width, b"\0") for b in bitmaps), dtype="<u8").reshape(len(ids), -1)
+        sizes = np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+        even = np.bitwise_count(words & EVEN_BITS).sum(axis=1, dtype=np.int64)
+        order = np.lexsort((even, sizes))
+        self.ids, self.sizes, self.even = ids.to_numpy(dtype=np.int64)[order], sizes[order], even[order]
+        # One contiguous row per word: a step reads one word of many sets.
+        self.words = np.ascontiguousarray(words[order].T)
+        # Where each (size, even) starts, and the end.
+        changes = np.flatnonzero(np.diff(self.sizes) | np.diff(self.even)) + 1
+        self.starts = np.concatenate([[0], changes, [len(ids)]])
 
-    ``col_ids`` must be ascending, so a tie on score keeps the smaller id.
-    Only scores at or above a row's k-th largest are looked at.
-    """
-    if sim.shape[1] > k:
-        kth = np.partition(sim, sim.shape[1] - k, axis=1)[:, sim.shape[1] - k]
-    else:
-        kth = sim.min(axis=1)
-    rows, cols = np.nonzero((sim >= kth[:, None]) & (sim > 0))
-    scores = sim[rows, cols]
-    order = np.lexsort((cols, -scores, rows))
-    rows, cols, scores = rows[order], cols[order], scores[order]
-    first = np.searchsorted(rows, rows, side="left")
-    keep = (np.arange(len(rows)) - first) < k
-    return pd.DataFrame(
-        {"account_id": row_ids[rows[keep]], "neighbor_id": col_ids[cols[keep]], "similarity": scores[keep]}
-    )
 
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits that two arrays of words have in common, summed over their first axis."""
+    shared = np.bitwise_count(a[0] & b[0])
+    if len(a) > 1:
+        shared = shared.astype(np.int32)
+        for x, y in zip(a[1:], b[1:], strict=True):
+            shared += np.bitwise_count(x & y)
+    return shared
 
-def _block_top(key, query: pd.DataFrame, candidates: pd.DataFrame, k: int = NEIGHBOURS) -> pd.DataFrame:
-    """Top ``k`` neighbours found within one pair of blocks, in both directions.
 
-    ``key`` is ``(q_block, c_block)`` with ``q_block <= c_block``; ``query``
-    has ``query_id, query_features`` and ``candidates`` has ``candidate_id,
-    candidate_features``, features as vocabulary indices. Jaccard is
-    ``|A and B| / (|A| + |B| - |A and B|)`` with the intersection from a
-    matrix product of indicator rows. Every query account gets its top ``k``
-    among the candidates; off the diagonal every candidate also gets its top
-    ``k`` among each chunk of query accounts, since similarity is symmetric
-    and the pair (c_block, q_block) is never scored separately. An account is
-    never its own neighbour and ties keep the smaller ``neighbor_id``.
+def _block_top(query: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Top ``k`` neighbours of every query account among the candidates of one block.
+
+    Ties keep the smaller ``neighbor_id``; an account is never its own
+    neighbour.
     """
-    empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in _NEIGHBOUR_COLUMNS.items()})
     if query.empty or candidates.empty:
-        return empty
-    diagonal = key[0] == key[1]
-    query = query.sort_values("query_id", kind="stable").reset_index(drop=True)
-    candidates = candidates.sort_values("candidate_id", kind="stable").reset_index(drop=True)
-    width = 1 + max(
-        int(max((max(f) for f in query["query_features"] if len(f)), default=-1)),
-        int(max((max(f) for f in candidates["candidate_features"] if len(f)), default=-1)),
+        return pd.DataFrame({"account_id": [], "neighbor_id": [], "similarity": []})
+    q = _Sets(query["query_id"], query["query_bits"])
+    c = _Sets(candidates["candidate_id"], candidates["candidate_bits"])
+    # Common words: all but the last ones that hold under one feature a set.
+    held = np.bitwise_count(q.words).sum(axis=1, dtype=np.int64)
+    common = next(n for n in range(1, len(held) + 1) if held[n:].sum() < len(q.ids))
+    return pd.concat(
+        [
+            _top_of_run(q, slice(at, min(at + QUERY_CHUNK, end)), c, common, k)
+            for start, end in zip(q.starts[:-1], q.starts[1:], strict=True)
+            for at in range(start, end, QUERY_CHUNK)
+        ],
+        ignore_index=True,
     )
-    cand_x = indicator(candidates["candidate_features"], width)
-    cand_ids = candidates["candidate_id"].to_numpy(dtype=np.int64)
-    cand_sizes = cand_x.sum(axis=1).astype(np.float64)
-    out = []
-    for start in range(0, len(query), QUERY_CHUNK):
-        chunk = query.iloc[start : start + QUERY_CHUNK]
-        q_x = indicator(chunk["query_features"], width)
-        q_ids = chunk["query_id"].to_numpy(dtype=np.int64)
-        inter = np.rint(q_x @ cand_x.T).astype(np.float64)
-        union = q_x.sum(axis=1).astype(np.float64)[:, None] + cand_sizes[None, :] - inter
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sim = np.where(inter > 0, inter / union, 0.0)
-        sim[q_ids[:, None] == cand_ids[None, :]] = 0.0
-        out.append(_top_per_row(sim, q_ids, cand_ids, k))
-        if not diagonal:
-            out.append(_top_per_row(np.ascontiguousarray(sim.T), cand_ids, q_ids, k))
-    return pd.concat(out, ignore_index=True)
+
+
+def _top_of_run(q: _Sets, rows: slice, c: _Sets, common: int, k: int) -> pd.DataFrame:
+    """Top ``k`` neighbours among ``c`` of some sets of ``q`` that agree in size and in even indices.
+
+    A score is bounded by the two sets' counts: they share at most the
+    smaller number of even and the smaller number of odd indices. The sizes
+    are taken by the highest score that they allow, and only candidates whose
+    counts can reach one of the ``k``-th best scores so far are compared. The
+    ``common`` first words decide which pairs are looked at in full: those
+    that would reach it if they also shared all other features.
+    """
+    words = min(len(q.words), len(c.words))
+    common = min(common, words)
+    q_words, q_ids, size, even = q.words[:words, rows], q.ids[rows], q.sizes[rows.start], q.even[rows.start]
+    other = size - np.bitwise_count(q_words[:common]).sum(axis=0, dtype=np.int64)
+    # A first bound from the candidates with the most similar counts. One more
+    # than k, since the account itself may be among them.
+    kth = np.zeros(len(q_ids))
+    middle = np.searchsorted(c.sizes, size) + np.searchsorted(c.even[c.sizes == size], even)
+    near = slice(max(0, middle - FIRST_CANDIDATES // 2), middle + FIRST_CANDIDATES // 2)
+    shared = _shared(q_words[:common, :, None], c.words[:common, None, near])
+    if shared.shape[1] > k:
+        kth = np.partition(shared / (size + c.sizes[near] - shared), -k - 1, axis=1)[:, -k - 1]
+
+    starts = c.starts[:-1]
+    sizes = c.sizes[starts]
+    most = np.minimum(c.even[starts], even) + np.minimum(sizes - c.even[starts], size - even)
+    highest = most / (size + sizes - most)
+    found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    different = np.unique(sizes)
+    for c_size in different[np.argsort(-np.minimum(different, size) / np.maximum(different, size), kind="stable")]:
+        reach = np.flatnonzero((sizes == c_size) & (highest >= kth.min()) & (most > 0))
+        if not len(reach):
+            continue
+        scores = np.arange(most[reach].max() + 1)
+        scores = scores / (size + c_size - scores)
+        needed = np.maximum(np.searchsorted(scores, kth), 1)
+        open_rows = np.flatnonzero(needed < len(scores))
+        before = len(found[0])
+        for at in range(c.starts[reach[0]], c.starts[reach[-1] + 1], CANDIDATE_CHUNK):
+            part = slice(at, min(at + CANDIDATE_CHUNK, c.starts[reach[-1] + 1]))
+            shared = _shared(q_words[:common, open_rows, None], c.words[:common, None, part])
+            least = np.maximum(needed - other, 0)[open_rows].astype(shared.dtype)
+            hits = np.flatnonzero(shared >= least[:, None])
+            if not len(hits):
+                continue
+            row, col = np.divmod(hits, shared.shape[1])
+            total = shared.ravel()[hits].astype(np.int64)
+            row, col = open_rows[row], col + at
+            if common < words:
+                total += _shared(q_words[common:, row], c.words[common:words, col])
+            keep = (total >= needed[row]) & (q_ids[row] != c.ids[col])
+            new = row[keep], c.ids[col[keep]], scores[total[keep]]
+            found = tuple(np.concatenate(both) for both in zip(found, new, strict=True))
+        if len(found[0]) == before:
+            continue
+        row, ids, score = found
+        order = np.lexsort((ids, -score, row))
+        place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        found = tuple(values[order[place < k]] for values in found)
+        last = order[place == k - 1]
+        kth[row[last]] = np.maximum(kth[row[last]], score[last])
+    return pd.DataFrame({"account_id": q_ids[found[0]], "neighbor_id": found[1], "similarity": found[2]})
 
 
 def _blocked_top(accounts: DataFrame, k: int, block_accounts: int) -> DataFrame:
     """Exact top ``k`` neighbours of every account in ``accounts`` among the same rows.
 
-    ``accounts`` has ``account_id, features``. Returns ``account_id, rank,
-    neighbor_id, similarity``. Accounts are hashed into ``B =
-    ceil(rows / block_accounts)`` blocks (a scalar subquery, so the plan
-    stays lazy). Similarity is symmetric, so only block pairs ``(q, c)``
-    with ``q <= c`` are scored: an account in block ``b`` is sent as a query
-    to the ``B - b`` pairs ``(b, c >= b)`` and as a candidate to the ``b + 1``
-    pairs ``(q <= b, b)``, ``B + 1`` copies in all, each a short integer
-    array.
+    ``accounts`` has ``account_id, features`` and is stored, since it is
+    counted first. Returns ``account_id, rank, neighbor_id, similarity``. An
+    account goes as a short bitmap to every candidate block as a query, and to
+    every query block as a candidate. Queries of equal counts go to the same
+    query block, as they are compared together, but to no more than their
+    share of it: the candidate block of an account is part of the choice.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(accounts.agg(F.count("*")).scalar() / F.lit(block_accounts)))
-    own_block = F.pmod(F.xxhash64("account_id"), blocks)
+    rows = accounts.count()
+    c_blocks = max(1, -(-rows // block_accounts))
+    q_blocks = max(c_blocks, min(QUERY_BLOCKS, rows // SMALL_BLOCK))
+    c_block = F.pmod(F.xxhash64("account_id"), F.lit(c_blocks)).cast("int")
+    even = F.size(F.filter("features", lambda index: index % 2 == 0))
+    q_block = F.pmod(F.xxhash64(F.size("features"), even, c_block), F.lit(q_blocks)).cast("int")
+    sets = accounts.select(
+        "account_id", q_block.alias("_q_block"), c_block.alias("_c_block"), bitmap("features").alias("_bits")
+    )
     # Each side takes its own column names: the two are built from the same
-    # rows, and a cogroup needs their columns to be distinct.
-    query = accounts.select(
-        own_block.alias("q_block"),
-        F.explode(F.sequence(own_block, (blocks - 1).cast("long"))).alias("c_block"),
+    # rows, and a cogroup needs their columns to be distinct. The number of
+    # partitions is given because a group is few bytes but much work: by size
+    # alone, many groups would be put into one task.
+    query = sets.select(
+        F.col("_q_block").alias("q_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("c_block"),
         F.col("account_id").alias("query_id"),
-        F.col("features").alias("query_features"),
-    )
-    candidates = accounts.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), own_block)).alias("q_block"),
-        own_block.alias("c_block"),
+        F.col("_bits").alias("query_bits"),
+    ).repartition(q_blocks * c_blocks, "q_block", "c_block")
+    candidates = sets.select(
+        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("q_block"),
+        F.col("_c_block").alias("c_block"),
         F.col("account_id").alias("candidate_id"),
-        F.col("features").alias("candidate_features"),
-    )
+        F.col("_bits").alias("candidate_bits"),
+    ).repartition(q_blocks * c_blocks, "q_block", "c_block")
     scored = (
         query.groupBy("q_block", "c_block")
         .cogroup(candidates.groupBy("q_block", "c_block"))
-        .applyInPandas(
-            lambda key, q, c: _block_top(key, q, c, k),
-            "account_id long, neighbor_id long, similarity double",
-        )
+        .applyInPandas(lambda q, c: _block_top(q, c, k), "account_id long, neighbor_id long, similarity double")
     )
     return _ranked(scored, "account_id", k)
 
@@ -293,9 +365,9 @@ def similar_accounts(
     """
     # One row per account, read by several steps below: stored once so the
     # join over the usage log runs once.
-    sets = checkpointed(indexed_feature_sets(usage, subs)[0])
+    sets = checkpointed(indexed_feature_sets(usage, subs, common_first=True)[0])
     position = F.row_number().over(Window.partitionBy("features").orderBy("account_id"))
-    reps = sets.withColumn("_pos", position).where(F.col("_pos") <= k + 1)
+    reps = checkpointed(sets.withColumn("_pos", position).where(F.col("_pos") <= k + 1))
     # Read twice below (as the result and as the sets' own lists): stored once
     # so the blocked search runs once.
     rep_neighbours = checkpointed(_blocked_top(reps.select("account_id", "features"), k, block_accounts))

@@ -14,6 +14,8 @@ import itertools
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from churnscope.plans import similarity
@@ -164,6 +166,29 @@ def test_similar_accounts_with_a_hot_feature_set(spark):
         assert_same_rows(got.collect(), _brute_neighbours(sets, 5))
 
 
+def test_only_sets_that_can_be_alike_are_compared(monkeypatch):
+    """Most pairs of sets are ruled out by their counts, and the rest still gives the exact neighbours."""
+    random = np.random.default_rng(5)
+    kinds = [random.choice(150 if i % 50 == 0 else 60, 2 + i % 45, replace=False) for i in range(300)]
+    sets = {i: set(np.delete(kinds[i % 300], random.integers(2 + i % 300 % 45)).tolist()) for i in range(3000)}
+    features = [np.isin(np.arange(192), list(held)) for held in sets.values()]
+    bits = [row.tobytes() for row in np.packbits(features, axis=1, bitorder="little")]
+    compared = []
+    shared = similarity._shared
+    monkeypatch.setattr(similarity, "_shared", lambda a, b: compared.append(shared(a, b).size) or shared(a, b))
+    got = similarity._block_top(
+        pd.DataFrame({"query_id": list(sets)[:900], "query_bits": bits[:900]}),
+        pd.DataFrame({"candidate_id": list(sets), "candidate_bits": bits}),
+        5,
+    )
+    assert sum(compared) < 900 * 3000 / 2
+    ranked = got.sort_values(["account_id", "similarity", "neighbor_id"], ascending=[True, False, True])
+    for account, rows in ranked[ranked["account_id"] < 120].groupby("account_id"):
+        scores = sorted((-len(sets[account] & o) / len(sets[account] | o), i) for i, o in sets.items() if i != account)
+        expected = [(i, -score) for score, i in scores[:5] if score < 0]
+        assert list(zip(rows["neighbor_id"], rows["similarity"], strict=True)) == expected
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 def test_similar_accounts_small_blocks_match_sql(spark, data_set):
     root = data_dir(data_set)
