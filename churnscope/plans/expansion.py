@@ -13,6 +13,9 @@ from churnscope.plans.sql_rounding import pct_sql
 #: Days before an expansion in which use of a feature counts.
 DAYS_BEFORE = 90
 
+#: Usage logs whose users one task of :func:`seat_utilization` handles.
+LOGS_PER_TASK = 1 << 19
+
 #: Characters that :func:`winback_targets` removes around a churn reason.
 WHITE_SPACE = " \t\n\r"
 
@@ -74,12 +77,17 @@ def seat_utilization(subs: DataFrame, usage: DataFrame, usage_users: DataFrame)
     over the account's ``billed_periods``, so a person counts once in each;
     ``over_limit_periods`` have more users than seats. ``utilization_pct`` is
     NULL if no seats were paid for.
+
+    The logs are counted first, so that more logs mean more tasks, not larger ones.
     """
+    tasks = 1 + usage.count() // LOGS_PER_TASK
     users = (
         usage.select("usage_id", "subscription_id")
-        .join(usage_users.select("usage_id", F.explode("user_ids").alias("_user")), "usage_id")
+        .repartition(tasks, "usage_id")
+        .join(usage_users.select("usage_id", "user_ids").repartition(tasks, "usage_id").hint("shuffle_hash"), "usage_id")
+        .select("subscription_id", F.explode("user_ids").alias("_user"))
         .where(F.col("_user").isNotNull())
-        .select("subscription_id", "_user")
+        .repartition(tasks, "subscription_id", "_user")
         .distinct()
         .groupBy("subscription_id")
         .agg(F.count(F.lit(1)).alias("_users"))
