streaming_usage_daily_cutoff: aggregate each batch once for all three outputs

Symptom: The job cached every de-duplicated log of a batch and aggregated the cache three times: for the daily totals, for the dropped late logs and for the latest arrival.
Evidence: With 3.6 million logs, the stage that de-duplicates and caches them took 88 s of task time, and the plans held three scans of the cached batch.
Fix: The batch is aggregated once per day, feature and lateness; the dropped logs and the latest arrival come from these few rows, which are all that is cached now.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1418 -> 1006 s, shuffle 1.70 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 0.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6066 -> 6060 s, shuffle 9.45 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 3.34 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1169 -> 1205 s, shuffle 1.68 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -96,22 +96,23 @@ def maintain_usage_daily_cutoff(usage_stream: DataFrame, state_dir: str, close_a
     cutoff = _day_start_seconds(F.col("usage_date"), close_after_days + 1)
     on_time = F.unix_seconds("ingested_at") < cutoff
 
-    def dropped(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(~on_time)
-            .groupBy("usage_date", "feature_name")
-            .agg(F.count(F.lit(1)).alias("dropped_rows"))
-        )
+    def dropped(partial: DataFrame) -> DataFrame:
+        late = partial.where(~F.col("_on_time"))
+        return late.select("usage_date", "feature_name", F.col("log_rows").alias("dropped_rows"))
 
-    def progress(batch: DataFrame) -> DataFrame:
-        return batch.agg(F.max("ingested_at").alias("max_ingested_at"))
+    def progress(partial: DataFrame) -> DataFrame:
+        return partial.agg(F.max("max_ingested_at").alias("max_ingested_at"))
 
     counted = usage_stream.withColumn("_on_time", on_time)
     run_to_end(
         start_rollup(
             counted,
             ["usage_date", "feature_name", "_on_time"],
-            [F.count(F.lit(1)).alias("log_rows"), F.sum("usage_count").alias("total_usage")],
+            [
+                F.count(F.lit(1)).alias("log_rows"),
+                F.sum("usage_count").alias("total_usage"),
+                F.max("ingested_at").alias("max_ingested_at"),
+            ],
             state_dir,
             dedupe_key="usage_id",
             side_outputs={"dropped": dropped, "progress": progress},

@@ -61,9 +61,9 @@ def start_rollup(
 
     ``dedupe_key`` drops re-delivered rows across all batches with Spark's
     streaming de-duplication state before aggregating. ``side_outputs`` maps a
-    name to a function of the batch whose result is stored the same way under
-    ``<state>/<name>/batch_id=<n>``. With ``available_now`` the query takes
-    everything present and stops; otherwise it keeps running.
+    name to a function of the batch's partial rows whose result is stored the
+    same way under ``<state>/<name>/batch_id=<n>``. With ``available_now`` the
+    query takes everything present and stops; otherwise it keeps running.
     """
     source = stream.dropDuplicates([dedupe_key]) if dedupe_key else stream
     target = partials_path(state_dir)
@@ -72,20 +72,21 @@ def start_rollup(
     # Seed every stored table with an empty batch of the right schema, so the
     # result can be read before (or without) any data arriving.
     spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema)
-    seeds = {target: empty.groupBy(*grain).agg(*partials)}
+    empty = spark.createDataFrame([], stream.schema).groupBy(*grain).agg(*partials)
+    seeds = {target: empty}
     seeds.update({f"{state_dir.rstrip('/')}/{name}": build(empty) for name, build in sides.items()})
     for folder, seed in seeds.items():
         if not table_exists(spark, f"{folder}/batch_id=-1"):
             seed.write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*grain).agg(*partials)
         if sides:
-            batch.persist()  # read once for each output
-        batch.groupBy(*grain).agg(*partials).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            rows.persist()  # the batch is aggregated once for all outputs
+        rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         for name, build in sides.items():
-            build(batch).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{name}/batch_id={batch_id}")
-        batch.unpersist()
+            build(rows).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{name}/batch_id={batch_id}")
+        rows.unpersist()
 
     writer = source.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path(state_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

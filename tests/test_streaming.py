@@ -1,16 +1,19 @@
 """Streaming jobs: final results, multi-batch input with re-deliveries, and restarts."""
 
 import os
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.plans import adoption, churn, revenue
-from churnscope.sources.tables import SchemaMismatch
+from churnscope.sources.tables import SCHEMAS, SchemaMismatch
 from churnscope.streaming import jobs as streaming
+from churnscope.streaming.rollup import read_partials, run_to_end, start_rollup
 from churnscope.streaming.sources import table_stream
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import data_dir
@@ -166,3 +169,53 @@ def test_multi_batch_stream_with_redeliveries_and_restart(spark, scratch_dir):
 
     again = streaming.maintain_feature_usage_daily(table_stream(spark, landing, "feature_usage", 1), state)
     assert_same_rows(again.collect(), expected.collect())
+
+
+def _usage_log(usage_id, subscription_id, day, feature, count, seconds, errors, arrived):
+    usage_date = day and date(2024, 1, day)
+    return usage_id, subscription_id, usage_date, feature, 0, count, seconds, errors, arrived and datetime(2024, 1, arrived, 12)
+
+
+# Usage logs made up for the test, in two deliveries: NULLs in every column but the id, log 1 three times, 6 and 8 late.
+ODD_LOGS = (
+    [
+        _usage_log(1, 10, 1, "export", 5, 60, 1, 1),
+        _usage_log(1, 10, 1, "export", 5, 60, 1, 1),
+        _usage_log(2, 10, 1, None, 2, None, None, 2),
+        _usage_log(3, None, 1, "export", 3, 30, 0, 3),
+        _usage_log(4, 11, None, "export", 7, 10, 0, 2),
+        _usage_log(5, 11, 1, "export", None, 20, None, None),
+    ],
+    [
+        _usage_log(1, 10, 1, "export", 5, 60, 1, 1),
+        _usage_log(6, 10, 1, "export", 9, 1, 1, 20),
+        _usage_log(7, 10, 19, "export", 1, 1, 1, 19),
+        _usage_log(8, 12, 1, None, 1, None, None, 12),
+    ],
+)
+
+
+def _after_odd_logs(spark, folder, maintain):
+    """What ``maintain`` returns after the two deliveries of odd logs, each taken by a run of its own."""
+    landing = os.path.join(folder, "landing")
+    for logs in ODD_LOGS:
+        spark.createDataFrame(logs, SCHEMAS["feature_usage"]).coalesce(1).write.mode("append").parquet(landing)
+        result = maintain(table_stream(spark, landing, "feature_usage"), os.path.join(folder, "state"))
+    return result
+
+
+def test_daily_cutoff_over_odd_logs(spark, scratch_dir):
+    result = _after_odd_logs(spark, scratch_dir, streaming.maintain_usage_daily_cutoff)
+    assert_same_rows(result.collect(), [(date(2024, 1, 1), "export", 2, 8), (date(2024, 1, 1), None, 1, 2)])
+    dropped = streaming.dropped_late_usage(spark, os.path.join(scratch_dir, "state"))
+    assert_same_rows(dropped.collect(), [(date(2024, 1, 1), "export", 1), (date(2024, 1, 1), None, 1)])
+
+
+def test_side_outputs_are_built_from_the_partial_rows_of_a_batch(spark, scratch_dir):
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    spark.createDataFrame(ODD_LOGS[0], SCHEMAS["feature_usage"]).write.parquet(landing)
+    stream = table_stream(spark, landing, "feature_usage")
+    logs = F.count(F.lit(1)).alias("logs")
+    several = {"several": lambda partial: partial.where("logs > 1")}
+    run_to_end(start_rollup(stream, ["feature_name"], [logs], state, dedupe_key="usage_id", side_outputs=several))
+    assert_same_rows(read_partials(spark, state, "several").select("feature_name", "logs").collect(), [("export", 4)])
