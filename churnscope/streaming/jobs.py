streaming_usage_daily_cutoff: shuffle only the columns that are counted

Symptom: The de-duplication of usage logs read and shuffled all nine columns of a log, though the daily totals use five.
Evidence: With 3.6 million logs, the shuffle into the de-duplication wrote 153 of the query's 166 MB.
Fix: The job selects the log's id and the counted columns before it de-duplicates, and works out whether a log is late after the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1418 -> 1006 s, shuffle 1.70 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 0.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6066 -> 6060 s, shuffle 9.45 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 3.34 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1169 -> 1205 s, shuffle 1.68 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -103,11 +103,10 @@ def maintain_usage_daily_cutoff(usage_stream: DataFrame, state_dir: str, close_a
     def progress(partial: DataFrame) -> DataFrame:
         return partial.agg(F.max("max_ingested_at").alias("max_ingested_at"))
 
-    counted = usage_stream.withColumn("_on_time", on_time)
     run_to_end(
         start_rollup(
-            counted,
-            ["usage_date", "feature_name", "_on_time"],
+            usage_stream.select("usage_id", "usage_date", "feature_name", "usage_count", "ingested_at"),
+            ["usage_date", "feature_name", on_time.alias("_on_time")],
             [
                 F.count(F.lit(1)).alias("log_rows"),
                 F.sum("usage_count").alias("total_usage"),

@@ -219,3 +219,22 @@ def test_side_outputs_are_built_from_the_partial_rows_of_a_batch(spark, scratch_
     several = {"several": lambda partial: partial.where("logs > 1")}
     run_to_end(start_rollup(stream, ["feature_name"], [logs], state, dedupe_key="usage_id", side_outputs=several))
     assert_same_rows(read_partials(spark, state, "several").select("feature_name", "logs").collect(), [("export", 4)])
+
+
+# Per usage job: the columns that it counts by, beside the id of a log.
+COUNTED_COLUMNS = {
+    streaming.maintain_usage_daily_cutoff: {"usage_date", "feature_name", "usage_count", "ingested_at"},
+}
+
+
+@pytest.mark.parametrize("maintain", COUNTED_COLUMNS)
+def test_only_counted_columns_reach_the_shuffle_for_deduplication(spark, scratch_dir, monkeypatch, maintain):
+    taken = set()
+
+    def start(stream, *args, **options):
+        taken.update(stream.columns)
+        return start_rollup(stream, *args, **options)
+
+    monkeypatch.setattr(streaming, "start_rollup", start)
+    _after_odd_logs(spark, scratch_dir, maintain)
+    assert taken == {"usage_id"} | COUNTED_COLUMNS[maintain]
