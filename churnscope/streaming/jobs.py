@@ -179,7 +179,7 @@ def maintain_subscription_usage_totals(usage_stream: DataFrame, state_dir: str)
     """Running usage per subscription: logs, uses, distinct features, first and last day."""
     run_to_end(
         start_rollup(
-            usage_stream,
+            usage_stream.select("usage_id", "subscription_id", "feature_name", "usage_count", "usage_date"),
             ["subscription_id", "feature_name"],
             [
                 F.count(F.lit(1)).alias("log_rows"),

@@ -211,6 +211,13 @@ def test_daily_cutoff_over_odd_logs(spark, scratch_dir):
     assert_same_rows(dropped.collect(), [(date(2024, 1, 1), "export", 1), (date(2024, 1, 1), None, 1)])
 
 
+def test_subscription_totals_over_odd_logs(spark, scratch_dir):
+    first, last = date(2024, 1, 1), date(2024, 1, 19)
+    result = _after_odd_logs(spark, scratch_dir, streaming.maintain_subscription_usage_totals)
+    expected = [(10, 4, 17, 1, first, last), (11, 2, 7, 1, first, first), (12, 1, 1, 0, first, first), (None, 1, 3, 1, first, first)]
+    assert_same_rows(result.collect(), expected)
+
+
 def test_side_outputs_are_built_from_the_partial_rows_of_a_batch(spark, scratch_dir):
     landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
     spark.createDataFrame(ODD_LOGS[0], SCHEMAS["feature_usage"]).write.parquet(landing)
@@ -224,6 +231,7 @@ def test_side_outputs_are_built_from_the_partial_rows_of_a_batch(spark, scratch_
 # Per usage job: the columns that it counts by, beside the id of a log.
 COUNTED_COLUMNS = {
     streaming.maintain_usage_daily_cutoff: {"usage_date", "feature_name", "usage_count", "ingested_at"},
+    streaming.maintain_subscription_usage_totals: {"subscription_id", "feature_name", "usage_count", "usage_date"},
 }
 
 
