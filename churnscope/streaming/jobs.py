@@ -54,9 +54,10 @@ def maintain_feature_usage_daily(usage_stream: DataFrame, state_dir: str) -> Dat
     (day, feature, subscription), so late logs simply add to their day, and
     the distinct subscription count stays exact.
     """
+    measures = ["usage_count", "error_count", "usage_duration_secs"]
     run_to_end(
         start_rollup(
-            usage_stream,
+            usage_stream.select("usage_id", "usage_date", "feature_name", "subscription_id", *measures),
             ["usage_date", "feature_name", "subscription_id"],
             [
                 F.count(F.lit(1)).alias("log_rows"),

@@ -211,6 +211,18 @@ def test_daily_cutoff_over_odd_logs(spark, scratch_dir):
     assert_same_rows(dropped.collect(), [(date(2024, 1, 1), "export", 1), (date(2024, 1, 1), None, 1)])
 
 
+def test_daily_feature_usage_over_odd_logs(spark, scratch_dir):
+    first, last = date(2024, 1, 1), date(2024, 1, 19)
+    result = _after_odd_logs(spark, scratch_dir, streaming.maintain_feature_usage_daily)
+    expected = [
+        (first, "export", 4, 17, 2, 2, 111),
+        (first, None, 2, 3, 0, 2, 0),
+        (None, "export", 1, 7, 0, 1, 10),
+        (last, "export", 1, 1, 1, 1, 1),
+    ]
+    assert_same_rows(result.collect(), expected)
+
+
 def test_subscription_totals_over_odd_logs(spark, scratch_dir):
     first, last = date(2024, 1, 1), date(2024, 1, 19)
     result = _after_odd_logs(spark, scratch_dir, streaming.maintain_subscription_usage_totals)
@@ -230,6 +242,14 @@ def test_side_outputs_are_built_from_the_partial_rows_of_a_batch(spark, scratch_
 
 # Per usage job: the columns that it counts by, beside the id of a log.
 COUNTED_COLUMNS = {
+    streaming.maintain_feature_usage_daily: {
+        "usage_date",
+        "feature_name",
+        "subscription_id",
+        "usage_count",
+        "error_count",
+        "usage_duration_secs",
+    },
     streaming.maintain_usage_daily_cutoff: {"usage_date", "feature_name", "usage_count", "ingested_at"},
     streaming.maintain_subscription_usage_totals: {"subscription_id", "feature_name", "usage_count", "usage_date"},
 }
